@@ -37,16 +37,18 @@ def distinct_lines(scan_rows: DataFrame) -> DataFrame:
     return scan_rows.dropDuplicates(["source_file", "row_no"])
 
 
-def csv_lines(uploads: DataFrame, scan_rows: DataFrame, tools: Iterable[str] = CSV_TOOLS) -> DataFrame:
+def csv_lines(
+    uploads: DataFrame, scan_rows: DataFrame, tools: Iterable[str] = CSV_TOOLS, as_written: bool = False
+) -> DataFrame:
     """Data lines of every accepted CSV file of ``tools``, once each, with the file's tool.
 
-    Empty cells read as null, as a CSV reader mapping empty cells to null gives them.
+    Empty cells read as null, as a CSV reader mapping empty cells to null gives them, unless
+    ``as_written`` keeps '' and null apart.
     """
     files = accepted_files(uploads, tools)
     lines = distinct_lines(scan_rows.select("source_file", "row_no", *SCAN_ROW_CELLS))
-    return lines.join(files, "source_file").select(
-        "source_file", "row_no", "tool", *[null_if_empty(c).alias(c) for c in SCAN_ROW_CELLS]
-    )
+    cells = [F.col(c) if as_written else null_if_empty(c).alias(c) for c in SCAN_ROW_CELLS]
+    return lines.join(files, "source_file").select("source_file", "row_no", "tool", *cells)
 
 
 def lines_of(lines: DataFrame, tool: str) -> DataFrame:
@@ -92,8 +94,14 @@ def compliance_adapter_outputs(land: Landing) -> dict[str, DataFrame]:
 
 
 def _tagged_union(outputs: dict[str, DataFrame], columns: list[str]) -> DataFrame:
+    # Adapters differ in the port's type (text for some scanners); the union carries it as text
+    # and the conforming step turns it into the contract's integer.
     parts = [
-        df.select(*[F.col(c) for c in columns], F.lit(tool).alias("tool"), "source_file")
+        df.select(
+            *[F.col(c).cast("string").alias(c) if c == "port" else F.col(c) for c in columns],
+            F.lit(tool).alias("tool"),
+            "source_file",
+        )
         for tool, df in outputs.items()
     ]
     out = parts[0]
