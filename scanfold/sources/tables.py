@@ -27,13 +27,20 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 class Landing:
     """Lazy access to the landed tables under ``root``; each property is a new DataFrame."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, **overrides: DataFrame):
         self.spark = spark
         self.root = root
+        self.overrides = overrides
 
     def table(self, name: str) -> DataFrame:
+        if name in self.overrides:
+            return self.overrides[name]
         return read_table(self.spark, self.root, name)
 
+    def with_tables(self, **overrides: DataFrame) -> "Landing":
+        """The same landing with some tables replaced, e.g. one micro-batch of uploads."""
+        return Landing(self.spark, self.root, **{**self.overrides, **overrides})
+
     @property
     def uploads(self) -> DataFrame:
         return self.table("uploads")
