@@ -31,11 +31,15 @@ class Landing:
         self.spark = spark
         self.root = root
         self.overrides = overrides
+        self._read: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
+        """The table ``name``; each file is listed and its schema read once per landing."""
         if name in self.overrides:
             return self.overrides[name]
-        return read_table(self.spark, self.root, name)
+        if name not in self._read:
+            self._read[name] = read_table(self.spark, self.root, name)
+        return self._read[name]
 
     def with_tables(self, **overrides: DataFrame) -> "Landing":
         """The same landing with some tables replaced, e.g. one micro-batch of uploads."""

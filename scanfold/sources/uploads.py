@@ -44,40 +44,57 @@ def register_route(tool: str, reader: str, file_types: Iterable[str], case_insen
     ROUTES[tool] = (reader, tuple(file_types), case_insensitive)
 
 
-def _type_matches(file_type: Column, types: tuple[str, ...], case_insensitive: bool) -> Column:
-    ft = F.lower(file_type) if case_insensitive else file_type
-    return F.coalesce(ft.isin([t.lower() if case_insensitive else t for t in types]), F.lit(False))
+def _quote(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def known_tool(tool: Column) -> Column:
-    return F.coalesce(tool.isin(list(ROUTES)), F.lit(False))
+def _in_list(values) -> str:
+    return ", ".join(_quote(v) for v in values)
 
 
-def accepted_expr(tool: Column, file_type: Column) -> Column:
-    out = F.lit(False)
+def accepted_sql(tool: str = "tool", file_type: str = "file_type") -> str:
+    """SQL for whether the tool accepts the file type: exact, or case-insensitive where the route says."""
+    arms = []
     for name, (_, types, ci) in ROUTES.items():
-        out = F.when(tool == F.lit(name), _type_matches(file_type, types, ci)).otherwise(out)
-    return F.coalesce(out, F.lit(False))
+        if ci:
+            test = f"lower({file_type}) IN ({_in_list(t.lower() for t in types)})"
+        else:
+            test = f"{file_type} IN ({_in_list(types)})"
+        arms.append(f"WHEN {tool} = {_quote(name)} THEN coalesce({test}, false)")
+    return f"coalesce(CASE {' '.join(arms)} ELSE false END, false)"
 
 
-def reader_expr(tool: Column) -> Column:
-    out = F.lit(None).cast("string")
-    for name, (reader, _, _) in ROUTES.items():
-        out = F.when(tool == F.lit(name), F.lit(reader)).otherwise(out)
-    return out
+def known_tool_sql(tool: str = "tool") -> str:
+    return f"coalesce({tool} IN ({_in_list(ROUTES)}), false)"
+
+
+def reader_sql(tool: str = "tool") -> str:
+    arms = " ".join(f"WHEN {tool} = {_quote(name)} THEN {_quote(reader)}" for name, (reader, _, _) in ROUTES.items())
+    return f"CASE {arms} END"
+
+
+def accepted_expr(tool: str = "tool", file_type: str = "file_type") -> Column:
+    return F.expr(accepted_sql(tool, file_type))
+
+
+def known_tool(tool: str = "tool") -> Column:
+    return F.expr(known_tool_sql(tool))
+
+
+def reader_expr(tool: str = "tool") -> Column:
+    return F.expr(reader_sql(tool))
 
 
 def route(uploads: DataFrame) -> DataFrame:
     """Add ``accepted``, ``reason`` and ``reader`` to every upload row."""
-    tool, file_type = F.col("tool"), F.col("file_type")
-    accepted = accepted_expr(tool, file_type)
-    reason = (
-        F.when(~known_tool(tool), F.lit(UNKNOWN_TOOL))
-        .when(~accepted, F.lit(UNSUPPORTED_TYPE))
-    )
-    return uploads.withColumns(
-        {"accepted": accepted, "reason": reason, "reader": F.when(accepted, reader_expr(tool))}
+    accepted = accepted_sql()
+    routed = uploads.selectExpr(
+        "*",
+        f"{accepted} AS accepted",
+        f"CASE WHEN NOT {known_tool_sql()} THEN {_quote(UNKNOWN_TOOL)} WHEN NOT {accepted} THEN {_quote(UNSUPPORTED_TYPE)} END AS reason",
+        f"CASE WHEN {accepted} THEN {reader_sql()} END AS reader",
     )
+    return routed
 
 
 def upload_routing(uploads: DataFrame) -> DataFrame:
@@ -132,11 +149,9 @@ def csv_files_with_rows(scan_rows: DataFrame, asset_vulns: DataFrame, policy_che
     return out.distinct()
 
 
-def row_table_expr(tool: Column) -> Column:
-    out = F.lit(DEFAULT_ROW_TABLE)
-    for name, table in ROW_TABLES.items():
-        out = F.when(tool == F.lit(name), F.lit(table)).otherwise(out)
-    return out
+def row_table_expr(tool: str = "tool") -> Column:
+    arms = " ".join(f"WHEN {tool} = {_quote(name)} THEN {_quote(table)}" for name, table in ROW_TABLES.items())
+    return F.expr(f"CASE {arms} ELSE {_quote(DEFAULT_ROW_TABLE)} END" if arms else _quote(DEFAULT_ROW_TABLE))
 
 
 def upload_quarantine(
@@ -149,7 +164,7 @@ def upload_quarantine(
     key counts), unknown layout (a container-scan document with neither known top-level key).
     """
     with_rows = csv_files_with_rows(scan_rows, asset_vulns, policy_checks).withColumn("has_rows", F.lit(True))
-    routed = route(uploads).withColumn("row_table", F.when(F.col("reader") == "csv", row_table_expr(F.col("tool"))))
+    routed = route(uploads).withColumn("row_table", F.when(F.col("reader") == "csv", row_table_expr()))
     joined = routed.join(with_rows, ["row_table", "source_file"], "left")
     content = F.col("content")
     reader = F.col("reader")
