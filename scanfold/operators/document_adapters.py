@@ -172,7 +172,10 @@ def _first_text(c: Column) -> Column:
 def burp_issues(docs: DataFrame) -> DataFrame:
     """The root's direct ``issue`` children of each web-scan document, with their 0-based position."""
     parsed = docs.select("source_file", parse_xml(F.col("content")).alias("doc"))
-    return parsed.select("source_file", F.posexplode(F.col("doc.issue")).alias("position", "i"))
+    # The outer form keeps Spark from inferring a non-empty filter on the array, which would
+    # copy the XML parse below the generator; documents without issues are dropped after it.
+    issues = parsed.select("source_file", F.posexplode_outer(F.col("doc.issue")).alias("position", "i"))
+    return issues.where(F.col("position").isNotNull())
 
 
 def burp(docs: DataFrame) -> DataFrame:
