@@ -2,7 +2,7 @@
 
 Records with a real level (container-scan vulnerabilities, web-scan issues and bug-bounty reports
 whose criticity maps to a level) train a multinomial logistic regression on hashed TF-IDF
-features of their name and description. Records without one (an UNKNOWN or informational
+features of their source, CVE identifier, name and description. Records without one (an UNKNOWN or informational
 severity, or a criticity that maps to nothing) get the predicted level and its probability.
 Feature hashing keeps the model's size fixed however large the vocabulary grows, and both
 fitting and scoring are distributed Spark ML stages.
@@ -38,7 +38,7 @@ def risk_records(land: Landing) -> DataFrame:
         "source_file",
         F.col("cve").alias("record"),
         "name",
-        F.concat_ws(" ", "name", "description").alias("text"),
+        F.concat_ws(" ", F.lit("source_trivy"), "cve", "name", "description").alias("text"),
         F.col("risk").alias("raw_risk"),
     )
     i = F.col("i")
@@ -47,7 +47,9 @@ def risk_records(land: Landing) -> DataFrame:
         "source_file",
         F.col("position").cast("string").alias("record"),
         F.get(i["name"], 0).alias("name"),
-        F.concat_ws(" ", F.get(i["name"], 0), F.get(i["issueBackground"], 0), F.get(i["issueDetail"], 0)).alias("text"),
+        F.concat_ws(
+            " ", F.lit("source_burp"), F.get(i["name"], 0), F.get(i["issueBackground"], 0), F.get(i["issueDetail"], 0)
+        ).alias("text"),
         F.get(i["severity"], 0).alias("raw_risk"),
     )
     joined = B.actionable(B.attach_details(B.report_summaries(land.bounty_pages), land.bounty_details))
@@ -57,7 +59,7 @@ def risk_records(land: Landing) -> DataFrame:
         F.col("program").alias("source_file"),
         F.col("report_key").alias("record"),
         V.text(r, "title").alias("name"),
-        F.concat_ws(" ", V.text(r, "title"), V.text(r, "description")).alias("text"),
+        F.concat_ws(" ", F.lit("source_bounty"), V.text(r, "title"), V.text(r, "description")).alias("text"),
         B.criticity_of(r).alias("raw_risk"),
         F.col("risk").alias("mapped"),
     )
@@ -74,7 +76,7 @@ def risk_pipeline() -> Pipeline:
             RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"\W+", toLowercase=True),
             HashingTF(inputCol="tokens", outputCol="tf", numFeatures=FEATURES),
             IDF(inputCol="tf", outputCol="features"),
-            LogisticRegression(featuresCol="features", labelCol="y", family="multinomial", maxIter=30, regParam=0.01),
+            LogisticRegression(featuresCol="features", labelCol="y", family="multinomial", maxIter=30, regParam=0.1),
         ]
     )
 
