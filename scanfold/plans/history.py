@@ -16,6 +16,7 @@ from scanfold.functions.levels import status_of_severity, status_severity
 from scanfold.plans.load import compliance_table, findings_table
 from scanfold.plans.reports import count_if
 from scanfold.schemas import VULNERABILITY_TOOLS
+from scanfold.session import shared_dir
 from scanfold.sources.tables import Landing
 from scanfold.sources.uploads import route, upload_quarantine
 
@@ -79,8 +80,12 @@ def finding_changes_between_scans(spark: SparkSession, root: str) -> DataFrame:
     keys = ["tool", "host"]
     ident = ["cve", "name", "port"]
     rows = with_scan_time(findings_table(land), land.uploads)
-    ids = rows.select(*keys, "source_file", *ident).distinct()
-    seq = file_sequence(rows, keys).where(F.col("previous_file").isNotNull()).select(*keys, "source_file", "previous_file")
+    # The identities of each file are used four times below; checkpointing them to the shared
+    # folder computes the load once and lets a lost executor resume from the stored table.
+    shared_dir(spark)
+    ids = rows.select(*keys, "source_file", "scanned_at", *ident).distinct().checkpoint()
+    seq = file_sequence(ids, keys).where(F.col("previous_file").isNotNull()).select(*keys, "source_file", "previous_file")
+    ids = ids.drop("scanned_at")
     current = ids.join(seq, [*keys, "source_file"])
     previous_ids = ids.withColumnRenamed("source_file", "previous_file")
     new = current.join(previous_ids, [*keys, "previous_file", *ident], "left_anti").withColumn("change", F.lit("new"))

@@ -53,7 +53,7 @@ def risk_records(land: Landing) -> DataFrame:
         F.get(i["severity"], 0).alias("raw_risk"),
     )
     joined = B.actionable(B.attach_details(B.report_summaries(land.bounty_pages), land.bounty_details))
-    r = V.parse_json(F.col("report_json"))
+    r = F.col("report")
     bounty = joined.select(
         F.lit("bounty").alias("source"),
         F.col("program").alias("source_file"),

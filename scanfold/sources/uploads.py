@@ -165,11 +165,11 @@ def upload_quarantine(
     """
     with_rows = csv_files_with_rows(scan_rows, asset_vulns, policy_checks).withColumn("has_rows", F.lit(True))
     routed = route(uploads).withColumn("row_table", F.when(F.col("reader") == "csv", row_table_expr()))
-    joined = routed.join(with_rows, ["row_table", "source_file"], "left")
+    joined = V.with_parsed(routed.join(with_rows, ["row_table", "source_file"], "left"), "content", "doc")
     content = F.col("content")
     reader = F.col("reader")
     no_content = content.isNull() | (content == F.lit(""))
-    doc = V.parse_json(content)
+    doc = F.col("doc")
     reason = F.coalesce(
         F.col("reason"),
         F.when(reader.isin("json", "xml") & no_content, F.lit(EMPTY_FILE)),
