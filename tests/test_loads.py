@@ -122,3 +122,25 @@ def test_preview_is_head_of_order(spark):
     assert head == [tuple(r) for r in reports.top_findings_preview(spark, root).collect()]
     ranks = [r.risk_rank for r in reports.findings_risk_order(spark, root).select("risk_rank").collect()]
     assert ranks == sorted(ranks)
+
+
+def test_control_status_changes_match_python(spark):
+    root = data_root("sf0.01")
+    land = Landing(spark, root)
+    rows = history.with_scan_time(load.compliance_table(land), land.uploads).collect()
+    severity = {"PASSED": 0, "WARNING": 1, "FAILED": 2}
+    worst = {}
+    for r in rows:
+        key = (r.tool, r.host, r.name)
+        per = worst.setdefault(key, {})
+        at = (r.scanned_at, r.source_file)
+        per[at] = max(per.get(at, -1), severity[r.status])
+    names = {v: k for k, v in severity.items()}
+    expected = set()
+    for (tool, host, name), per in worst.items():
+        order = sorted(per)
+        for prev, cur in zip(order, order[1:]):
+            if per[prev] != per[cur]:
+                expected.add((tool, host, name, cur[1], prev[1], names[per[prev]], names[per[cur]], per[cur] > per[prev]))
+    got = {tuple(r) for r in history.control_status_changes(spark, root).collect()}
+    assert got == expected
