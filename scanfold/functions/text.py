@@ -20,15 +20,32 @@ def col_of(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def sql_literal(text: str) -> str:
+    """``text`` as a Spark SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def sql_name(name: str) -> str:
+    """A column name as a quoted Spark SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+# Expressions on named columns are written as one SQL expression each: the same expression tree,
+# built with one call into the JVM instead of one call per operator.
+
+
 def null_if_empty(c: str | Column) -> Column:
     """'' becomes null, as a CSV reader that maps empty cells to null would give."""
-    c = col_of(c)
+    if isinstance(c, str):
+        return F.expr(f"nullif({sql_name(c)}, '')")
     return F.when(c != F.lit(""), c)
 
 
 def breaks(c: str | Column, token: str = BREAK) -> Column:
     """Replace every LF by ``token``; CR and HTML stay as they are. Null stays null."""
-    return F.replace(col_of(c), F.lit("\n"), F.lit(token))
+    if isinstance(c, str):
+        return F.expr(f"replace({sql_name(c)}, char(10), {sql_literal(token)})")
+    return F.replace(c, F.lit("\n"), F.lit(token))
 
 
 def first_non_empty(*cols: str | Column) -> Column:
@@ -42,9 +59,14 @@ def first_non_empty_or_last(*cols: str | Column) -> Column:
     return F.coalesce(*[null_if_empty(c) for c in head], col_of(last)) if head else col_of(last)
 
 
+def coerce_port_sql(expr: str) -> str:
+    return f"coalesce(CASE WHEN {expr} RLIKE {sql_literal(INTEGER_TEXT)} THEN try_cast({expr} AS BIGINT) END, 0L)"
+
+
 def coerce_port(c: str | Column) -> Column:
     """Text to a 64-bit integer when it is an optional sign and digits only; anything else is 0."""
-    c = col_of(c)
+    if isinstance(c, str):
+        return F.expr(coerce_port_sql(sql_name(c)))
     return F.coalesce(F.when(c.rlike(INTEGER_TEXT), c.try_cast("bigint")), F.lit(0).cast("bigint"))
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scanfold.functions.levels import blank_to_null_upper, is_risk, is_status, uppercase_level
-from scanfold.functions.text import breaks, coerce_port
+from scanfold.functions.text import coerce_port_sql, sql_literal, sql_name
 from scanfold.schemas import (
     COMPLIANCE_COLUMNS,
     COMPLIANCE_DEFAULTS,
@@ -30,10 +30,16 @@ def add_missing_columns(df: DataFrame, columns: Iterable[str]) -> DataFrame:
 
 
 def _text(name: str, defaults: dict[str, str]) -> Column:
-    c = F.col(name).cast("string")
+    expr = f"CAST({sql_name(name)} AS STRING)"
     if name in defaults:
-        c = F.coalesce(c, F.lit(defaults[name]))
-    return breaks(c) if name in TEXT_COLUMNS else c
+        expr = f"coalesce({expr}, {sql_literal(defaults[name])})"
+    if name in TEXT_COLUMNS:
+        expr = f"replace({expr}, char(10), '<br/>')"
+    return F.expr(expr)
+
+
+def _port() -> Column:
+    return F.expr(coerce_port_sql("CAST(port AS STRING)"))
 
 
 def conform_findings(df: DataFrame, keep: Iterable[str] = (), null_risk: str = "drop") -> DataFrame:
@@ -53,7 +59,7 @@ def conform_findings(df: DataFrame, keep: Iterable[str] = (), null_risk: str = "
         if name == "risk":
             cols.append(risk.alias("risk"))
         elif name == "port":
-            cols.append(coerce_port(F.col("port").cast("string")).alias("port"))
+            cols.append(_port().alias("port"))
         else:
             cols.append(_text(name, FINDINGS_DEFAULTS).alias(name))
     return df.select(*cols, *keep).where(is_risk("risk"))
@@ -75,7 +81,7 @@ def conform_compliance(df: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
         elif name == "status":
             cols.append(uppercase_level(F.col("status").cast("string")).alias("status"))
         elif name == "port":
-            cols.append(coerce_port(F.col("port").cast("string")).alias("port"))
+            cols.append(_port().alias("port"))
         else:
             cols.append(_text(name, COMPLIANCE_DEFAULTS).alias(name))
     return df.select(*cols, *keep).where(is_status("status"))

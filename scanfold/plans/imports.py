@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from scanfold.operators import csv_adapters as C
 from scanfold.operators import document_adapters as D
 from scanfold.operators import mapped as M
-from scanfold.plans.load import csv_lines, docs_of, documents, lines_of, mapped_rows
+from scanfold.plans.load import docs_of, documents, mapped_rows, tool_lines
 from scanfold.sources import uploads as U
 from scanfold.sources.tables import Landing
 
 
 def _lines(land: Landing, tool: str) -> DataFrame:
-    return lines_of(csv_lines(land.uploads, land.scan_rows, [tool]), tool)
+    return tool_lines(land.uploads, land.scan_rows, tool)
 
 
 def _docs(land: Landing, tool: str) -> DataFrame:

@@ -22,7 +22,7 @@ from scanfold.operators.conform import conform_compliance, conform_findings
 from scanfold.operators.registry import custom_findings
 from scanfold.schemas import COMPLIANCE_COLUMNS, FINDINGS_COLUMNS
 from scanfold.sources.tables import Landing
-from scanfold.sources.uploads import accepted_documents, accepted_files
+from scanfold.sources.uploads import accepted_documents, accepted_files, accepted_uploads
 
 # Cells of a landed CSV line under the interchange header, with normalised names.
 SCAN_ROW_CELLS = [
@@ -33,8 +33,32 @@ DOCUMENT_TOOLS = ["trivy", "semgrep", "burp"]
 
 
 def distinct_lines(scan_rows: DataFrame) -> DataFrame:
-    """One row per ``(source_file, row_no)``: rows equal in those two are copies of one line."""
-    return scan_rows.dropDuplicates(["source_file", "row_no"])
+    """One row per ``(source_file, row_no)``.
+
+    Rows equal in those two are whole copies of one line, so removing repeated rows is the same
+    as keeping one row per key; as a hash aggregation over the row it runs with map-side
+    partial aggregation and no sort.
+    """
+    return scan_rows.distinct()
+
+
+def accepted_file_names(uploads: DataFrame, tools: Iterable[str]) -> DataFrame:
+    """``source_file`` of every accepted upload of ``tools`` (repeated for re-sent files)."""
+    return accepted_uploads(uploads.select("source_file", "tool", "file_type"), tools).select("source_file")
+
+
+def tool_lines(uploads: DataFrame, scan_rows: DataFrame, tool: str, as_written: bool = False) -> DataFrame:
+    """Data lines of every accepted CSV file of ``tool``, once each.
+
+    A left semi join keeps each line once however often its file was uploaded, so the file list
+    needs no de-duplication of its own; the de-duplicated lines are the same subplan for every
+    tool, so their exchange is shared within a job.
+    """
+    lines = distinct_lines(scan_rows.select("source_file", "row_no", *SCAN_ROW_CELLS))
+    cells = [F.col(c) if as_written else null_if_empty(c).alias(c) for c in SCAN_ROW_CELLS]
+    return lines.join(accepted_file_names(uploads, [tool]), "source_file", "left_semi").select(
+        "source_file", "row_no", *cells
+    )
 
 
 def csv_lines(
@@ -57,7 +81,7 @@ def lines_of(lines: DataFrame, tool: str) -> DataFrame:
 
 def mapped_rows(uploads: DataFrame, rows: DataFrame, tool: str) -> DataFrame:
     """Rows of a mapped tool's export whose file has an accepted upload; repeated rows stay repeated."""
-    return rows.join(accepted_files(uploads, [tool]).select("source_file"), "source_file", "left_semi")
+    return rows.join(accepted_file_names(uploads, [tool]), "source_file", "left_semi")
 
 
 def documents(uploads: DataFrame, tools: Iterable[str] = DOCUMENT_TOOLS) -> DataFrame:
@@ -70,25 +94,23 @@ def docs_of(docs: DataFrame, tool: str) -> DataFrame:
 
 def adapter_outputs(land: Landing) -> dict[str, DataFrame]:
     """Each vulnerability tool's adapter output (``source_file`` plus the adapter's columns)."""
-    uploads = land.uploads
-    lines = csv_lines(uploads, land.scan_rows, ["nessus", "codeaudit", "yeswehack"])
+    uploads, scan_rows = land.uploads, land.scan_rows
     docs = documents(uploads)
     return {
-        "nessus": C.nessus_va(lines_of(lines, "nessus")),
+        "nessus": C.nessus_va(tool_lines(uploads, scan_rows, "nessus")),
         "trivy": D.trivy(docs_of(docs, "trivy")),
         "semgrep": D.semgrep(docs_of(docs, "semgrep")),
-        "codeaudit": C.codeaudit(lines_of(lines, "codeaudit")),
+        "codeaudit": C.codeaudit(tool_lines(uploads, scan_rows, "codeaudit")),
         "burp": D.burp(docs_of(docs, "burp")),
-        "yeswehack": C.yeswehack_csv(lines_of(lines, "yeswehack")),
+        "yeswehack": C.yeswehack_csv(tool_lines(uploads, scan_rows, "yeswehack")),
         "assetscan": M.asset_scan(mapped_rows(uploads, land.asset_vulns, "assetscan")),
     }
 
 
 def compliance_adapter_outputs(land: Landing) -> dict[str, DataFrame]:
     uploads = land.uploads
-    lines = csv_lines(uploads, land.scan_rows, ["nessus_compliance"])
     return {
-        "nessus_compliance": C.nessus_compliance(lines_of(lines, "nessus_compliance")),
+        "nessus_compliance": C.nessus_compliance(tool_lines(uploads, land.scan_rows, "nessus_compliance")),
         "policyaudit": M.policy_audit(mapped_rows(uploads, land.policy_checks, "policyaudit")),
     }
 

@@ -117,13 +117,14 @@ def accepted_files(uploads: DataFrame, tools: Iterable[str]) -> DataFrame:
 def accepted_documents(uploads: DataFrame, tools: Iterable[str]) -> DataFrame:
     """``(source_file, tool, content)`` of accepted document uploads, one row per distinct file.
 
-    A re-sent upload repeats the same row apart from its id and arrival, so any copy will do; only
-    the file name is hashed to find the copies.
+    A re-sent upload repeats the same row apart from its id and arrival, so removing repeated
+    ``(source_file, tool, content)`` rows keeps one copy per file, as a hash aggregation with
+    map-side partial aggregation.
     """
     return (
         accepted_uploads(uploads.select("source_file", "tool", "file_type", "content"), tools)
         .select("source_file", "tool", "content")
-        .dropDuplicates(["source_file"])
+        .distinct()
     )
 
 
