@@ -22,10 +22,23 @@ from scanfold.schemas import (
 )
 
 
+# Contract columns that may legitimately be '' and are added as '' when an adapter lacks them.
+OPTIONAL_TEXT = ("cve", "evidence", "vpr_score")
+
+
 def add_missing_columns(df: DataFrame, columns: Iterable[str]) -> DataFrame:
-    """Add an absent ``port`` as 0 and any other absent column as ''."""
+    """Add an absent ``port`` as 0, absent optional text as '' and other absent text as null.
+
+    A null then receives the contract default when the rows are conformed.
+    """
     present = set(df.columns)
-    missing = {c: (F.lit(0).cast("bigint") if c == "port" else F.lit("")) for c in columns if c not in present}
+
+    def filler(c: str) -> Column:
+        if c == "port":
+            return F.lit(0).cast("bigint")
+        return F.lit("") if c in OPTIONAL_TEXT else F.lit(None).cast("string")
+
+    missing = {c: filler(c) for c in columns if c not in present}
     return df.withColumns(missing) if missing else df
 
 
@@ -95,3 +108,33 @@ def default_compliance_risk(df: DataFrame) -> DataFrame:
 def conditional_field(df: DataFrame, name: str, condition: Column, then: Column, otherwise: Column) -> DataFrame:
     """Choose a field by row type, e.g. a check's status for compliance rows and NEW otherwise."""
     return df.withColumn(name, F.when(condition, then).otherwise(otherwise))
+
+
+def project_fields(
+    df: DataFrame,
+    rename: dict[str, str] | None = None,
+    constants: dict[str, object] | None = None,
+    drop: Iterable[str] = (),
+    order: Iterable[str] | None = None,
+    types: dict[str, str] | None = None,
+) -> DataFrame:
+    """Rename columns, add literal (or typed null) columns, drop columns and fix the order, in one select.
+
+    ``types`` gives the type of a constant, so ``None`` can become a typed null.
+    """
+    rename, constants, types = rename or {}, constants or {}, types or {}
+    dropped = set(drop)
+    cols = {rename.get(c, c): F.col(c) for c in df.columns if c not in dropped}
+    for name, value in constants.items():
+        lit = F.lit(value)
+        cols[name] = lit.cast(types[name]) if name in types else lit
+    names = list(order) if order is not None else list(cols)
+    return df.select(*[cols[n].alias(n) for n in names])
+
+
+def union_reports(*dfs: DataFrame) -> DataFrame:
+    """Concatenate reports by column name, keeping duplicates; absent columns are null."""
+    out = dfs[0]
+    for df in dfs[1:]:
+        out = out.unionByName(df, allowMissingColumns=True)
+    return out

@@ -135,3 +135,14 @@ def require_rows(df: DataFrame) -> DataFrame:
     if df.isEmpty():
         raise ValueError("no rows")
     return df
+
+
+def record_counts(df: DataFrame, by: str | Sequence[str]) -> DataFrame:
+    """Rows per value of ``by`` (for example per program or file), plus a total row with ``by`` null."""
+    keys = [by] if isinstance(by, str) else list(by)
+    return df.groupingSets([keys, []], *keys).agg(F.count(F.lit(1)).alias("rows"))
+
+
+def value_distribution(df: DataFrame, col: str) -> DataFrame:
+    """Rows per value of ``col`` (null is its own group), for checking levels before or after filtering."""
+    return df.groupBy(col).agg(F.count(F.lit(1)).alias("rows"))

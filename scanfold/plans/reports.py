@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from scanfold.functions.levels import map_severity, map_status, max_risk, risk_rank
 from scanfold.functions.text import regex_group
 from scanfold.functions.urls import url_host, url_port
-from scanfold.operators.conform import default_compliance_risk
+from scanfold.operators.conform import conditional_field, default_compliance_risk, union_reports
 from scanfold.operators import csv_adapters as C
 from scanfold.plans.imports import _docs, _lines
 from scanfold.operators import document_adapters as D
@@ -80,13 +80,23 @@ def distinct_findings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def findings_filter_of(
-    findings: DataFrame, hosts: Sequence[str], risks: Sequence[str], mode: str = "and"
+    findings: DataFrame,
+    hosts: Sequence[str],
+    risks: Sequence[str],
+    mode: str = "and",
+    predicate: Column | None = None,
 ) -> DataFrame:
+    """Findings whose host is in ``hosts`` and (or) whose risk is in ``risks``; an empty list matches
+    nothing. An extra ``predicate`` (for example on the port) is combined the same way."""
     host_ok = F.col("host").isin(list(hosts)) if hosts else F.lit(False)
     risk_ok = F.col("risk").isin(list(risks)) if risks else F.lit(False)
     if mode not in ("and", "or"):
         raise ValueError("mode must be 'and' or 'or'")
-    return findings.where((host_ok & risk_ok) if mode == "and" else (host_ok | risk_ok))
+    tests = [host_ok, risk_ok] + ([F.coalesce(predicate, F.lit(False))] if predicate is not None else [])
+    combined = tests[0]
+    for t in tests[1:]:
+        combined = (combined & t) if mode == "and" else (combined | t)
+    return findings.where(combined)
 
 
 def findings_filter(
@@ -226,8 +236,8 @@ def unified_status_field(spark: SparkSession, root: str) -> DataFrame:
     """Findings and checks in one list; status is the check's status, or NEW for a finding."""
     land = Landing(spark, root)
     cols = ["kind", "tool", "source_file", "host", "name", "risk", "status"]
-    vapt = findings_table(land).select(
-        F.lit("vapt").alias("kind"), "tool", "source_file", "host", "name", "risk", F.lit("NEW").alias("status")
-    )
-    checks = compliance_table(land).select(F.lit("compliance").alias("kind"), *cols[1:])
-    return vapt.unionByName(checks)
+    vapt = findings_table(land).select("tool", "source_file", "host", "name", "risk", F.lit("vapt").alias("kind"))
+    checks = compliance_table(land).select("tool", "source_file", "host", "name", "risk", "status", F.lit("compliance").alias("kind"))
+    both = union_reports(checks, vapt)
+    is_check = F.col("kind") == "compliance"
+    return conditional_field(both, "status", is_check, F.col("status"), F.lit("NEW")).select(*cols)
