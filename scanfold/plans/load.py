@@ -33,13 +33,12 @@ DOCUMENT_TOOLS = ["trivy", "semgrep", "burp"]
 
 
 def distinct_lines(scan_rows: DataFrame) -> DataFrame:
-    """One row per ``(source_file, row_no)``.
+    """One row per ``(source_file, row_no)``: rows equal in those two are copies of one line.
 
-    Rows equal in those two are whole copies of one line, so removing repeated rows is the same
-    as keeping one row per key; as a hash aggregation over the row it runs with map-side
-    partial aggregation and no sort.
+    De-duplicating on the key (not on the whole row) lets Spark prune every cell a job does not
+    read, so a two-column report scans two columns of the largest table.
     """
-    return scan_rows.distinct()
+    return scan_rows.dropDuplicates(["source_file", "row_no"])
 
 
 def accepted_file_names(uploads: DataFrame, tools: Iterable[str]) -> DataFrame:
