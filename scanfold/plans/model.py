@@ -22,6 +22,7 @@ from scanfold.functions.levels import is_risk, uppercase_level
 from scanfold.operators import bounty as B
 from scanfold.operators import document_adapters as D
 from scanfold.plans.load import docs_of, documents
+from scanfold.session import shared_dir
 from scanfold.sources.tables import Landing
 
 FEATURES = 1 << 16
@@ -95,7 +96,10 @@ def predict_risk(model: PipelineModel, records: DataFrame) -> DataFrame:
 
 def missing_risk_model(spark: SparkSession, root: str) -> DataFrame:
     """Records without a usable risk level, with a predicted level and its probability."""
-    records = risk_records(Landing(spark, root)).cache()
+    # Fitting reads the records several times; a checkpoint in the shared folder computes them once
+    # and survives the loss of an executor.
+    shared_dir(spark)
+    records = risk_records(Landing(spark, root)).checkpoint()
     model = fit_risk_model(records)
     missing = records.where(F.col("label").isNull()).drop("label")
     out = predict_risk(model, missing).select(

@@ -32,3 +32,8 @@ def write_compliance(df: DataFrame, path: str) -> None:
 def write_quarantine(df: DataFrame, path: str) -> None:
     """Store refused uploads with their reason, one table for all tools."""
     df.write.mode("overwrite").parquet(path)
+
+
+def append_findings(df: DataFrame, path: str) -> None:
+    """Add findings rows to the table without touching existing partitions."""
+    df.write.mode("append").partitionBy("tool").parquet(path)

@@ -29,3 +29,19 @@ def test_quarantine_table(spark):
     q = upload_quarantine(spark, root)
     write_quarantine(q, path)
     assert_same_bag(spark.read.parquet(path).collect(), q.collect())
+
+
+def test_publish_tables(spark):
+    from scanfold.plans.bounty import bounty_findings_load
+    from scanfold.plans.publish import publish_tables
+
+    root = data_root("sf0.001")
+    out = tempfile.mkdtemp(prefix="publish-")
+    paths = publish_tables(spark, root, out)
+    findings = load.findings_load(spark, root).unionByName(bounty_findings_load(spark, root))
+    back = spark.read.parquet(paths["findings"]).select(*findings.columns)
+    assert_same_bag(back.collect(), findings.collect())
+    # Publishing again replaces the tables instead of adding to them.
+    publish_tables(spark, root, out)
+    assert spark.read.parquet(paths["findings"]).count() == findings.count()
+    assert spark.read.parquet(paths["compliance"]).count() == load.compliance_load(spark, root).count()
