@@ -175,3 +175,95 @@ def clean_scope(scope):
     s = str(scope).strip().replace("\\/", "/").replace("https://", "").replace("http://", "")
     s = s.split("/")[0].split(":")[0]
     return re.sub(r"[^a-zA-Z0-9.\-]", "", s)
+
+
+CRITICALITY = {"critical": "CRITICAL", "c": "CRITICAL", "high": "HIGH", "h": "HIGH",
+               "medium": "MEDIUM", "m": "MEDIUM", "low": "LOW", "l": "LOW"}
+
+
+def _pystr(x):
+    if x is None:
+        return "None"
+    if isinstance(x, bool):
+        return "True" if x else "False"
+    return str(x)
+
+
+def effective_pages(pages):
+    """``{program: [(offset, items list)]}`` as the paging loop walks the landed pages."""
+    by = {}
+    for program, offset, body in set(pages):
+        data = load_json(body) if body is not None else None
+        by.setdefault(program, {})[offset] = data
+    out = {}
+    for program, offsets in by.items():
+        taken, total_items, offset = [], 0, 0
+        while True:
+            data = offsets.get(offset)
+            items = data.get("items") if isinstance(data, dict) else None
+            if not isinstance(items, list) or not items:
+                break
+            taken.append((offset, items))
+            total_items += len(items)
+            pag = data.get("pagination")
+            total = pag.get("total", 0) if isinstance(pag, dict) else 0
+            if total is None or total_items >= total:
+                break
+            offset += 100
+        if taken:
+            out[program] = taken
+    return out
+
+
+def format_description(text, max_length=5000):
+    if not text:
+        return ""
+    t = str(text).replace("\n", "<br/>")
+    return t[:max_length] + "..." if len(t) > max_length else t
+
+
+def _crit(r):
+    c = r.get("criticity", "")
+    if not c and isinstance(r.get("cvss"), dict):
+        c = r["cvss"].get("criticity", "")
+    return c
+
+
+def bounty_rows(pages, details):
+    """(joined, actionable, export) rows of the exporter, from landed pages and details."""
+    detail_bodies = dict(details)
+    joined, actionable, export = [], [], []
+    for program, taken in effective_pages(pages).items():
+        for offset, items in taken:
+            for position, s in enumerate(items):
+                s = s if isinstance(s, dict) else {}
+                rid = s.get("id")
+                key = _s(rid) if rid not in (None, 0, "", False) else (s.get("local_id", "") or "")
+                d = load_json(detail_bodies.get(key)) if key != "" else None
+                usable = isinstance(d, dict) and len(d) > 0
+                report = d if usable else s
+                joined.append((program, offset, position, key, key != "" and usable, key != "" and not usable,
+                               _s(report.get("local_id", "")), _s(report.get("title", ""))))
+                if not usable:
+                    continue
+                state = d.get("workflow_state", "")
+                if not state and isinstance(d.get("status"), dict):
+                    state = d["status"].get("workflow_state", "")
+                if not state and isinstance(d.get("workflow"), dict):
+                    state = d["workflow"].get("state", "")
+                if not (_pystr(state).lower() == "accepted" and _pystr(d.get("ask_for_fix_verification_status", "")) == "PENDING"):
+                    continue
+                crit = _crit(d)
+                risk = CRITICALITY.get(str(crit).lower().strip()) if crit else None
+                actionable.append((program, offset, position, key, _s(state), risk))
+                if risk is None:
+                    continue
+                desc = d.get("description_html", "") or d.get("description", "")
+                link = d.get("remediation_link", "")
+                if not link and isinstance(d.get("bug_type"), dict):
+                    link = d["bug_type"].get("remediation_link", "")
+                scope = d.get("scope", "")
+                export.append((program, offset, position, _s(d.get("local_id", "")) or "", risk,
+                               clean_scope(scope) if scope else "", "0", _s(d.get("title", "")) or "",
+                               format_description(desc), format_description(link) if link else format_description(desc), "", ""))
+    return joined, actionable, export

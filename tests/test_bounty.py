@@ -132,3 +132,17 @@ def test_unit_summary_first_listing(spark):
     summary = {r.unit_slug: (r.name, r.programs) for r in B.unit_summary(units).collect()}
     assert summary == {"u": ("first", 2), "v": (None, 0)}
     assert sorted(r.program_slug for r in B.unit_programs(units).collect()) == ["a", "a"]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_join_filter_and_export_match_python(spark, folder):
+    root = data_root(folder)
+    import duckdb
+
+    con = duckdb.connect()
+    pages_rows = con.execute(f"SELECT program, \"offset\", body FROM read_parquet('{root}/bounty_pages.parquet')").fetchall()
+    detail_rows = con.execute(f"SELECT report_id, body FROM read_parquet('{root}/bounty_details.parquet')").fetchall()
+    joined, actionable, export = brute.bounty_rows(pages_rows, detail_rows)
+    assert_same_bag(jobs.bounty_report_details_join(spark, root).collect(), joined)
+    assert_same_bag(jobs.bounty_actionable_reports(spark, root).collect(), actionable)
+    assert_same_bag(jobs.bounty_export(spark, root).collect(), export)
