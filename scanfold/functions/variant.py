@@ -70,3 +70,19 @@ def with_parsed(df, source: str, name: str):
     and filter that reads the document.
     """
     return df.select("*", F.explode(F.array(parse_json(F.col(source)))).alias(name))
+
+
+def flatten_nested(df, col: str, array_path: str, fields: dict, keep=("source_file",)):
+    """One row per element of the array at ``array_path`` of the variant ``col``.
+
+    ``fields`` maps output names to a dotted path inside the element, or to ``(path, default)``:
+    the default replaces an absent key while an explicit null stays null. A null, absent or
+    empty array gives no row.
+    """
+    exploded = df.select(*keep, F.explode(items(F.col(col), array_path)).alias("_e"))
+    e = F.col("_e")
+    out = []
+    for name, spec in fields.items():
+        p, default = spec if isinstance(spec, tuple) else (spec, None)
+        out.append((text(e, p) if default is None else text_or(e, p, default)).alias(name))
+    return exploded.select(*keep, *out)

@@ -138,3 +138,13 @@ def union_reports(*dfs: DataFrame) -> DataFrame:
     for df in dfs[1:]:
         out = out.unionByName(df, allowMissingColumns=True)
     return out
+
+
+def filter_valid_risk(df: DataFrame, col: str = "risk") -> DataFrame:
+    """Keep rows whose level is exactly CRITICAL, HIGH, MEDIUM or LOW (nulls dropped)."""
+    return df.where(is_risk(col))
+
+
+def filter_valid_status(df: DataFrame, col: str = "status") -> DataFrame:
+    """Keep rows whose status is exactly PASSED, FAILED or WARNING."""
+    return df.where(is_status(col))

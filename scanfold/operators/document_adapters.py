@@ -28,6 +28,24 @@ def _finalise(df: DataFrame, filter_risk: bool = True) -> DataFrame:
 # ---------------------------------------------------------------- container and dependency scans
 
 
+def fix_advice(fixed: Column, layout: str) -> Column:
+    """Remediation text from a fixed version.
+
+    Current layout: 'Upgrade to version {v}', else 'No fix available'. Older layout: the bare
+    value, where an empty value or 'No solution provided' gives 'No fix available'.
+    """
+    if layout == "modern":
+        return F.when(first_non_empty(fixed).isNotNull(), F.concat(F.lit("Upgrade to version "), fixed)).otherwise(
+            F.lit("No fix available")
+        )
+    return F.when(first_non_empty(fixed).isNull() | (fixed == F.lit("No solution provided")), F.lit("No fix available")).otherwise(fixed)
+
+
+def location_evidence(start: Column, end: Column, path: Column) -> Column:
+    """'Line {start} - {end} in file : {path}' from printed values."""
+    return F.concat(F.lit("Line "), start, F.lit(" - "), end, F.lit(" in file : "), path)
+
+
 def _modern_vulnerability(v: Column, target: Column) -> Column:
     fixed = V.text(v, "FixedVersion")
     return F.struct(
@@ -36,9 +54,7 @@ def _modern_vulnerability(v: Column, target: Column) -> Column:
         target.alias("host"),
         V.text_or(v, "PkgName").alias("name"),
         first_non_empty_or_last(V.text(v, "Description"), V.text_or(v, "Title")).alias("description"),
-        F.when(first_non_empty(fixed).isNotNull(), F.concat(F.lit("Upgrade to version "), fixed))
-        .otherwise(F.lit("No fix available"))
-        .alias("remediation"),
+        fix_advice(fixed, "modern").alias("remediation"),
     )
 
 
@@ -58,9 +74,7 @@ def _legacy_vulnerability(v: Column) -> Column:
             cve,
         ).alias("name"),
         first_non_empty_or_last(V.text(v, "Description"), V.text_or(v, "description")).alias("description"),
-        F.when(first_non_empty(solution).isNull() | (solution == F.lit("No solution provided")), F.lit("No fix available"))
-        .otherwise(solution)
-        .alias("remediation"),
+        fix_advice(solution, "legacy").alias("remediation"),
     )
 
 
@@ -141,9 +155,7 @@ def semgrep(docs: DataFrame) -> DataFrame:
     _, end_printed = _line(V.node(r, "end"))
     path = V.text_or(r, "path")
     extra = V.node(r, "extra")
-    evidence = F.concat(
-        F.lit("Line "), start_printed, F.lit(" - "), end_printed, F.lit(" in file : "), F.coalesce(path, F.lit("None"))
-    )
+    evidence = location_evidence(start_printed, end_printed, F.coalesce(path, F.lit("None")))
     return _finalise(
         results.select(
             "source_file",

@@ -53,3 +53,16 @@ def scan_json_records(
         F.input_file_name().alias("source_file"), F.col("value").alias("content")
     )
     return records_from_documents(docs, schema, "key" if root else "array", root).drop("position")
+
+
+def scan_json_reports(spark: SparkSession, paths: str | Iterable[str]) -> DataFrame:
+    """One row per JSON report file: ``source_file``, ``content`` and the parsed ``doc``.
+
+    Each file is read whole (one document per file); ``doc`` is null for malformed text or an
+    object with a repeated key, which the upload quarantine reports.
+    """
+    paths = paths if isinstance(paths, str) else list(paths)
+    docs = spark.read.text(paths, wholetext=True).select(
+        F.input_file_name().alias("source_file"), F.col("value").alias("content")
+    )
+    return docs.withColumn("doc", V.parse_json(F.col("content")))

@@ -134,3 +134,39 @@ def test_json_record_files(spark):
         f.write('{"id": 7, "name": "q"}\n{"id": 8}\n')
     rows = scan_json_records(spark, lines_dir, schema, lines=True).collect()
     assert sorted((r.id, r.name) for r in rows) == [(7, "q"), (8, None)]
+
+
+def test_flatten_nested_defaults(spark):
+    from scanfold.functions.variant import flatten_nested, parse_json
+
+    docs = spark.createDataFrame([("f", '{"r": [{"a": {"b": 1}}, {"a": null, "c": "x"}]}'), ("g", '{"r": null}')], "source_file string, content string")
+    parsed = docs.withColumn("doc", parse_json(F.col("content")))
+    rows = flatten_nested(parsed, "doc", "r", {"b": ("a.b", "0"), "c": ("c", ""), "c_raw": "c"}).collect()
+    assert [(r.source_file, r.b, r.c, r.c_raw) for r in rows] == [("f", "1", "", None), ("f", "0", "x", "x")]
+
+
+def test_json_report_files(spark):
+    from scanfold.sources.json_records import scan_json_reports
+
+    folder = tempfile.mkdtemp(prefix="reports-")
+    with open(os.path.join(folder, "ok.json"), "w") as f:
+        f.write('{"results": []}')
+    # Made-up broken report: the text stops in the middle of an object.
+    with open(os.path.join(folder, "bad.json"), "w") as f:
+        f.write('{"results": [')
+    rows = {os.path.basename(r.source_file): r.doc for r in scan_json_reports(spark, folder).collect()}
+    assert rows["bad.json"] is None and rows["ok.json"] is not None
+
+
+def test_export_switches(spark):
+    from scanfold.operators import bounty as B
+
+    root = data_root("sf0.01")
+    land = Landing(spark, root)
+    s = B.report_summaries(land.bounty_pages)
+    filtered = B.export(s, land.bounty_details).count()
+    unfiltered = B.export(s, land.bounty_details, apply_filter=False).count()
+    summaries_only = B.export(s, land.bounty_details, fetch_details=False, apply_filter=False).count()
+    assert filtered <= unfiltered and summaries_only > 0
+    # Filtering needs the details, so turning the lookup off does not change a filtered export.
+    assert B.export(s, land.bounty_details, fetch_details=False).count() == filtered
