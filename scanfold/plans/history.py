@@ -67,11 +67,29 @@ def latest_findings_per_host(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def previous_in_sequence(files: DataFrame, keys: list[str], carry: list[str]) -> DataFrame:
+    """Each row of ``files`` with the ``carry`` values of the previous row in (scan time, file) order.
+
+    A two-level scan: a window over one UTC day of one key's files gives the previous row within
+    the day; the last row of each day, from a grouped maximum, followed by a window over the
+    days of the key, gives the previous row for a day's first file. No window holds more than
+    one day of files or the list of days, however many files cover one host.
+    """
+    day = utc_date(F.col("scanned_at")).alias("_day")
+    rows = files.select("*", day)
+    order = F.struct("scanned_at", "source_file", *carry)
+    local = rows.withColumn("_prev", F.lag(order).over(Window.partitionBy(*keys, "_day").orderBy("scanned_at", "source_file")))
+    last = rows.groupBy(*keys, "_day").agg(F.max(order).alias("_last"))
+    days = last.select(*keys, "_day", F.lag("_last").over(Window.partitionBy(*keys).orderBy("_day")).alias("_day_prev"))
+    joined = local.join(days, [*keys, "_day"])
+    prev = F.coalesce(F.col("_prev"), F.col("_day_prev"))
+    return joined.select(*files.columns, *[prev[c].alias(f"previous_{c}") for c in ["source_file", *carry]])
+
+
 def file_sequence(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Per ``keys``, each file with the previous file in (scan time, file name) order."""
     files = rows.select(*keys, "source_file", "scanned_at").distinct()
-    w = Window.partitionBy(*keys).orderBy("scanned_at", "source_file")
-    return files.withColumn("previous_file", F.lag("source_file").over(w))
+    return previous_in_sequence(files, keys, []).withColumnRenamed("previous_source_file", "previous_file")
 
 
 def finding_changes_between_scans(spark: SparkSession, root: str) -> DataFrame:
@@ -165,12 +183,7 @@ def control_status_changes(spark: SparkSession, root: str) -> DataFrame:
     keys = ["tool", "host", "name"]
     rows = with_scan_time(compliance_table(land), land.uploads)
     per_file = rows.groupBy(*keys, "source_file", "scanned_at").agg(F.max(status_severity(F.col("status"))).alias("sev"))
-    w = Window.partitionBy(*keys).orderBy("scanned_at", "source_file")
-    seq = per_file.select(
-        *keys, "source_file", "sev",
-        F.lag("source_file").over(w).alias("previous_file"),
-        F.lag("sev").over(w).alias("previous_sev"),
-    )
+    seq = previous_in_sequence(per_file, keys, ["sev"]).withColumnRenamed("previous_source_file", "previous_file")
     changed = seq.where(F.col("previous_file").isNotNull() & (F.col("sev") != F.col("previous_sev")))
     return changed.select(
         *keys, "source_file", "previous_file",

@@ -146,3 +146,25 @@ def test_join_filter_and_export_match_python(spark, folder):
     assert_same_bag(jobs.bounty_report_details_join(spark, root).collect(), joined)
     assert_same_bag(jobs.bounty_actionable_reports(spark, root).collect(), actionable)
     assert_same_bag(jobs.bounty_export(spark, root).collect(), export)
+
+
+def test_walk_across_chunk_boundaries(spark, monkeypatch):
+    monkeypatch.setattr(B, "CHUNK_PAGES", 2)
+    rows = []
+    # Made-up programs: long runs, a failed page late, a total reached mid-way, a gap, no total.
+    for p, (n_pages, total, failed_at, gap_at) in {
+        "long": (9, 900, None, None), "fails": (9, 900, 5, None), "reaches": (9, 350, None, None),
+        "gap": (9, 900, None, 4), "nototal": (3, None, None, None),
+    }.items():
+        for i in range(n_pages):
+            if i == gap_at:
+                continue
+            rows.append((p, i * 100, None if i == failed_at else page(100, total, i * 100)))
+    got = sorted((r.program, r.offset, r.items, r.running) for r in B.effective_pages(pages(spark, rows)).collect())
+    expected = []
+    for program, taken in brute.effective_pages(rows).items():
+        running = 0
+        for offset, items in taken:
+            running += len(items)
+            expected.append((program, offset, len(items), running))
+    assert got == sorted(expected)
