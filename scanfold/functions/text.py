@@ -38,7 +38,7 @@ def null_if_empty(c: str | Column) -> Column:
     """'' becomes null, as a CSV reader that maps empty cells to null would give."""
     if isinstance(c, str):
         return F.expr(f"nullif({sql_name(c)}, '')")
-    return F.when(c != F.lit(""), c)
+    return F.nullif(c, F.lit(""))
 
 
 def breaks(c: str | Column, token: str = BREAK) -> Column:

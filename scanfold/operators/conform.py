@@ -42,17 +42,18 @@ def add_missing_columns(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     return df.withColumns(missing) if missing else df
 
 
-def _text(name: str, defaults: dict[str, str]) -> Column:
+def _text_sql(name: str, defaults: dict[str, str]) -> str:
     expr = f"CAST({sql_name(name)} AS STRING)"
     if name in defaults:
         expr = f"coalesce({expr}, {sql_literal(defaults[name])})"
     if name in TEXT_COLUMNS:
         expr = f"replace({expr}, char(10), '<br/>')"
-    return F.expr(expr)
+    return f"{expr} AS {sql_name(name)}"
 
 
-def _port() -> Column:
-    return F.expr(coerce_port_sql("CAST(port AS STRING)"))
+PORT_SQL = coerce_port_sql("CAST(port AS STRING)") + " AS port"
+LEVELS_SQL = "('CRITICAL', 'HIGH', 'MEDIUM', 'LOW')"
+STATUSES_SQL = "('PASSED', 'FAILED', 'WARNING')"
 
 
 def conform_findings(df: DataFrame, keep: Iterable[str] = (), null_risk: str = "drop") -> DataFrame:
@@ -64,18 +65,18 @@ def conform_findings(df: DataFrame, keep: Iterable[str] = (), null_risk: str = "
     ``null_risk='medium'`` gives a null risk MEDIUM before the filter.
     """
     df = add_missing_columns(df, FINDINGS_COLUMNS)
-    risk = uppercase_level(F.col("risk").cast("string"))
+    risk = "upper(CAST(risk AS STRING))"
     if null_risk == "medium":
-        risk = F.coalesce(risk, F.lit("MEDIUM"))
-    cols = []
+        risk = f"coalesce({risk}, 'MEDIUM')"
+    exprs = []
     for name in FINDINGS_COLUMNS:
         if name == "risk":
-            cols.append(risk.alias("risk"))
+            exprs.append(f"{risk} AS risk")
         elif name == "port":
-            cols.append(_port().alias("port"))
+            exprs.append(PORT_SQL)
         else:
-            cols.append(_text(name, FINDINGS_DEFAULTS).alias(name))
-    return df.select(*cols, *keep).where(is_risk("risk"))
+            exprs.append(_text_sql(name, FINDINGS_DEFAULTS))
+    return df.selectExpr(*exprs, *[sql_name(k) for k in keep]).where(f"risk IN {LEVELS_SQL}")
 
 
 def conform_compliance(df: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
@@ -87,17 +88,17 @@ def conform_compliance(df: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
     df = add_missing_columns(df, [c for c in COMPLIANCE_COLUMNS if c != "risk"])
     if "risk" not in df.columns:
         df = df.withColumn("risk", F.lit(None).cast("string"))
-    cols = []
+    exprs = []
     for name in COMPLIANCE_COLUMNS:
         if name == "risk":
-            cols.append(blank_to_null_upper(F.col("risk").cast("string")).alias("risk"))
+            exprs.append("CASE WHEN trim(CAST(risk AS STRING)) != '' THEN upper(CAST(risk AS STRING)) END AS risk")
         elif name == "status":
-            cols.append(uppercase_level(F.col("status").cast("string")).alias("status"))
+            exprs.append("upper(CAST(status AS STRING)) AS status")
         elif name == "port":
-            cols.append(_port().alias("port"))
+            exprs.append(PORT_SQL)
         else:
-            cols.append(_text(name, COMPLIANCE_DEFAULTS).alias(name))
-    return df.select(*cols, *keep).where(is_status("status"))
+            exprs.append(_text_sql(name, COMPLIANCE_DEFAULTS))
+    return df.selectExpr(*exprs, *[sql_name(k) for k in keep]).where(f"status IN {STATUSES_SQL}")
 
 
 def default_compliance_risk(df: DataFrame) -> DataFrame:

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scanfold.functions.levels import is_risk, uppercase_level
-from scanfold.functions.text import breaks, coerce_port, extract_line_number, split_audit_text
+from scanfold.functions.levels import uppercase_level
+from scanfold.functions.text import breaks, coerce_port_sql, split_audit_text, sql_literal
 from scanfold.schemas import INTERCHANGE_DEFAULTS, RISK_LEVELS
 
 # LF in network-scan text becomes the break token padded with spaces.
@@ -69,20 +69,20 @@ def nessus_compliance(rows: DataFrame) -> DataFrame:
 
 def codeaudit(rows: DataFrame) -> DataFrame:
     """Code-analysis lines to findings; the port is the first line number in the evidence text."""
-    risk = uppercase_level("risk")
-    return rows.select(
+    line = "coalesce(try_cast(CASE WHEN plugin_output RLIKE '(?U)Line:\\\\s*([0-9]+)' THEN regexp_extract(plugin_output, '(?U)Line:\\\\s*([0-9]+)', 1) END AS BIGINT), 0L)"
+    return rows.selectExpr(
         "source_file",
         "row_no",
-        F.coalesce(F.col("cve"), F.lit("")).alias("cve"),
-        risk.alias("risk"),
+        "coalesce(cve, '') AS cve",
+        "upper(risk) AS risk",
         "host",
-        extract_line_number("plugin_output").alias("port"),
+        f"CASE WHEN plugin_output IS NULL THEN CAST(NULL AS BIGINT) ELSE {line} END AS port",
         "name",
-        breaks("description").alias("description"),
-        breaks("solution").alias("remediation"),
-        breaks("plugin_output").alias("evidence"),
-        F.coalesce(F.col("vpr_score"), F.lit("0")).alias("vpr_score"),
-    ).where(is_risk("risk"))
+        "replace(description, char(10), '<br/>') AS description",
+        "replace(solution, char(10), '<br/>') AS remediation",
+        "replace(plugin_output, char(10), '<br/>') AS evidence",
+        "coalesce(vpr_score, '0') AS vpr_score",
+    ).where("risk IN ('CRITICAL', 'HIGH', 'MEDIUM', 'LOW')")
 
 
 def yeswehack_csv(rows: DataFrame) -> DataFrame:
@@ -92,16 +92,23 @@ def yeswehack_csv(rows: DataFrame) -> DataFrame:
     integer (junk gives 0).
     """
     d = INTERCHANGE_DEFAULTS
-    return rows.where(F.col("risk").isin(RISK_LEVELS)).select(
+
+    def filled(expr: str, key: str) -> str:
+        return f"coalesce({expr}, {sql_literal(d[key])})"
+
+    description = filled("replace(description, char(10), '<br/>')", "description")
+    remediation = filled("replace(solution, char(10), '<br/>')", "remediation")
+    evidence = filled("replace(plugin_output, char(10), '<br/>')", "evidence")
+    return rows.where("risk IN ('CRITICAL', 'HIGH', 'MEDIUM', 'LOW')").selectExpr(
         "source_file",
         "row_no",
-        F.coalesce(F.col("cve"), F.lit(d["cve"])).alias("cve"),
+        f"{filled('cve', 'cve')} AS cve",
         "risk",
-        F.coalesce(F.col("host"), F.lit(d["host"])).alias("host"),
-        coerce_port("port").alias("port"),
-        F.coalesce(F.col("name"), F.lit(d["name"])).alias("name"),
-        F.coalesce(breaks("description"), F.lit(d["description"])).alias("description"),
-        F.coalesce(breaks("solution"), F.lit(d["remediation"])).alias("remediation"),
-        F.coalesce(breaks("plugin_output"), F.lit(d["evidence"])).alias("evidence"),
-        F.coalesce(F.col("vpr_score"), F.lit(d["vpr_score"])).alias("vpr_score"),
+        f"{filled('host', 'host')} AS host",
+        f"{coerce_port_sql('port')} AS port",
+        f"{filled('name', 'name')} AS name",
+        f"{description} AS description",
+        f"{remediation} AS remediation",
+        f"{evidence} AS evidence",
+        f"{filled('vpr_score', 'vpr_score')} AS vpr_score",
     )

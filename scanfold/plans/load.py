@@ -14,7 +14,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scanfold.functions.text import null_if_empty
+from scanfold.functions.text import null_if_empty, sql_literal, sql_name
 from scanfold.operators import csv_adapters as C
 from scanfold.operators import document_adapters as D
 from scanfold.operators import mapped as M
@@ -54,8 +54,8 @@ def tool_lines(uploads: DataFrame, scan_rows: DataFrame, tool: str, as_written:
     tool, so their exchange is shared within a job.
     """
     lines = distinct_lines(scan_rows.select("source_file", "row_no", *SCAN_ROW_CELLS))
-    cells = [F.col(c) if as_written else null_if_empty(c).alias(c) for c in SCAN_ROW_CELLS]
-    return lines.join(accepted_file_names(uploads, [tool]), "source_file", "left_semi").select(
+    cells = [sql_name(c) if as_written else f"nullif({sql_name(c)}, '') AS {sql_name(c)}" for c in SCAN_ROW_CELLS]
+    return lines.join(accepted_file_names(uploads, [tool]), "source_file", "left_semi").selectExpr(
         "source_file", "row_no", *cells
     )
 
@@ -117,14 +117,8 @@ def compliance_adapter_outputs(land: Landing) -> dict[str, DataFrame]:
 def _tagged_union(outputs: dict[str, DataFrame], columns: list[str]) -> DataFrame:
     # Adapters differ in the port's type (text for some scanners); the union carries it as text
     # and the conforming step turns it into the contract's integer.
-    parts = [
-        df.select(
-            *[F.col(c).cast("string").alias(c) if c == "port" else F.col(c) for c in columns],
-            F.lit(tool).alias("tool"),
-            "source_file",
-        )
-        for tool, df in outputs.items()
-    ]
+    exprs = [f"CAST(port AS STRING) AS port" if c == "port" else sql_name(c) for c in columns]
+    parts = [df.selectExpr(*exprs, f"{sql_literal(tool)} AS tool", "source_file") for tool, df in outputs.items()]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

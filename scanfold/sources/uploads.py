@@ -103,8 +103,7 @@ def upload_routing(uploads: DataFrame) -> DataFrame:
 
 
 def accepted_uploads(uploads: DataFrame, tools: Iterable[str]) -> DataFrame:
-    tools = list(tools)
-    return route(uploads).where(F.col("accepted") & F.col("tool").isin(tools))
+    return route(uploads).where(f"accepted AND tool IN ({_in_list(tools)})")
 
 
 def accepted_files(uploads: DataFrame, tools: Iterable[str]) -> DataFrame:
