@@ -11,12 +11,15 @@ from pyspark.sql import SparkSession
 def shared_dir(spark: SparkSession) -> str:
     """Return the cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    A cluster names a folder every executor can reach. Only when the session has none, as in a
-    local run, a fresh folder is made and registered, so later calls in the session reuse it.
+    A cluster names a folder every executor can reach. Only a local session without one gets a
+    fresh folder, registered so later calls reuse it; a cluster session without one is an error,
+    since a folder on one machine is not shared.
     """
     sc = spark.sparkContext
     path = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not path:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
         path = tempfile.mkdtemp(prefix="scanfold-")
         sc.setCheckpointDir(path)
         path = sc.getCheckpointDir() or path
