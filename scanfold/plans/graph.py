@@ -1,8 +1,10 @@
 """Groups of hosts linked through shared critical or high CVEs (connected components).
 
 Hosts and CVE items form a bipartite graph. Each host starts with its own name as label; every
-round, each CVE takes the smallest label of its hosts and each host the smallest label of its
-CVEs, until no label changes. Both steps are grouped minimums with map-side partial
+round, each CVE takes the smallest label of its hosts, each host the smallest label of its CVEs,
+and then each host jumps to its label's own label (a shortcut that shortens label chains
+geometrically), until no label changes. Labels only ever decrease and stay within a component,
+so the result is the smallest host of each component. Both steps are grouped minimums with map-side partial
 aggregation, so a CVE shared by a third of all hosts is reduced before the shuffle. Each round's
 labels are checkpointed to the shared checkpoint folder, which cuts the lineage and lets a lost
 executor recompute only the last round.
@@ -33,9 +35,13 @@ def connected_components(edges: DataFrame, spark: SparkSession) -> DataFrame:
     while True:
         item_labels = edges.join(labels, "host").groupBy("item").agg(F.min("label").alias("label"))
         candidate = edges.join(item_labels, "item").groupBy("host").agg(F.min("label").alias("new_label"))
+        hooked = labels.join(candidate, "host", "left").select(
+            "host", F.least(F.col("label"), F.coalesce(F.col("new_label"), F.col("label"))).alias("label"), F.col("label").alias("old")
+        )
+        parents = hooked.select(F.col("host").alias("label"), F.col("label").alias("parent_label"))
         updated = (
-            labels.join(candidate, "host", "left")
-            .select("host", F.least(F.col("label"), F.coalesce(F.col("new_label"), F.col("label"))).alias("label"), F.col("label").alias("old"))
+            hooked.join(parents, "label", "left")
+            .select("host", F.least(F.col("label"), F.coalesce(F.col("parent_label"), F.col("label"))).alias("label"), "old")
             .checkpoint()
         )
         changed = updated.where(F.col("label") != F.col("old")).limit(1).count()
