@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from scanfold.functions.levels import status_of_severity, status_severity
+from scanfold.functions.levels import level_of_rank, risk_rank, status_of_severity, status_severity
 from scanfold.plans.load import compliance_table, findings_table
 from scanfold.plans.reports import count_if
 from scanfold.schemas import VULNERABILITY_TOOLS
@@ -244,3 +244,34 @@ def daily_upload_volume(spark: SparkSession, root: str) -> DataFrame:
         F.countDistinct("source_file").alias("files"),
         count_if(F.col("upload_id") > F.col("first_id")).alias("resent"),
     )
+
+
+def overdue_findings(spark: SparkSession, root: str) -> DataFrame:
+    """Findings still reported by a scan after their fix deadline passed.
+
+    A finding is identified by (tool, host, cve, name, port). It was found at the earliest scan
+    time that reported it, with the risk of that scan (the highest if several); its deadline
+    follows the risk as in ``remediation_due_dates``. It is overdue when a later scan of the
+    same tool and host still reported it after the deadline. One row per overdue finding, with
+    how many scans reported it and how many days past the deadline the last one was.
+    """
+    land = Landing(spark, root)
+    keys = ["tool", "host", "cve", "name", "port"]
+    rows = with_scan_time(findings_table(land), land.uploads).withColumn("rank", risk_rank(F.col("risk")))
+    per = rows.groupBy(*keys).agg(
+        F.min_by(F.struct("scanned_at", "rank"), F.struct("scanned_at", "rank")).alias("first"),
+        F.max("scanned_at").alias("last_seen"),
+        F.countDistinct("source_file").alias("files"),
+    )
+    first_risk = level_of_rank(F.col("first.rank"))
+    due = due_date(first_risk, F.col("first.scanned_at"))
+    late_micros = F.unix_micros("last_seen") - F.unix_micros(due)
+    return per.select(
+        *keys,
+        first_risk.alias("risk"),
+        F.col("first.scanned_at").alias("first_seen"),
+        due.alias("due_at"),
+        "last_seen",
+        "files",
+        (late_micros / F.lit(float(MICROS_PER_DAY))).alias("days_overdue"),
+    ).where(F.col("last_seen") > F.col("due_at"))

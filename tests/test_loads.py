@@ -144,3 +144,25 @@ def test_control_status_changes_match_python(spark):
                 expected.add((tool, host, name, cur[1], prev[1], names[per[prev]], names[per[cur]], per[cur] > per[prev]))
     got = {tuple(r) for r in history.control_status_changes(spark, root).collect()}
     assert got == expected
+
+
+def test_overdue_findings_match_python(spark):
+    import datetime as dt
+
+    root = data_root("sf0.01")
+    land = Landing(spark, root)
+    rows = history.with_scan_time(load.findings_table(land), land.uploads).collect()
+    rank = {"CRITICAL": 1, "HIGH": 2, "MEDIUM": 3, "LOW": 4}
+    days = {"CRITICAL": 0, "HIGH": 7, "MEDIUM": 30}
+    per = {}
+    for r in rows:
+        key = (r.tool, r.host, r.cve, r.name, r.port)
+        first, last = per.get(key, ((r.scanned_at, rank[r.risk]), r.scanned_at))
+        per[key] = (min(first, (r.scanned_at, rank[r.risk])), max(last, r.scanned_at))
+    expected = set()
+    for key, ((found, rk), last) in per.items():
+        risk = {v: k for k, v in rank.items()}[rk]
+        if risk in days and last > found + dt.timedelta(days=days[risk]):
+            expected.add((*key, risk))
+    got = {(r.tool, r.host, r.cve, r.name, r.port, r.risk) for r in history.overdue_findings(spark, root).collect()}
+    assert got == expected and got
