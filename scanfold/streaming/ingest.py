@@ -30,6 +30,19 @@ from scanfold.sources.uploads import upload_quarantine
 UPLOADS_FILE = "uploads.parquet"
 
 
+def stream_session(spark: SparkSession, state_partitions: int | None = None) -> SparkSession:
+    """A session for the ingest streams, sharing the cluster but with its own SQL settings.
+
+    The state store of a stream is split into ``spark.sql.shuffle.partitions`` parts, fixed at
+    the first start of a checkpoint; here it follows the cluster's cores (or
+    ``state_partitions``), without changing the caller's session.
+    """
+    session = spark.newSession()
+    parts = state_partitions or max(1, spark.sparkContext.defaultParallelism)
+    session.conf.set("spark.sql.shuffle.partitions", str(parts))
+    return session
+
+
 def upload_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The uploads of ``root`` as a stream, each report file once."""
     schema = spark.read.parquet(f"{root.rstrip('/')}/{UPLOADS_FILE}").schema
@@ -125,7 +138,8 @@ def read_host_risk_counts(spark: SparkSession, output: str) -> DataFrame:
 
 def _run(spark: SparkSession, root: str, kind: str) -> str:
     base = run_dir(spark, f"{kind}-stream")
-    q = start_ingest(upload_stream(spark, root), root, f"{base}/out", f"{base}/checkpoint/{kind}", kind)
+    session = stream_session(spark)
+    q = start_ingest(upload_stream(session, root), root, f"{base}/out", f"{base}/checkpoint/{kind}", kind)
     q.awaitTermination()
     return f"{base}/out"
 
@@ -156,6 +170,6 @@ def stream_host_risk_counts(spark: SparkSession, root: str) -> DataFrame:
     """Findings per host and risk, kept current by a stateful stream over the ingested findings."""
     out = _run(spark, root, "findings")
     base = out.rsplit("/", 1)[0]
-    q = start_host_risk_counts(spark, out, f"{base}/checkpoint/host_risk_counts")
+    q = start_host_risk_counts(stream_session(spark), out, f"{base}/checkpoint/host_risk_counts")
     q.awaitTermination()
     return read_host_risk_counts(spark, out)
