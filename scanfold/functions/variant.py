@@ -86,3 +86,26 @@ def flatten_nested(df, col: str, array_path: str, fields: dict, keep=("source_fi
         p, default = spec if isinstance(spec, tuple) else (spec, None)
         out.append((text(e, p) if default is None else text_or(e, p, default)).alias(name))
     return exploded.select(*keep, *out)
+
+
+# The same accessors as SQL text, for projections written as one SQL expression per column.
+
+
+def sql_path(key: str) -> str:
+    return "'" + path(key).replace("'", "\\'") + "'"
+
+
+def sql_node(v: str, key: str) -> str:
+    return f"try_variant_get({v}, {sql_path(key)}, 'variant')"
+
+
+def sql_text(v: str, key: str) -> str:
+    return f"try_variant_get({v}, {sql_path(key)}, 'string')"
+
+
+def sql_text_or(v: str, key: str, default: str = "") -> str:
+    return f"CASE WHEN {sql_node(v, key)} IS NULL THEN '{default}' ELSE {sql_text(v, key)} END"
+
+
+def sql_is_object(v: str) -> str:
+    return f"coalesce(startswith(schema_of_variant({v}), 'OBJECT'), false)"

@@ -124,18 +124,23 @@ def trivy(docs: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- code scans
 
 
-def _line(obj: Column) -> tuple[Column, Column]:
+def _line_sql(obj: str) -> tuple[str, str]:
     """(line as integer, line as printed) of a start or end object; an absent object counts as empty."""
-    is_obj = V.is_object(obj)
-    present = is_obj & V.has_key(obj, "line")
-    explicit_null = present & V.is_null_value(V.node(obj, "line"))
-    number = F.when(~present, F.lit(0).cast("bigint")).otherwise(F.try_variant_get(obj, "$.line", "bigint"))
-    printed = F.when(~present, F.lit("0")).when(explicit_null, F.lit("None")).otherwise(V.text(obj, "line"))
+    present = f"({V.sql_is_object(obj)} AND {V.sql_node(obj, 'line')} IS NOT NULL)"
+    number = f"CASE WHEN NOT {present} THEN 0L ELSE try_variant_get({obj}, '$.line', 'bigint') END"
+    printed = (
+        f"CASE WHEN NOT {present} THEN '0' WHEN is_variant_null({V.sql_node(obj, 'line')}) THEN 'None' "
+        f"ELSE {V.sql_text(obj, 'line')} END"
+    )
     return number, printed
 
 
-def _object_text(obj: Column, key: str) -> Column:
-    return F.when(V.is_object(obj), V.text_or(obj, key)).otherwise(F.lit(""))
+def _object_text_sql(obj: str, key: str) -> str:
+    return f"CASE WHEN {V.sql_is_object(obj)} THEN {V.sql_text_or(obj, key)} ELSE '' END"
+
+
+def _breaks_sql(expr: str) -> str:
+    return f"replace({expr}, char(10), '<br/>')"
 
 
 def semgrep(docs: DataFrame) -> DataFrame:
@@ -150,26 +155,22 @@ def semgrep(docs: DataFrame) -> DataFrame:
         "source_file",
         F.explode(F.when(V.is_object(F.col("doc")), V.items(F.col("doc"), "results"))).alias("r"),
     )
-    r = F.col("r")
-    start_line, start_printed = _line(V.node(r, "start"))
-    _, end_printed = _line(V.node(r, "end"))
-    path = V.text_or(r, "path")
-    extra = V.node(r, "extra")
-    evidence = location_evidence(start_printed, end_printed, F.coalesce(path, F.lit("None")))
-    return _finalise(
-        results.select(
-            "source_file",
-            F.lit("").alias("cve"),
-            F.lit("Medium").alias("risk"),
-            F.lit("semgrep").alias("host"),
-            start_line.alias("port"),
-            V.text_or(r, "check_id").alias("name"),
-            breaks(_object_text(extra, "message")).alias("description"),
-            breaks(_object_text(extra, "fix")).alias("remediation"),
-            breaks(evidence).alias("evidence"),
-            F.lit("").alias("vpr_score"),
-        ),
-        filter_risk=False,
+    start, end, extra = V.sql_node("r", "start"), V.sql_node("r", "end"), V.sql_node("r", "extra")
+    start_line, start_printed = _line_sql(start)
+    _, end_printed = _line_sql(end)
+    path = V.sql_text_or("r", "path")
+    evidence = f"concat('Line ', {start_printed}, ' - ', {end_printed}, ' in file : ', coalesce({path}, 'None'))"
+    return results.selectExpr(
+        "source_file",
+        "'' AS cve",
+        "'Medium' AS risk",
+        "'semgrep' AS host",
+        f"{start_line} AS port",
+        f"{V.sql_text_or('r', 'check_id')} AS name",
+        f"{_breaks_sql(_object_text_sql(extra, 'message'))} AS description",
+        f"{_breaks_sql(_object_text_sql(extra, 'fix'))} AS remediation",
+        f"{_breaks_sql(evidence)} AS evidence",
+        "'' AS vpr_score",
     )
 
 
@@ -190,6 +191,10 @@ def burp_issues(docs: DataFrame) -> DataFrame:
     return issues.where(F.col("position").isNotNull())
 
 
+# Text of the first request of an issue's first request/response pair, '' when absent.
+FIRST_REQUEST = "coalesce(get(get(i.requestresponse, 0).request, 0)._VALUE, '')"
+
+
 def burp(docs: DataFrame) -> DataFrame:
     """Web-scan XML exports to findings, one per top-level issue with a real risk level.
 
@@ -197,27 +202,22 @@ def burp(docs: DataFrame) -> DataFrame:
     issueDetail; remediation likewise; evidence is the first request of the first
     requestresponse, not decoded. Absent elements give ''.
     """
-    i = F.col("i")
-    host = F.get(i["host"], 0)
-    request = F.get(F.get(i["requestresponse"], 0)["request"], 0)
-    return _finalise(
-        burp_issues(docs).select(
-            "source_file",
-            F.lit("").alias("cve"),
-            uppercase_level(_first_text(i["severity"])).alias("risk"),
-            F.coalesce(first_non_empty(host["_VALUE"], host["_ip"]), F.lit("")).alias("host"),
-            F.lit(0).cast("bigint").alias("port"),
-            _first_text(i["name"]).alias("name"),
-            breaks(F.coalesce(first_non_empty(F.get(i["issueBackground"], 0), F.get(i["issueDetail"], 0)), F.lit(""))).alias(
-                "description"
-            ),
-            breaks(
-                F.coalesce(first_non_empty(F.get(i["remediationBackground"], 0), F.get(i["remediationDetail"], 0)), F.lit(""))
-            ).alias("remediation"),
-            breaks(F.coalesce(request["_VALUE"], F.lit(""))).alias("evidence"),
-            F.lit("").alias("vpr_score"),
-        )
-    )
+
+    def first_of(a: str, b: str) -> str:
+        return f"coalesce(nullif(get(i.{a}, 0), ''), nullif(get(i.{b}, 0), ''), '')"
+
+    return burp_issues(docs).selectExpr(
+        "source_file",
+        "'' AS cve",
+        "upper(coalesce(get(i.severity, 0), '')) AS risk",
+        "coalesce(nullif(get(i.host, 0)._VALUE, ''), nullif(get(i.host, 0)._ip, ''), '') AS host",
+        "0L AS port",
+        "coalesce(get(i.name, 0), '') AS name",
+        f"{_breaks_sql(first_of('issueBackground', 'issueDetail'))} AS description",
+        f"{_breaks_sql(first_of('remediationBackground', 'remediationDetail'))} AS remediation",
+        f"{_breaks_sql(FIRST_REQUEST)} AS evidence",
+        "'' AS vpr_score",
+    ).where("risk IN ('CRITICAL', 'HIGH', 'MEDIUM', 'LOW')")
 
 
 def web_issue_text_combined(docs: DataFrame, sep: str = "<br/><br/>") -> DataFrame:
