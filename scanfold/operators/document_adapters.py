@@ -41,11 +41,6 @@ def fix_advice(fixed: Column, layout: str) -> Column:
     return F.when(first_non_empty(fixed).isNull() | (fixed == F.lit("No solution provided")), F.lit("No fix available")).otherwise(fixed)
 
 
-def location_evidence(start: Column, end: Column, path: Column) -> Column:
-    """'Line {start} - {end} in file : {path}' from printed values."""
-    return F.concat(F.lit("Line "), start, F.lit(" - "), end, F.lit(" in file : "), path)
-
-
 def _modern_vulnerability(v: Column, target: Column) -> Column:
     fixed = V.text(v, "FixedVersion")
     return F.struct(
