@@ -11,7 +11,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scanfold.functions.levels import blank_to_null_upper, is_risk, is_status, uppercase_level
+from scanfold.functions.levels import is_risk, is_status
 from scanfold.functions.text import coerce_port_sql, sql_literal, sql_name
 from scanfold.schemas import (
     COMPLIANCE_COLUMNS,

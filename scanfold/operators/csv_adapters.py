@@ -10,9 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scanfold.functions.levels import uppercase_level
 from scanfold.functions.text import breaks, coerce_port_sql, split_audit_text, sql_literal
-from scanfold.schemas import INTERCHANGE_DEFAULTS, RISK_LEVELS
+from scanfold.schemas import INTERCHANGE_DEFAULTS
 
 # LF in network-scan text becomes the break token padded with spaces.
 PADDED_BREAK = " <br/> "

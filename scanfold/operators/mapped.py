@@ -14,13 +14,7 @@ from pyspark.sql import functions as F
 from scanfold.functions.levels import blank_to_null_upper, map_severity_strict, map_status
 from scanfold.functions.text import breaks, null_if_empty
 from scanfold.operators.conform import conform_compliance, conform_findings
-from scanfold.schemas import (
-    COMPLIANCE_COLUMNS,
-    COMPLIANCE_DEFAULTS,
-    FINDINGS_COLUMNS,
-    FINDINGS_DEFAULTS,
-    TEXT_COLUMNS,
-)
+from scanfold.schemas import COMPLIANCE_COLUMNS, FINDINGS_COLUMNS, TEXT_COLUMNS
 
 # Columns of the generic asset scanner's export, by contract column.
 ASSET_SCAN_MAPPING = {
@@ -121,8 +115,6 @@ def fill_text_defaults(df: DataFrame, defaults: Mapping[str, str]) -> DataFrame:
 __all__ = [
     "ASSET_SCAN_MAPPING",
     "POLICY_AUDIT_MAPPING",
-    "FINDINGS_DEFAULTS",
-    "COMPLIANCE_DEFAULTS",
     "apply_mapping",
     "mapped_findings",
     "mapped_compliance",
