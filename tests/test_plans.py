@@ -49,3 +49,10 @@ def test_narrow_report_prunes_line_cells(spark):
 def test_filters_reach_the_uploads_scan(spark):
     plan = plan_of(imports.trivy_import(spark, data_root("sf0.001")))
     assert re.search(r"PushedFilters: \[[^\]]*EqualTo\(tool,trivy\)", plan)
+
+
+@pytest.mark.parametrize("job", [reports.host_risk_counts, reports.cve_host_spread, reports.distinct_findings, history.weekly_risk_trend])
+def test_grouped_reports_aggregate_before_the_shuffle(spark, job):
+    plan = plan_of(job(spark, data_root("sf0.001")))
+    # Counts are first computed per task (map side), so only one row per group and task is shuffled.
+    assert "partial_count(" in plan
