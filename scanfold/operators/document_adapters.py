@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 
 from scanfold.functions import variant as V
 from scanfold.functions.levels import is_risk, uppercase_level
-from scanfold.functions.text import breaks, first_non_empty, first_non_empty_or_last
+from scanfold.functions.text import breaks
 from scanfold.schemas import FINDINGS_COLUMNS
-from scanfold.sources.uploads import trivy_layout
 from scanfold.sources.xml_reports import parse_xml
 
 OUTPUT = ["source_file", *FINDINGS_COLUMNS]
@@ -28,48 +27,47 @@ def _finalise(df: DataFrame, filter_risk: bool = True) -> DataFrame:
 # ---------------------------------------------------------------- container and dependency scans
 
 
-def fix_advice(fixed: Column, layout: str) -> Column:
-    """Remediation text from a fixed version.
+def fix_advice_sql(fixed: str, layout: str) -> str:
+    """Remediation text from a fixed version (SQL).
 
     Current layout: 'Upgrade to version {v}', else 'No fix available'. Older layout: the bare
     value, where an empty value or 'No solution provided' gives 'No fix available'.
     """
     if layout == "modern":
-        return F.when(first_non_empty(fixed).isNotNull(), F.concat(F.lit("Upgrade to version "), fixed)).otherwise(
-            F.lit("No fix available")
-        )
-    return F.when(first_non_empty(fixed).isNull() | (fixed == F.lit("No solution provided")), F.lit("No fix available")).otherwise(fixed)
-
-
-def _modern_vulnerability(v: Column, target: Column) -> Column:
-    fixed = V.text(v, "FixedVersion")
-    return F.struct(
-        V.text_or(v, "VulnerabilityID").alias("cve"),
-        V.text_or(v, "Severity").alias("risk"),
-        target.alias("host"),
-        V.text_or(v, "PkgName").alias("name"),
-        first_non_empty_or_last(V.text(v, "Description"), V.text_or(v, "Title")).alias("description"),
-        fix_advice(fixed, "modern").alias("remediation"),
+        return f"CASE WHEN nullif({fixed}, '') IS NOT NULL THEN concat('Upgrade to version ', {fixed}) ELSE 'No fix available' END"
+    return f"CASE WHEN nullif({fixed}, '') IS NULL OR {fixed} = 'No solution provided' THEN 'No fix available' ELSE {fixed} END"
+
+
+def _first_non_empty_or_last_sql(*exprs: str) -> str:
+    *head, last = exprs
+    return "coalesce(" + ", ".join([f"nullif({e}, '')" for e in head] + [last]) + ")"
+
+
+def _modern_sql(v: str, r: str) -> str:
+    description = _first_non_empty_or_last_sql(V.sql_text(v, "Description"), V.sql_text_or(v, "Title"))
+    remediation = fix_advice_sql(V.sql_text(v, "FixedVersion"), "modern")
+    return (
+        f"named_struct('cve', {V.sql_text_or(v, 'VulnerabilityID')}, 'risk', {V.sql_text_or(v, 'Severity')}, "
+        f"'host', {V.sql_text_or(r, 'Target')}, 'name', {V.sql_text_or(v, 'PkgName')}, "
+        f"'description', {description}, 'remediation', {remediation})"
     )
 
 
-def _legacy_vulnerability(v: Column) -> Column:
-    cve = first_non_empty_or_last(V.text(v, "VulnerabilityID"), V.text(v, "id"), V.text_or(v, "cve"))
-    location = V.node(v, "location")
-    solution = first_non_empty_or_last(V.text(v, "FixedVersion"), V.text_or(v, "solution"))
-    return F.struct(
-        cve.alias("cve"),
-        first_non_empty_or_last(V.text(v, "Severity"), V.text_or(v, "severity")).alias("risk"),
-        F.when(V.is_object(location), V.text_or(location, "image")).otherwise(F.lit("")).alias("host"),
-        first_non_empty_or_last(
-            V.text(v, "location.dependency.package.name"),
-            V.text(v, "PkgName"),
-            V.text(v, "name"),
-            V.text(v, "message"),
-            cve,
-        ).alias("name"),
-        first_non_empty_or_last(V.text(v, "Description"), V.text_or(v, "description")).alias("description"),
-        fix_advice(solution, "legacy").alias("remediation"),
+def _legacy_sql(v: str) -> str:
+    cve = _first_non_empty_or_last_sql(V.sql_text(v, "VulnerabilityID"), V.sql_text(v, "id"), V.sql_text_or(v, "cve"))
+    location = V.sql_node(v, "location")
+    host = f"CASE WHEN {V.sql_is_object(location)} THEN {V.sql_text_or(location, 'image')} ELSE '' END"
+    name = _first_non_empty_or_last_sql(
+        V.sql_text(v, "location.dependency.package.name"), V.sql_text(v, "PkgName"), V.sql_text(v, "name"),
+        V.sql_text(v, "message"), cve,
+    )
+    solution = _first_non_empty_or_last_sql(V.sql_text(v, "FixedVersion"), V.sql_text_or(v, "solution"))
+    remediation = fix_advice_sql(solution, "legacy")
+    return (
+        f"named_struct('cve', {cve}, 'risk', {_first_non_empty_or_last_sql(V.sql_text(v, 'Severity'), V.sql_text_or(v, 'severity'))}, "
+        f"'host', {host}, 'name', {name}, "
+        f"'description', {_first_non_empty_or_last_sql(V.sql_text(v, 'Description'), V.sql_text_or(v, 'description'))}, "
+        f"'remediation', {remediation})"
     )
 
 
@@ -79,23 +77,21 @@ def trivy_vulnerabilities(docs: DataFrame) -> DataFrame:
     A document with the key ``vulnerabilities`` is read in the older layout (even if ``Results``
     is there too), else one with ``Results`` in the current layout; others give no rows. Both
     layouts are mapped to one array of uniform structs per document, so each document is parsed
-    once and exploded once.
+    once and exploded once. Absent keys read as '', explicit nulls stay null; A -> B picks the
+    first value that is neither null nor ''.
     """
     parsed = docs.select("source_file", V.parse_json("content").alias("doc"))
-    doc = F.col("doc")
-    layout = trivy_layout(doc)
-    legacy = F.transform(F.coalesce(V.items(doc, "vulnerabilities"), F.array()), _legacy_vulnerability)
-    modern = F.flatten(
-        F.transform(
-            F.coalesce(V.items(doc, "Results"), F.array()),
-            lambda r: F.transform(
-                F.coalesce(V.items(r, "Vulnerabilities"), F.array()),
-                lambda v: _modern_vulnerability(v, V.text_or(r, "Target")),
-            ),
-        )
+    is_obj = V.sql_is_object("doc")
+    legacy = f"transform(coalesce(try_variant_get(doc, '$.vulnerabilities', 'array<variant>'), array()), v -> {_legacy_sql('v')})"
+    modern = (
+        "flatten(transform(coalesce(try_variant_get(doc, '$.Results', 'array<variant>'), array()), "
+        f"r -> transform(coalesce(try_variant_get(r, '$.Vulnerabilities', 'array<variant>'), array()), v -> {_modern_sql('v', 'r')})))"
+    )
+    records = (
+        f"CASE WHEN {is_obj} AND {V.sql_node('doc', 'vulnerabilities')} IS NOT NULL THEN {legacy} "
+        f"WHEN {is_obj} AND {V.sql_node('doc', 'Results')} IS NOT NULL THEN {modern} END"
     )
-    records = F.when(layout == "legacy", legacy).when(layout == "modern", modern)
-    return parsed.select("source_file", F.inline(records))
+    return parsed.selectExpr("source_file", f"inline({records})")
 
 
 def trivy(docs: DataFrame) -> DataFrame:
