@@ -166,3 +166,33 @@ def test_overdue_findings_match_python(spark):
             expected.add((*key, risk))
     got = {(r.tool, r.host, r.cve, r.name, r.port, r.risk) for r in history.overdue_findings(spark, root).collect()}
     assert got == expected and got
+
+
+def test_hot_host_and_file(spark, tmp_path):
+    from collections import Counter
+
+    src = data_root("sf0.001")
+    dst = str(tmp_path / "landing")
+    for t in ("uploads", "asset_vulns", "policy_checks", "bounty_units", "bounty_pages", "bounty_details"):
+        spark.read.parquet(f"{src}/{t}.parquet").write.parquet(f"{dst}/{t}.parquet")
+    rows = spark.read.parquet(f"{src}/scan_rows.parquet")
+    hot_file = rows.join(
+        spark.read.parquet(f"{src}/uploads.parquet").where("tool = 'nessus' AND file_type = 'text/csv'").select("source_file"),
+        "source_file", "left_semi",
+    ).first().source_file
+    n = rows.count()
+    # Made-up lines: one network-scan file gains half as many lines as the table holds, all on one host.
+    base = rows.first()
+    cells = {c: F.lit(base[c]).cast("string") for c in ("cve", "protocol", "port", "name", "description", "solution", "plugin_output", "vpr_score")}
+    extra = spark.range(n // 2).select(
+        F.lit(hot_file).alias("source_file"), (F.col("id") + 100000).alias("row_no"), cells["cve"].alias("cve"),
+        F.lit("High").alias("risk"), F.lit("10.9.9.9").alias("host"),
+        *[cells[c].alias(c) for c in ("protocol", "port", "name", "description", "solution", "plugin_output", "vpr_score")],
+    )
+    rows.unionByName(extra).unionByName(extra.limit(5)).write.parquet(f"{dst}/scan_rows.parquet")
+    findings = load.findings_load(spark, dst)
+    expected = Counter((r.host, r.risk) for r in findings.select("host", "risk").collect())
+    got = {(r.host, r.risk): r.findings for r in reports.host_risk_counts(spark, dst).collect()}
+    assert got == dict(expected) and expected[("10.9.9.9", "HIGH")] >= n // 2
+    latest = history.latest_findings_per_host(spark, dst).where(F.col("host") == "10.9.9.9")
+    assert latest.select("source_file").distinct().count() == 1
