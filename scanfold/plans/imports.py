@@ -13,7 +13,7 @@ from scanfold.sources.tables import Landing
 
 
 def _lines(land: Landing, tool: str) -> DataFrame:
-    return tool_lines(land.uploads, land.scan_rows, tool)
+    return tool_lines(land.uploads, land.scan_rows, tool, every_cell=True)
 
 
 def _docs(land: Landing, tool: str) -> DataFrame:

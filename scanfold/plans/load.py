@@ -46,14 +46,17 @@ def accepted_file_names(uploads: DataFrame, tools: Iterable[str]) -> DataFrame:
     return accepted_uploads(uploads.select("source_file", "tool", "file_type"), tools).select("source_file")
 
 
-def tool_lines(uploads: DataFrame, scan_rows: DataFrame, tool: str, as_written: bool = False) -> DataFrame:
+def tool_lines(
+    uploads: DataFrame, scan_rows: DataFrame, tool: str, as_written: bool = False, every_cell: bool = False
+) -> DataFrame:
     """Data lines of every accepted CSV file of ``tool``, once each.
 
     A left semi join keeps each line once however often its file was uploaded, so the file list
-    needs no de-duplication of its own; the de-duplicated lines are the same subplan for every
-    tool, so their exchange is shared within a job.
+    needs no de-duplication of its own. With ``every_cell`` (the caller reads all cells, so
+    nothing could be pruned) copies are removed as whole rows, a hash aggregation without a sort.
     """
-    lines = distinct_lines(scan_rows.select("source_file", "row_no", *SCAN_ROW_CELLS))
+    cells_in = scan_rows.select("source_file", "row_no", *SCAN_ROW_CELLS)
+    lines = cells_in.distinct() if every_cell else distinct_lines(cells_in)
     cells = [sql_name(c) if as_written else f"nullif({sql_name(c)}, '') AS {sql_name(c)}" for c in SCAN_ROW_CELLS]
     return lines.join(accepted_file_names(uploads, [tool]), "source_file", "left_semi").selectExpr(
         "source_file", "row_no", *cells

@@ -18,7 +18,7 @@ from scanfold.operators.conform import conditional_field, default_compliance_ris
 from scanfold.operators import csv_adapters as C
 from scanfold.plans.imports import _docs, _lines
 from scanfold.operators import document_adapters as D
-from scanfold.plans.load import compliance_table, findings_table
+from scanfold.plans.load import compliance_table, findings_table, tool_lines
 from scanfold.schemas import FINDINGS_COLUMNS
 from scanfold.sources.tables import Landing
 
@@ -170,7 +170,8 @@ def web_target_host_port(spark: SparkSession, root: str) -> DataFrame:
 
 def plugin_output_fields(spark: SparkSession, root: str) -> DataFrame:
     """Named fields of network-scan evidence text by fixed patterns, null where they do not match."""
-    lines = C.drop_informational(_lines(Landing(spark, root), "nessus"))
+    land = Landing(spark, root)
+    lines = C.drop_informational(tool_lines(land.uploads, land.scan_rows, "nessus"))
     text = F.col("plugin_output")
     return lines.select(
         "source_file",

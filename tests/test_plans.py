@@ -56,3 +56,9 @@ def test_grouped_reports_aggregate_before_the_shuffle(spark, job):
     plan = plan_of(job(spark, data_root("sf0.001")))
     # Counts are first computed per task (map side), so only one row per group and task is shuffled.
     assert "partial_count(" in plan
+
+
+def test_evidence_fields_read_two_cells(spark):
+    plan = plan_of(reports.plugin_output_fields(spark, data_root("sf0.001")))
+    scans = scan_columns(plan, "scan_rows")
+    assert scans and all(c <= {"source_file", "row_no", "risk", "plugin_output"} for c in scans)
