@@ -46,6 +46,11 @@ def hashed_share(column: str, share: float, seed: str) -> F.Column:
     return F.pmod(F.xxhash64(F.col(column), F.lit(seed)), F.lit(1_000_000)) < int(share * 1_000_000)
 
 
+def fold(key: str, folds: int) -> F.Column:
+    """A number below ``folds`` for each key, by the checksum of its digits."""
+    return F.crc32(F.col(key).cast("string").cast("binary")) % folds
+
+
 class Memo(dict):
     """A dictionary of computed values that starts anew when it holds ``limit`` entries."""
 
