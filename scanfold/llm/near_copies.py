@@ -3,10 +3,13 @@
 Two sets that overlap enough share several of their rarest shingles: if ``o`` shingles must be
 common, the ``size - o + m`` rarest of each hold at least ``m`` common ones. The search runs in steps:
 
-1. A sketch of fixed size counts the shingles of all texts; it defines one order of rarity.
-2. Every distinct set sends its rarest shingles (``m = 1``) to the partitions that own them, packed in
-   arrays. The first set seen with a shingle is its pivot, and later ones join the pivot's group. So
-   all that share a shingle meet in a group, and shingles of one set end there.
+1. Two sketches of fixed size count the shingles and the words of all texts. They define one order of
+   rarity: shingles that stand out in their sketch come last, by count; others come in the order of how
+   often their words would meet by chance.
+2. Every distinct set sends its rarest shingles to the partitions that own them, packed in arrays. The
+   more chance candidates a set's size makes likely, the larger is its ``m``. The first set seen with a
+   shingle is its pivot, and later ones join the pivot's group. So all that share a shingle meet in a
+   group, and shingles of one set end there. Sets with less than ``m`` shared shingles have no link.
 3. Groups are compared in blocks of bounded size, each block against each. A document lengthens its
    prefix with its number of candidates, and a pair must then share that many more shingles before
    whole sets are compared. A block reports links that connect what it found, not every pair.
@@ -18,7 +21,9 @@ Documents with equal sets act as one. Sets are compared by 64-bit hashes of thei
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -29,45 +34,75 @@ from scanfold.llm.columns import Memo
 from scanfold.plans.graph import connected_components
 from scanfold.session import run_dir
 
-#: The sketch has 2 ** SKETCH_BITS counters.
+#: Each sketch has 2 ** SKETCH_BITS counters.
 SKETCH_BITS = 18
 #: Shingles packed before they are sent, owned by one partition, and compared in one block.
 PACKED, OWNED, COMPARED = 1 << 19, 1 << 21, 1 << 18
 #: The most shared prefix shingles asked of a pair.
 MOST_SHARED = 8
+#: A set meets about one other by chance for so many shingles, at most.
+CHANCE = 14
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 _words = Memo(lambda word: int.from_bytes(hashlib.blake2b(word, digest_size=8).digest(), "little"))
 
 
-def shingles(text: bytes, words: int) -> np.ndarray:
-    """Sorted distinct hashes of the runs of ``words`` words; a shorter text is one run, none without words.
-
-    ASCII white space separates words, and A-Z count as a-z.
-    """
+def _runs(text: bytes, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sorted distinct hashes of the runs of ``words`` words, where each first starts, and the hash of every word."""
     found = text.lower().split()
-    if not found:
-        return np.empty(0, np.uint64)
     hashes = np.fromiter(map(_words.__getitem__, found), np.uint64, len(found))
     width = min(words, len(found))
-    runs = np.full(len(found) - width + 1, width, np.uint64)
+    runs = np.full(len(found) - width + 1 if width else 0, width, np.uint64)
     for at in range(width):
         runs = (runs ^ hashes[at : at + len(runs)]) * MIX
         runs ^= runs >> np.uint64(31)
-    return np.unique(runs)
+    return *np.unique(runs, return_index=True), hashes
+
+
+def shingles(text: bytes, words: int) -> np.ndarray:
+    """The set of a text; a shorter text is one run, and a text without words has none.
+
+    ASCII white space separates words, and A-Z count as a-z.
+    """
+    return _runs(text, words)[0]
 
 
 def fingerprint(found: np.ndarray) -> int:
-    return int.from_bytes(hashlib.blake2b(found.tobytes(), digest_size=8).digest(), "little", signed=True)
+    """The number of a set, whatever its order."""
+    return int.from_bytes(hashlib.blake2b(np.sort(found).tobytes(), digest_size=8).digest(), "little", signed=True)
 
 
 def _bucket(found: np.ndarray) -> np.ndarray:
     return (found >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)
 
 
-def by_rarity(found: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The same order for every document: by the sketch's counts, then by hash."""
-    return found[np.argsort(counts[_bucket(found)], kind="stable")]
+def _counted(text: bytes, words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The set of a text, and what it adds to the two sketches: buckets of shingles, then of words."""
+    runs, _, hashes = _runs(text, words)
+    return runs, np.concatenate([_bucket(runs), _bucket(hashes) + (1 << SKETCH_BITS)])
+
+
+@dataclass
+class Rarity:
+    """The order of shingles by the sketches: logarithms of counts that stand out (else 0), and of words' shares."""
+
+    runs: np.ndarray
+    words: np.ndarray
+
+    @classmethod
+    def of(cls, counts: np.ndarray) -> Rarity:
+        runs, words = np.split(counts.astype(float), 2)
+        usual = runs.mean()
+        above = np.where(runs > usual + 6 * np.sqrt(usual) + 1, runs - usual, 0)
+        return cls(np.log1p(above).astype(np.float32), np.log((words + 1) / (words.sum() + 1)).astype(np.float32))
+
+    def rarest_first(self, text: bytes, words: int) -> np.ndarray:
+        """The set of a text in this order, the same for any two shingles in every text."""
+        runs, first, hashes = _runs(text, words)
+        known, width = self.words[_bucket(hashes)], min(words, len(hashes))
+        chance = sum((known[first + at] for at in range(width)), np.zeros(len(runs), np.float32))
+        common = self.runs[_bucket(runs)]
+        return runs[np.argsort(np.where(common > 0, common, chance), kind="stable")]
 
 
 def needed(size, percent: int):
@@ -75,19 +110,24 @@ def needed(size, percent: int):
     return -(-size * percent // 100)
 
 
+def asked(size):
+    """How many shared prefix shingles a set of this size asks of a link: one more for every ``CHANCE`` shingles."""
+    return 1 + size // CHANCE
+
+
 def _content(value: pa.Scalar) -> bytes:
     return value.as_py() or b""
 
 
 def summarise(docs: DataFrame, words: int) -> DataFrame:
-    """A row for each document with its set's size and fingerprint, and one for each task with its shingle counts."""
+    """A row for each document with its set's size and fingerprint, and one for each task with its two sketches."""
 
     def run(batches):
-        counts = np.zeros(1 << SKETCH_BITS, np.int64)
+        counts = np.zeros(2 << SKETCH_BITS, np.int64)
         for batch in batches:
-            sets = [shingles(_content(text), words) for text in batch.column(1)]
-            for found in sets:
-                np.add.at(counts, _bucket(found), 1)
+            sets, added = zip(*(_counted(_content(text), words) for text in batch.column(1))) if batch.num_rows else ((), ())
+            for buckets in added:
+                np.add.at(counts, buckets, 1)
             yield pa.record_batch(
                 [batch.column(0), pa.array(list(map(len, sets)), pa.int64()), pa.array([fingerprint(s) if len(s) else None for s in sets], pa.int64()), pa.nulls(len(sets), pa.binary())],
                 names=["doc", "size", "node", "counts"],
@@ -98,25 +138,25 @@ def summarise(docs: DataFrame, words: int) -> DataFrame:
 
 
 def total_counts(summary: DataFrame) -> np.ndarray:
-    """The sketch of the whole corpus, which has one size at any input."""
+    """The sketches of the whole corpus, which have one size at any input."""
 
     def run(batches):
-        counts = np.zeros(1 << SKETCH_BITS, np.int64)
+        counts = np.zeros(2 << SKETCH_BITS, np.int64)
         for batch in batches:
             for value in batch.column(0):
                 counts += np.frombuffer(value.as_py(), np.int64)
         yield pa.record_batch({"bucket": np.arange(len(counts)), "n": counts})
 
     sums = summary.where("counts is not null").select("counts").mapInArrow(run, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(1 << SKETCH_BITS, np.int64)
+    counts = np.zeros(2 << SKETCH_BITS, np.int64)
     counts[sums["bucket"].to_numpy()] = sums["n"].to_numpy()
     return counts
 
 
-def pivot_groups(docs: DataFrame, counts: np.ndarray, words: int, percent: int) -> DataFrame:
-    """``pivot, node``: sets that share one of their rarest shingles with others, by the first set that has it."""
-    parts = max(docs.sparkSession.sparkContext.defaultParallelism, int(counts.sum()) * (101 - percent) // 100 // OWNED + 1)
-    shared = docs.sparkSession.sparkContext.broadcast(counts)
+def pivot_groups(docs: DataFrame, rarity: Rarity, owners: int, words: int, percent: int) -> DataFrame:
+    """``pivot, node, shared``: sets that share so many of their rarest shingles with others, by the first set that has them."""
+    parts = max(docs.sparkSession.sparkContext.defaultParallelism, owners)
+    shared = docs.sparkSession.sparkContext.broadcast(rarity)
 
     def pack(tokens, nodes, sizes):
         owned = np.concatenate(tokens)
@@ -131,11 +171,11 @@ def pivot_groups(docs: DataFrame, counts: np.ndarray, words: int, percent: int)
         tokens, nodes, sizes, sent = [], [], [], set()
         for batch in batches:
             for text in batch.column(1):
-                found = shingles(_content(text), words)
+                found = shared.value.rarest_first(_content(text), words)
                 if not len(found) or (node := fingerprint(found)) in sent:
                     continue
                 sent.add(node)
-                tokens.append(by_rarity(found, shared.value)[: len(found) - needed(len(found), percent) + 1])
+                tokens.append(found[: len(found) - needed(len(found), percent) + asked(len(found))])
                 nodes.append(node)
                 sizes.append(len(tokens[-1]))
                 if sum(sizes) >= PACKED:
@@ -145,7 +185,7 @@ def pivot_groups(docs: DataFrame, counts: np.ndarray, words: int, percent: int)
             yield pack(tokens, nodes, sizes)
 
     def meet(batches):
-        known, pivots = np.empty(0, np.uint64), np.empty(0, np.int64)
+        known, pivots, met = np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, bool)
         for batch in batches:
             for tokens, nodes in zip(batch.column(0), batch.column(1)):
                 tokens, nodes = np.frombuffer(tokens.as_py(), np.uint64), np.frombuffer(nodes.as_py(), np.int64)
@@ -154,39 +194,57 @@ def pivot_groups(docs: DataFrame, counts: np.ndarray, words: int, percent: int)
                 first = first[(at == len(known)) | (known[np.minimum(at, len(known) - 1)] != new)] if len(known) else first
                 known, pivots = np.concatenate([known, tokens[first]]), np.concatenate([pivots, nodes[first]])
                 order = np.argsort(known, kind="stable")
-                known, pivots = known[order], pivots[order]
-                own = pivots[np.searchsorted(known, tokens)]
-                pairs = np.unique(np.stack([own, nodes])[:, own != nodes], axis=1)
-                yield pa.record_batch({"pivot": pairs[0], "node": pairs[1]})
+                known, pivots, met = known[order], pivots[order], np.concatenate([met, np.zeros(len(first), bool)])[order]
+                at = np.searchsorted(known, tokens)
+                at, nodes = at[pivots[at] != nodes], nodes[pivots[at] != nodes]
+                fresh = np.unique(at[~met[at]])
+                met[fresh] = True
+                pairs = np.stack([pivots[np.concatenate([at, fresh])], np.concatenate([nodes, pivots[fresh]])])
+                pairs, shared = np.unique(pairs, axis=1, return_counts=True)
+                yield pa.record_batch({"pivot": pairs[0], "node": pairs[1], "shared": shared})
 
     packed = docs.mapInArrow(send, "part long, tokens binary, nodes binary")
-    return packed.repartition(parts, "part").select("tokens", "nodes").mapInArrow(meet, "pivot long, node long").distinct()
+    return packed.repartition(parts, "part").select("tokens", "nodes").mapInArrow(meet, "pivot long, node long, shared long").groupBy("pivot", "node").agg(F.sum("shared").alias("shared"))
+
+
+def with_partners(members: DataFrame, percent: int) -> DataFrame:
+    """The members of groups that have another one of a size that allows a link.
+
+    Sizes are counted in steps of half the largest allowed ratio, so a partner is at most two steps away.
+    """
+    step = F.floor(1.999 * F.log("size") / math.log(100 / min(percent, 99.99))).alias("step")
+    placed = members.select("*", step)
+    near = F.explode(F.array(*(F.col("step") + away for away in range(-2, 3)))).alias("step")
+    counts = placed.groupBy("pivot", "step").count().select("pivot", "count", near)
+    shared = counts.groupBy("pivot", "step").agg(F.sum("count").alias("count")).where(F.col("count") > 1)
+    return placed.join(shared, ["pivot", "step"], "left_semi").drop("step")
 
 
-def compared_blocks(docs: DataFrame, groups: DataFrame, nodes: DataFrame, counts: np.ndarray, words: int) -> DataFrame:
+def compared_blocks(docs: DataFrame, groups: DataFrame, nodes: DataFrame, rarity: Rarity, words: int, percent: int) -> DataFrame:
     """``pivot, i, j, side, doc, found``: every set of a group in each pair of blocks that has it, rarest shingle first.
 
     ``nodes`` has the smallest document (``doc``) and the ``size`` of every fingerprint (``node``).
     """
-    members = groups.union(groups.select("pivot", F.col("pivot").alias("node")).distinct()).join(nodes, "node")
+    enough = 1 + F.floor(F.ceil(F.col("size") * percent / 100) / CHANCE)
+    sharing = groups.groupBy("node").agg(F.sum("shared").alias("shared")).join(nodes, "node").where(F.col("shared") >= enough).drop("shared")
+    members = with_partners(groups.select("pivot", "node").join(sharing, "node"), percent)
     blocks = members.groupBy("pivot").agg(F.ceil(F.sum("size") / COMPARED).cast("int").alias("blocks"))
     side = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     placed = members.join(blocks, "pivot").select("doc", "node", "pivot", side.alias("side"), other.alias("other"))
     place = F.struct("pivot", F.least("side", "other").alias("i"), F.greatest("side", "other").alias("j"), "side")
     places = placed.groupBy("doc", "node").agg(F.collect_list(place).alias("places"))
-    shared = docs.sparkSession.sparkContext.broadcast(counts)
+    shared = docs.sparkSession.sparkContext.broadcast(rarity)
 
     def run(batches):
         rows, held = [], 0
         for batch in batches:
             for text, doc, node, places in zip(*batch.columns):
-                found = shingles(_content(text), words)
+                found = shared.value.rarest_first(_content(text), words)
                 if len(found) and fingerprint(found) == node.as_py():
-                    ordered = by_rarity(found, shared.value).tobytes()
                     for place in places.as_py():
-                        rows.append(place | {"doc": doc.as_py(), "found": ordered})
-                        held += len(ordered)
+                        rows.append(place | {"doc": doc.as_py(), "found": found.tobytes()})
+                        held += found.nbytes
                         if held >= 1 << 23:
                             yield pa.RecordBatch.from_pylist(rows, schema)
                             rows, held = [], 0
@@ -287,8 +345,10 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80, key: str = "
     sets = summary.where("counts is null").drop("counts")
     nodes = sets.where("doc is not null and node is not null").groupBy("node").agg(F.min("doc").alias("doc"), F.max("size").alias("size"))
     named = docs.where("doc is not null")
-    groups = pivot_groups(named, counts, words, percent).checkpoint()
-    edges = links(compared_blocks(named, groups, nodes, counts, words), percent)
+    rarity = Rarity.of(counts)
+    owners = int(counts[: 1 << SKETCH_BITS].sum()) * (101 - percent) // 100 // OWNED + 1
+    groups = pivot_groups(named, rarity, owners, words, percent).checkpoint()
+    edges = links(compared_blocks(named, groups, nodes, rarity, words, percent), percent)
     labels = connected_components(edges, spark).withColumnRenamed("host", "doc")
     components = nodes.join(labels, "doc", "left").select("node", F.coalesce("label", "doc").alias("component"))
     return sets.join(components, "node", "left").select(
