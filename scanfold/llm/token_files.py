@@ -28,12 +28,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scanfold.llm.columns import Memo, append_columns
+from scanfold.llm.columns import append_columns
 from scanfold.session import run_dir
 
 STEP = 64
 BLOCK_IDS = 1 << 16
 LIMIT = 18
+#: Words that a worker remembers.
+KNOWN = 3 << 18
 
 
 class WordTokenizer:
@@ -47,21 +49,38 @@ class WordTokenizer:
 
         self.tokenizer = Tokenizer.from_str(content)
         self.tokenizer.encode_special_tokens = True
-        self.known = Memo(self._ids)
-        self.words = Memo(self._word)
-
-    def _ids(self, word: str) -> bytes:
-        return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def _word(self, word: str) -> bytes:
-        closed = self.CLOSED.fullmatch(word) if word.isascii() else None
-        if closed:
-            return self.known[closed[1].lower()] + self.known[closed[2]]
-        return self.known[word.lower() if word.isascii() else word]
+        pieces = sorted(self.tokenizer.get_vocab(with_added_tokens=False).items(), key=lambda piece: piece[1])
+        self.ends = np.array([piece.endswith("</w>") for piece, _ in pieces])
+        self.known: dict[str, bytes] = {}
+        self.words: dict[str, bytes] = {}
+
+    def _learn(self, words: set[str]) -> None:
+        """Encode new words; those of letters alone go through the tokenizer together."""
+        parts = {}
+        for word in words:
+            closed = self.CLOSED.fullmatch(word) if word.isascii() else None
+            found = (closed[1], closed[2]) if closed else (word,)
+            parts[word] = [part.lower() if part.isascii() else part for part in found]
+        new = {part for found in parts.values() for part in found}.difference(self.known)
+        plain = [part for part in new if part.isascii() and part.isalpha()]
+        ids = np.array(self.tokenizer.encode(" ".join(plain), add_special_tokens=False).ids, "<u4")
+        cuts = np.flatnonzero(self.ends[ids]) + 1
+        self.known.update((part, ids[a:b].tobytes()) for part, a, b in zip(plain, [0, *cuts], cuts, strict=False))
+        for part in new.difference(plain):
+            self.known[part] = np.array(self.tokenizer.encode(part, add_special_tokens=False).ids, "<u4").tobytes()
+        self.words.update((word, b"".join(map(self.known.__getitem__, found))) for word, found in parts.items())
 
     def encode(self, text: str) -> bytes:
         """Ids as little-endian unsigned 32-bit integers."""
-        return b"".join(map(self.words.__getitem__, text.replace("\n", " ").split(" ")))
+        for known in (self.known, self.words):
+            if len(known) > KNOWN:
+                known.clear()
+        words = text.replace("\n", " ").split(" ")
+        found = list(map(self.words.get, words))
+        if None in found:
+            self._learn({word for word, ids in zip(words, found) if ids is None})
+            found = map(self.words.__getitem__, words)
+        return b"".join(found)
 
 
 @lru_cache(maxsize=2)
@@ -165,20 +184,29 @@ class CanonicalCode:
         return ids.T.reshape(-1)[:count]
 
 
-def count_ids(df: DataFrame, ids: str = "ids") -> dict[int, int]:
-    """How often each id occurs in all rows; the result has one entry per id of the vocabulary."""
+def to_planes(ids: bytes | None) -> bytes:
+    """The numbers' first bytes, then their second ones and so on: what Spark writes between steps packs better so."""
+    return np.frombuffer(ids or b"", np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def from_planes(planes: bytes) -> np.ndarray:
+    return np.frombuffer(np.frombuffer(planes, np.uint8).reshape(4, -1).T.tobytes(), "<u4")
+
+
+def count_ids(df: DataFrame, planes: str = "planes") -> dict[int, int]:
+    """How often each id occurs in all rows of byte planes; the result has one entry per id of the vocabulary."""
 
     def run(batches):
         counts = np.zeros(0, np.int64)
         for batch in batches:
             for row in batch.column(0):
-                found = np.bincount(np.frombuffer(row.as_buffer() or b"", "<u4"), minlength=len(counts))
+                found = np.bincount(from_planes(row.as_py()), minlength=len(counts))
                 found[: len(counts)] += counts
                 counts = found
         seen = np.flatnonzero(counts)
         yield pa.record_batch({"id": seen.astype(np.int64), "n": counts[seen]})
 
-    sums = df.select(ids).mapInArrow(run, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).collect()
+    sums = df.select(planes).mapInArrow(run, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).collect()
     return {row["id"]: row["n"] for row in sums}
 
 
@@ -189,7 +217,8 @@ def write_token_files(df: DataFrame, path: str, key: str = "doc_id", ids: str =
     """
     spark = df.sparkSession
     staged = run_dir(spark, "token-ids")
-    df.select(F.col(key).cast("long").alias("key"), F.col(ids).alias("ids")).write.parquet(staged, compression="zstd")
+    make = lambda: lambda rows: [pa.array([to_planes(row) for row in rows.to_pylist()], pa.binary())]
+    append_columns(df.select(F.col(key).cast("long").alias("key"), ids), ids, "planes binary", make).select("key", "planes").write.parquet(staged, compression="zstd")
     rows = spark.read.parquet(staged)
     counts = count_ids(rows)
     lengths = code_lengths(counts, limit)
@@ -213,7 +242,7 @@ def write_token_files(df: DataFrame, path: str, key: str = "doc_id", ids: str =
         for batch in batches:
             for name, row in zip(batch.column(0).to_pylist(), batch.column(1)):
                 keys.append(name)
-                found.append(np.frombuffer(row.as_buffer() or b"", "<u4"))
+                found.append(from_planes(row.as_py()))
                 held += len(found[-1])
                 if held >= BLOCK_IDS:
                     yield coded()
@@ -221,8 +250,8 @@ def write_token_files(df: DataFrame, path: str, key: str = "doc_id", ids: str =
         if keys:
             yield coded()
 
-    order = ["key", F.xxhash64("ids"), "ids"]
-    rows.repartitionByRange(*order[:2]).sortWithinPartitions(*order).select("key", "ids").mapInArrow(
+    order = ["key", F.xxhash64("planes"), "planes"]
+    rows.repartitionByRange(*order[:2]).sortWithinPartitions(*order).select("key", "planes").mapInArrow(
         run, "part long, block long, start long, keys array<long>, sizes array<long>, bits binary, checkpoints binary"
     ).write.parquet(f"{path}/blocks")
 
