@@ -13,7 +13,6 @@ from __future__ import annotations
 import base64
 import os
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -88,8 +87,8 @@ class PrefixEncoder:
             piece = piece[: -len(token)]
         return tuple(reversed(ids))
 
-    def encode(self, text: str) -> list[int]:
-        return list(chain.from_iterable(map(self.pieces.__getitem__, self.pattern.findall(text))))
+    def encode(self, text: str) -> np.ndarray:
+        return np.frombuffer(b"".join(map(self.pieces.__getitem__, self.pattern.findall(text))), np.int32)
 
     def decode(self, ids: list[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
@@ -139,7 +138,7 @@ def encode_texts(docs: DataFrame, ranks: str | None = None, text: str = "text",
         encode = encoder(content.value).encode
 
         def compute(texts):
-            rows = [np.array(encode(t), np.int32) if t else np.empty(0, np.int32) for t in texts.to_pylist()]
+            rows = [encode(t or "") for t in texts.to_pylist()]
             offsets = np.cumsum([0, *map(len, rows)], dtype=np.int32)
             return [pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(rows)))]
 
