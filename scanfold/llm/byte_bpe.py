@@ -42,7 +42,7 @@ class PrefixEncoder:
         self.pattern = regex.compile(pattern)
         self.apart = Memo(self._stay_apart, 1 << 18)
         self.last = Memo(self._last_token)
-        self.pieces = Memo(lambda piece: self.encode_piece(piece.encode("utf-8", "replace")))
+        self.pieces = Memo(lambda piece: np.array(self.encode_piece(piece.encode("utf-8", "replace")), np.int32).tobytes())
 
     def _stay_apart(self, pair: tuple[bytes, bytes]) -> bool:
         """Whether merging the joined bytes by rank gives the two tokens back."""
