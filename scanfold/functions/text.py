@@ -127,9 +127,11 @@ def split_audit_text(c: str | Column) -> dict[str, Column]:
     return {"name": regex_group(c, AUDIT_NAME), "description": description, "evidence": evidence}
 
 
-def format_description(c: str | Column, max_length: int = 5000) -> Column:
-    """Null becomes ''; LF becomes the break token; then text over ``max_length`` is cut and ends in '...'."""
+def format_description(c: str | Column, max_length: int | None = None) -> Column:
+    """Null becomes '' and LF the break token. With ``max_length``, longer text is cut there and ends in '...'."""
     text = F.coalesce(breaks(col_of(c)), F.lit(""))
+    if max_length is None:
+        return text
     return F.when(F.length(text) > max_length, F.concat(F.substring(text, 1, max_length), F.lit("..."))).otherwise(text)
 
 

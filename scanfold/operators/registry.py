@@ -77,9 +77,10 @@ def run_adapter(land, tool: str) -> DataFrame:
     return adapter_input(land, entry).transform(entry.adapter)
 
 
-def custom_findings(land) -> dict[str, DataFrame]:
-    """Outputs of the registered findings adapters, with absent contract columns added."""
+def custom_outputs(land, kind: str) -> dict[str, DataFrame]:
+    """Outputs of the registered adapters of one kind, with absent contract columns added."""
     from scanfold.operators.conform import add_missing_columns
-    from scanfold.schemas import FINDINGS_COLUMNS
+    from scanfold.schemas import COMPLIANCE_COLUMNS, FINDINGS_COLUMNS
 
-    return {a.tool: add_missing_columns(run_adapter(land, a.tool), FINDINGS_COLUMNS) for a in registered("findings")}
+    columns = FINDINGS_COLUMNS if kind == "findings" else COMPLIANCE_COLUMNS
+    return {a.tool: add_missing_columns(run_adapter(land, a.tool), columns) for a in registered(kind)}

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from scanfold.functions.levels import level_of_rank, risk_rank, status_of_severity, status_severity
 from scanfold.plans.load import compliance_table, findings_table
-from scanfold.plans.reports import count_if
+from scanfold.plans.reports import count_if, with_cve_items
 from scanfold.schemas import VULNERABILITY_TOOLS
 from scanfold.session import shared_dir
 from scanfold.sources.tables import Landing
@@ -120,9 +120,10 @@ FIX_DAYS = {"CRITICAL": 0, "HIGH": 7, "MEDIUM": 30}
 
 
 def due_date(risk: Column, found_at: Column) -> Column:
+    """When a finding must be fixed: whole days of 24 hours later, whatever the session's time zone."""
     out = F.lit(None).cast("timestamp")
     for level, days in FIX_DAYS.items():
-        out = F.when(risk == F.lit(level), F.timestamp_add("DAY", F.lit(days), found_at)).otherwise(out)
+        out = F.when(risk == F.lit(level), F.timestamp_add("HOUR", F.lit(24 * days), found_at)).otherwise(out)
     return out
 
 
@@ -275,3 +276,31 @@ def overdue_findings(spark: SparkSession, root: str) -> DataFrame:
         "files",
         (late_micros / F.lit(float(MICROS_PER_DAY))).alias("days_overdue"),
     ).where(F.col("last_seen") > F.col("due_at"))
+
+
+# ---------------------------------------------------------------- accepted risks
+
+
+def without_exempted(findings: DataFrame, exemptions: DataFrame, now: Column) -> DataFrame:
+    """``findings`` without those whose CVE items all have an active exemption for their host.
+
+    An exemption is active if it has no end or ends at ``now`` or later. ``expired_at`` is the latest end
+    among the other exemptions of a finding's uncovered items. Findings without items stay. Each distinct
+    host and CVE text is decided once, so repeated exemptions do not multiply findings.
+    """
+    ended = F.col("until") < now
+    rules = exemptions.groupBy("host", F.col("cve").alias("item")).agg(
+        F.max(F.coalesce(~ended, F.lit(True))).alias("active"), F.max(F.when(ended, F.col("until"))).alias("ended_at")
+    )
+    items = with_cve_items(findings.select("host", "cve").distinct()).join(rules, ["host", "item"], "left")
+    active = F.coalesce("active", F.lit(False))
+    decided = items.groupBy("host", "cve").agg(F.min(active).alias("exempt"), F.max(F.when(~active, F.col("ended_at"))).alias("expired_at"))
+    joined = findings.join(decided, ["host", "cve"], "left").where(~F.coalesce("exempt", F.lit(False)))
+    return joined.select(*findings.columns, "expired_at")
+
+
+def exempted_findings(spark: SparkSession, root: str) -> DataFrame:
+    """All findings but accepted risks, with the end of exemptions that had expired by the last upload."""
+    land = Landing(spark, root)
+    last_upload = land.uploads.select(F.max("uploaded_at")).scalar()
+    return without_exempted(findings_table(land), land.table("exemptions"), last_upload)

@@ -1,10 +1,8 @@
 """Loading every accepted report into the findings and compliance tables.
 
-The landed CSV lines are read once: copies of a line (a file landed twice) are removed with one
-shuffle on ``(source_file, row_no)``, which spreads evenly even when one file or host dominates,
-and only then are the lines joined to their file's tool. The per-tool adapters are narrow
-transformations of that one input, and the documents of all JSON and XML tools share one
-de-duplicated scan of the uploads, so the union below reuses both exchanges.
+Copies of a landed CSV line (a file landed twice) are removed with a shuffle on ``(source_file, row_no)``,
+which spreads evenly even when one file or host dominates, and only then are the lines joined to their
+file's tool. Each CSV tool reads the lines on its own; the adapters are narrow transformations of them.
 """
 
 from __future__ import annotations
@@ -19,7 +17,7 @@ from scanfold.operators import csv_adapters as C
 from scanfold.operators import document_adapters as D
 from scanfold.operators import mapped as M
 from scanfold.operators.conform import conform_compliance, conform_findings
-from scanfold.operators.registry import custom_findings
+from scanfold.operators.registry import custom_outputs
 from scanfold.schemas import COMPLIANCE_COLUMNS, FINDINGS_COLUMNS
 from scanfold.sources.tables import Landing
 from scanfold.sources.uploads import accepted_documents, accepted_files, accepted_uploads
@@ -131,15 +129,14 @@ def _tagged_union(outputs: dict[str, DataFrame], columns: list[str]) -> DataFram
 def findings_table(land: Landing) -> DataFrame:
     """All accepted vulnerability reports in the nine-column contract, with tool and file lineage."""
     outputs = adapter_outputs(land)
-    outputs.update(custom_findings(land))
+    outputs.update(custom_outputs(land, "findings"))
     return conform_findings(_tagged_union(outputs, FINDINGS_COLUMNS), keep=("tool", "source_file"))
 
 
 def compliance_table(land: Landing) -> DataFrame:
     """All accepted compliance audits in the eight-column contract, with tool and file lineage."""
-    return conform_compliance(
-        _tagged_union(compliance_adapter_outputs(land), COMPLIANCE_COLUMNS), keep=("tool", "source_file")
-    )
+    outputs = compliance_adapter_outputs(land) | custom_outputs(land, "compliance")
+    return conform_compliance(_tagged_union(outputs, COMPLIANCE_COLUMNS), keep=("tool", "source_file"))
 
 
 def findings_load(spark: SparkSession, root: str) -> DataFrame:

@@ -1,17 +1,16 @@
 """Publishing every table of one landing folder in one run.
 
-Writes the findings table and the compliance table (partitioned by tool, replacing the
-partitions of the tools loaded, so a re-sent file's rows replace the earlier ones), the table of
-refused uploads with their reasons; the exported bug-bounty rows are added to the findings.
+Stores the findings, with the exported bug-bounty rows, the compliance checks and the refused uploads
+with their reasons. A later folder adds its files to the tables and replaces those sent again.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from scanfold.plans.bounty import bounty_findings_load
 from scanfold.plans.load import compliance_table, findings_table
-from scanfold.sinks import write_compliance, write_findings, write_quarantine
+from scanfold.sinks import store
 from scanfold.sources.tables import Landing
 from scanfold.sources.uploads import upload_quarantine
 
@@ -21,15 +20,12 @@ def publish_tables(spark: SparkSession, root: str, out: str, include_bounty: boo
     land = Landing(spark, root)
     paths = {name: f"{out.rstrip('/')}/{name}" for name in ("findings", "compliance", "quarantine")}
     findings = findings_table(land)
+    files = land.uploads.select("source_file")
     if include_bounty:
-        # The exported bug-bounty rows join the findings in the same write, so the tool's
-        # partition is replaced as a whole and a second run does not add them twice.
-        findings = findings.unionByName(bounty_findings_load(spark, root))
-    write_findings(findings, paths["findings"])
-    write_compliance(compliance_table(land), paths["compliance"])
-    write_quarantine(upload_quarantine(land.uploads, land.scan_rows, land.asset_vulns, land.policy_checks), paths["quarantine"])
+        exported = bounty_findings_load(spark, root)
+        findings = findings.unionByName(exported)
+        files = files.union(exported.select("source_file"))
+    store(findings, paths["findings"], files)
+    store(compliance_table(land), paths["compliance"], files)
+    store(upload_quarantine(land.uploads, land.scan_rows, land.asset_vulns, land.policy_checks), paths["quarantine"], files)
     return paths
-
-
-def read_published(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)

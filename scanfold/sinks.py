@@ -1,39 +1,43 @@
-"""Writing the normalised tables.
+"""Storing the normalised tables, one load of files at a time.
 
-The findings and compliance tables are Parquet partitioned by tool, written with dynamic
-partition overwrite: loading a tool again replaces that tool's partition only, so a re-sent file's
-rows replace the earlier ones instead of adding to them, and other tools are untouched.
+A stored table is a folder with two Parquet tables. ``rows`` holds the rows of every load in a folder of
+its own; ``files`` lists the files of each load. Reading keeps, for every file, the rows of the
+last load that had it. So a file sent again replaces its earlier rows, also if it has none now, and all
+other files stay. A load whose ``files`` were not written yet, as after a failure, does not count.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
 
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-def write_partitioned(df: DataFrame, path: str, partition: str = "tool") -> None:
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition)
-        .parquet(path)
-    )
 
+def _loads(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(f"{path}/files")
+    except AnalysisException:  # nothing is stored yet
+        return None
 
-def write_findings(df: DataFrame, path: str) -> None:
-    """Store findings rows (with their ``tool`` column), replacing the partitions of the tools present."""
-    write_partitioned(df, path)
 
+def store(df: DataFrame, path: str, files: DataFrame | None = None) -> None:
+    """Store the rows of one load, which have the ``source_file`` they come from.
 
-def write_compliance(df: DataFrame, path: str) -> None:
-    """Store compliance rows (with their ``tool`` column), replacing the partitions of the tools present."""
-    write_partitioned(df, path)
+    ``files`` has the ``source_file`` of every file of the load; without it, files without rows keep their
+    earlier ones. One load may run at a time.
+    """
+    earlier = _loads(df.sparkSession, path)
+    number = 1 + (0 if earlier is None else earlier.agg(F.coalesce(F.max("load"), F.lit(0))).first()[0])
+    run = f"run-{uuid.uuid4().hex}"
+    df.write.parquet(f"{path}/rows/run={run}")
+    listed = (df if files is None else files).select("source_file").distinct()
+    listed.select("source_file", F.lit(number).cast("long").alias("load"), F.lit(run).alias("run")).write.mode("append").parquet(f"{path}/files")
 
 
-def write_quarantine(df: DataFrame, path: str) -> None:
-    """Store refused uploads with their reason, one table for all tools."""
-    df.write.mode("overwrite").parquet(path)
-
-
-def append_findings(df: DataFrame, path: str) -> None:
-    """Add findings rows to the table without touching existing partitions."""
-    df.write.mode("append").partitionBy("tool").parquet(path)
+def read_stored(spark: SparkSession, path: str) -> DataFrame:
+    """The stored rows of every file's last load."""
+    last = F.max_by("run", "load").alias("run")
+    files = spark.read.parquet(f"{path}/files").groupBy("source_file").agg(last)
+    return spark.read.parquet(f"{path}/rows").join(files, ["source_file", "run"], "left_semi").drop("run")

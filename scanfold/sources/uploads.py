@@ -114,17 +114,12 @@ def accepted_files(uploads: DataFrame, tools: Iterable[str]) -> DataFrame:
 
 
 def accepted_documents(uploads: DataFrame, tools: Iterable[str]) -> DataFrame:
-    """``(source_file, tool, content)`` of accepted document uploads, one row per distinct file.
+    """``(source_file, tool, content)`` of accepted document uploads, one row per file.
 
-    A re-sent upload repeats the same row apart from its id and arrival, so removing repeated
-    ``(source_file, tool, content)`` rows keeps one copy per file, as a hash aggregation with
-    map-side partial aggregation.
+    A file that was sent again counts as it was sent last (by ``upload_id``).
     """
-    return (
-        accepted_uploads(uploads.select("source_file", "tool", "file_type", "content"), tools)
-        .select("source_file", "tool", "content")
-        .distinct()
-    )
+    accepted = accepted_uploads(uploads.select("upload_id", "source_file", "tool", "file_type", "content"), tools)
+    return accepted.groupBy("source_file", "tool").agg(F.max_by("content", "upload_id").alias("content"))
 
 
 def trivy_layout(doc: Column) -> Column:

@@ -215,11 +215,8 @@ def effective_pages(pages):
     return out
 
 
-def format_description(text, max_length=5000):
-    if not text:
-        return ""
-    t = str(text).replace("\n", "<br/>")
-    return t[:max_length] + "..." if len(t) > max_length else t
+def format_description(text):
+    return str(text).replace("\n", "<br/>") if text else ""
 
 
 def _crit(r):

@@ -1,10 +1,12 @@
 """Host groups, approximate summaries and the risk model against exact or held-out checks."""
 
+import datetime as dt
 from collections import Counter
 
 from pyspark.sql import functions as F
 
 from scanfold.plans import graph, load, model, reports, sketches
+from scanfold.plans.history import exempted_findings, without_exempted
 from scanfold.sources.tables import Landing
 
 from tests.conftest import data_root
@@ -112,3 +114,21 @@ def test_risk_model_held_out_on_landed_records(spark):
     # always answering the most common level, beyond sampling noise.
     assert accuracy >= majority - 0.03
     assert all(0.25 <= r.probability <= 1.0 for r in rows)
+
+
+def test_exemptions(spark):
+    day = lambda n: dt.datetime(2026, 5, n)
+    found = [("a", "CVE-2024-0001", "covered"), ("a", "CVE-2024-0001,CVE-2024-0002", "half"), ("a", "", "none"), ("b", "CVE-2024-0001", "expired"), ("b", "CVE-2024-0001", "expired")]
+    rules = [("a", "CVE-2024-0001", None), ("a", "CVE-2024-0001", day(1)), ("a", "CVE-2024-0002", day(2)), ("b", "CVE-2024-0001", day(3)), ("b", "CVE-2024-0001", day(4)), (None, None, None)]
+    findings = spark.createDataFrame(found, "host string, cve string, name string")
+    exemptions = spark.createDataFrame(rules, "host string, cve string, until timestamp")
+    got = without_exempted(findings, exemptions, F.lit(day(10))).select("name", "expired_at").collect()
+    assert sorted(map(tuple, got), key=str) == [("expired", day(4)), ("expired", day(4)), ("half", day(2)), ("none", None)]
+
+
+def test_no_exemptions_change_nothing(spark):
+    root = data_root("sf0.001")
+    findings = load.findings_load(spark, root)
+    none = spark.createDataFrame([], "host string, cve string, until timestamp")
+    assert without_exempted(findings, none, F.current_timestamp()).count() == findings.count()
+    assert exempted_findings(spark, root).columns == [*findings.columns, "expired_at"]

@@ -67,16 +67,14 @@ def test_clean_scope_examples(spark):
 
 
 def test_format_description(spark):
-    got = one_col(spark, ["x" * 5000, "x" * 5001, None, "a\nb"], format_description)
-    assert got[0] == "x" * 5000
-    assert len(got[1]) == 5003 and got[1].endswith("...")
-    assert got[2:] == ["", "a<br/>b"]
+    got = one_col(spark, ["x" * 6000, None, "a\nb"], format_description)
+    assert got == ["x" * 6000, "", "a<br/>b"]
 
 
-def test_format_description_cuts_after_breaks(spark):
-    # The break token is counted: 4,999 characters plus one LF become 5,004 characters, then cut.
-    got = one_col(spark, ["x" * 4999 + "\n"], format_description)
-    assert got == ["x" * 4999 + "<br/>"[:1] + "..."]
+def test_format_description_cuts_on_request(spark):
+    # The break token counts: 4,999 characters and one LF are 5,004 characters.
+    got = one_col(spark, ["x" * 5000, "x" * 4999 + "\n"], lambda c: format_description(c, 5000))
+    assert got == ["x" * 5000, "x" * 4999 + "<..."]
 
 
 def test_map_criticality(spark):

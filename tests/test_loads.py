@@ -1,12 +1,17 @@
 """Laws of the findings and compliance loads and of the reports built on them."""
 
+from types import SimpleNamespace
+
 import pytest
 from pyspark.sql import functions as F
 
 from scanfold.operators.conform import conform_compliance, conform_findings
+from scanfold.operators import registry
 from scanfold.plans import history, load, quality, reports
+from scanfold.plans.history import due_date
 from scanfold.schemas import FINDINGS_COLUMNS, COMPLIANCE_COLUMNS, RISK_LEVELS, STATUS_LEVELS
 from scanfold.sources.tables import Landing
+from scanfold.sources.uploads import accepted_documents
 
 from tests.conftest import assert_same_bag, data_root
 
@@ -196,3 +201,35 @@ def test_hot_host_and_file(spark, tmp_path):
     assert got == dict(expected) and expected[("10.9.9.9", "HIGH")] >= n // 2
     latest = history.latest_findings_per_host(spark, dst).where(F.col("host") == "10.9.9.9")
     assert latest.select("source_file").distinct().count() == 1
+
+
+def test_a_document_sent_again_counts_as_sent_last(spark):
+    rows = [(1, "a.json", "semgrep", "json", "old"), (3, "a.json", "semgrep", "json", "new"), (2, "b.json", "semgrep", "json", None)]
+    uploads = spark.createDataFrame(rows, "upload_id long, source_file string, tool string, file_type string, content string")
+    got = accepted_documents(uploads, ["semgrep"]).select("source_file", "content").collect()
+    assert sorted(map(tuple, got)) == [("a.json", "new"), ("b.json", None)]
+
+
+def test_deadlines_do_not_depend_on_the_time_zone(spark):
+    found = spark.sql("SELECT 'HIGH' AS risk, timestamp_seconds(1772800000) AS found_at")
+    hours = found.select((F.unix_seconds(due_date(F.col("risk"), F.col("found_at"))) - F.unix_seconds("found_at")) / 3600)
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        assert hours.first()[0] == 7 * 24
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_registered_compliance_tools_give_checks(spark):
+    upload = [(1, "a.json", "ownaudit", "json", "{}")]
+    columns = "upload_id long, source_file string, tool string, file_type string, content string"
+    land = SimpleNamespace(uploads=spark.createDataFrame(upload, columns))
+    registry.register("ownaudit", "compliance", ["json"], lambda rows: rows.select("source_file", F.lit("failed").alias("status")))
+    try:
+        outputs = registry.custom_outputs(land, "compliance")
+        checks = conform_compliance(outputs["ownaudit"], keep=("source_file",)).select("source_file", "status")
+        assert list(outputs) == ["ownaudit"] and checks.collect() == [("a.json", "FAILED")]
+        assert registry.custom_outputs(land, "findings") == {}
+    finally:
+        registry.unregister("ownaudit")

@@ -1,47 +1,45 @@
-"""Writing and re-writing the partitioned tables."""
+"""Storing loads of files one after another."""
 
-import os
 import tempfile
 
 from pyspark.sql import functions as F
 
 from scanfold.plans import load
-from scanfold.plans.imports import upload_quarantine
-from scanfold.sinks import write_findings, write_quarantine
+from scanfold.sinks import read_stored, store
 
 from tests.conftest import assert_same_bag, data_root
 
 
-def test_reloading_a_tool_replaces_its_partition(spark):
-    root = data_root("sf0.001")
-    path = tempfile.mkdtemp(prefix="findings-") + "/t"
-    findings = load.findings_load(spark, root)
-    write_findings(findings, path)
-    write_findings(findings.where(F.col("tool") == "nessus"), path)
-    back = spark.read.parquet(path).select(*findings.columns)
-    assert_same_bag(back.collect(), findings.collect())
-    assert [p for p in os.listdir(path) if p.startswith("tool=")]
+def test_two_loads_equal_one(spark):
+    findings = load.findings_load(spark, data_root("sf0.001"))
+    path = tempfile.mkdtemp(prefix="findings-")
+    first = F.pmod(F.xxhash64("source_file"), F.lit(2)) == 0
+    store(findings.where(first), path)
+    store(findings.where(~first), path)
+    assert_same_bag(read_stored(spark, path).select(findings.columns).collect(), findings.collect())
 
 
-def test_quarantine_table(spark):
-    root = data_root("sf0.001")
-    path = tempfile.mkdtemp(prefix="quarantine-") + "/q"
-    q = upload_quarantine(spark, root)
-    write_quarantine(q, path)
-    assert_same_bag(spark.read.parquet(path).collect(), q.collect())
+def test_a_file_sent_again_replaces_its_rows(spark):
+    path = tempfile.mkdtemp(prefix="findings-")
+    rows = lambda *values: spark.createDataFrame(values, "tool string, source_file string, name string")
+    files = lambda *names: spark.createDataFrame([(name,) for name in names], "source_file string")
+    store(rows(("t", "a", "old"), ("t", "b", "kept"), ("t", "c", "fixed")), path)
+    store(rows(("t", "a", "new")), path, files("a", "c"))
+    got = read_stored(spark, path).select("source_file", "name").collect()
+    assert sorted(map(tuple, got)) == [("a", "new"), ("b", "kept")]
 
 
 def test_publish_tables(spark):
     from scanfold.plans.bounty import bounty_findings_load
+    from scanfold.plans.imports import upload_quarantine
     from scanfold.plans.publish import publish_tables
 
     root = data_root("sf0.001")
     out = tempfile.mkdtemp(prefix="publish-")
-    paths = publish_tables(spark, root, out)
     findings = load.findings_load(spark, root).unionByName(bounty_findings_load(spark, root))
-    back = spark.read.parquet(paths["findings"]).select(*findings.columns)
+    for _ in range(2):  # publishing again replaces the files' rows
+        paths = publish_tables(spark, root, out)
+    back = read_stored(spark, paths["findings"]).select(*findings.columns)
     assert_same_bag(back.collect(), findings.collect())
-    # Publishing again replaces the tables instead of adding to them.
-    publish_tables(spark, root, out)
-    assert spark.read.parquet(paths["findings"]).count() == findings.count()
-    assert spark.read.parquet(paths["compliance"]).count() == load.compliance_load(spark, root).count()
+    assert read_stored(spark, paths["compliance"]).count() == load.compliance_load(spark, root).count()
+    assert read_stored(spark, paths["quarantine"]).count() == upload_quarantine(spark, root).count()
