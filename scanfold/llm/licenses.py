@@ -2,7 +2,7 @@
 
 One Aho-Corasick automaton finds all phrases and tags in a single pass over the text's words. What
 follows a tag is a licence expression, in which ``with`` binds more than ``and``, and ``and`` more than
-``or``; a shunting-yard parser turns it into the choices it leaves, each a set of licences.
+``or``; a shunting-yard parser evaluates it to the licences it names and those that it always requires.
 """
 
 from __future__ import annotations
@@ -28,47 +28,64 @@ EXPRESSION = re.compile(r"spdx-license-identifier\s*:[ \t]*([^\r\n]*)", re.IGNOR
 PART = re.compile(r"[()]|[A-Za-z0-9][A-Za-z0-9.+-]*")
 
 
-def parse_expression(text: str) -> list[frozenset[str]]:
-    """The ways to satisfy a licence expression, each as the set of identifiers that apply together.
+def joined(a: set[str], b: set[str]) -> set[str]:
+    """Both sets in one, made by adding the smaller one to the larger."""
+    small, large = sorted((a, b), key=len)
+    large |= small
+    return large
+
+
+def parse_expression(text: str) -> tuple[set[str], set[str]] | None:
+    """The identifiers that a licence expression names, and those that apply whichever choice one takes.
 
     An exception joins its licence as ``licence with exception``. Words that no operator joins to the
-    expression end it. Returns no way if the expression is incomplete or its brackets do not match.
+    expression end it. Returns None if the expression is incomplete, its brackets do not match or ``with``
+    joins more than a licence and an exception. Time grows with the expression's length, not its choices.
     """
-    output: list[list[frozenset[str]]] = []
+    output: list[tuple[set[str], set[str]]] = []
     waiting: list[str] = []
 
-    def apply(operator: str) -> None:
-        right, left = output.pop(), output.pop()
+    def apply(operator: str) -> bool:
+        (right, right_needed), (left, left_needed) = output.pop(), output.pop()
+        if operator == "with":
+            if len(left) > 1 or len(right) > 1 or any(" with " in name for name in left | right):
+                return False
+            name = " with ".join([*left, *right])
+            output.append(({name}, {name}))
+            return True
         if operator == "or":
-            output.append(left + [way for way in right if way not in left])
-        elif operator == "and":
-            output.append([a | b for a in left for b in right])
+            needed = left_needed & right_needed
         else:
-            output.append([frozenset(f"{x} with {y}" for x in a for y in b) for a in left for b in right])
+            needed = joined(left_needed, right_needed)
+        output.append((joined(left, right), needed))
+        return True
 
     operand_next = True
     for part in PART.findall(text.lower()):
         if operand_next and part == "(":
             waiting.append(part)
         elif operand_next and part not in BINDING and part != ")":
-            output.append([frozenset([part])])
+            output.append(({part}, {part}))
             operand_next = False
         elif not operand_next and part == ")" and "(" in waiting:
             while (operator := waiting.pop()) != "(":
-                apply(operator)
+                if not apply(operator):
+                    return None
         elif not operand_next and part in BINDING:
             while waiting and waiting[-1] != "(" and BINDING[waiting[-1]] >= BINDING[part]:
-                apply(waiting.pop())
+                if not apply(waiting.pop()):
+                    return None
             waiting.append(part)
             operand_next = True
         elif operand_next:
-            return []
+            return None
         else:
             break
     if operand_next or "(" in waiting:
-        return []
+        return None
     while waiting:
-        apply(waiting.pop())
+        if not apply(waiting.pop()):
+            return None
     return output[0]
 
 
@@ -102,21 +119,21 @@ def scan(text: str) -> dict:
             tagged = True
         else:
             places.append((counted, PHRASES[phrase]))
-    ways = [way for match in EXPRESSION.finditer(text) for way in [parse_expression(match[1])] if way] if tagged else []
+    expressions = [found for match in EXPRESSION.finditer(text) if (found := parse_expression(match[1]))] if tagged else []
     base = sorted({label for _, label in places})
-    tags = {family(name) for expression in ways for way in expression for name in way}
+    tags = {family(name) for named, _ in expressions for name in named}
     starts = [start for start, _ in places]
     return {
         "n_words": len(words), "n_base": len(places), "first_word": min(starts, default=None), "last_word": max(starts, default=None),
         "base_labels": base, "labels": sorted(tags | set(base)),
-        "expressions": [[sorted(way) for way in expression] for expression in ways],
-        "score": 1.0 if ways else 1 - 0.5 ** len(places),
+        "expressions": [{"named": sorted(named), "required": sorted(required)} for named, required in expressions],
+        "score": 1.0 if expressions else 1 - 0.5 ** len(places),
     }
 
 
 FIELDS = (
     "n_words long, n_base long, first_word long, last_word long, base_labels array<string>, labels array<string>, "
-    "expressions array<array<array<string>>>, score double"
+    "expressions array<struct<named:array<string>,required:array<string>>>, score double"
 )
 
 
@@ -128,7 +145,9 @@ def mark_licenses(docs: DataFrame, text: str = "text") -> DataFrame:
     those of tags' ``expressions``. ``score`` is 1 with a valid tag, else it halves its distance to 1 with
     each phrase, from 0. A null text counts as empty. Existing columns of these names are replaced.
     """
-    kinds = [pa.int64()] * 4 + [pa.list_(pa.string())] * 2 + [pa.list_(pa.list_(pa.list_(pa.string()))), pa.float64()]
+    names = pa.list_(pa.string())
+    expression = pa.struct([("named", names), ("required", names)])
+    kinds = [pa.int64()] * 4 + [names] * 2 + [pa.list_(expression), pa.float64()]
 
     def make():
         def compute(texts):
