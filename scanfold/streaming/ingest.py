@@ -1,15 +1,12 @@
 """Normalising uploads as they arrive, with Structured Streaming.
 
-The uploads table is read as a file stream. Each report file is taken once: the stream drops a
-``source_file`` it has already seen (Spark keeps the seen names in the checkpointed state store),
-so a re-sent file, whose content is the same, leaves its earlier rows in place instead of adding
-copies. Each micro-batch then runs the same batch adapters and conforming step against the
-static row tables, and writes its rows under ``batch_id=<n>``, partitioned by tool, with
-overwrite: a batch replayed after a failure rewrites the same folder, so the table is
-exactly-once. Stopping and restarting with the same checkpoint resumes where the stream stopped.
-
-Running host and risk counts are a second query that streams the written findings and keeps
-the counts in Spark's state store across micro-batches.
+The uploads table is read as a file stream. Each micro-batch runs the batch adapters and the conforming
+step against the static row tables and writes its rows under ``batch_id=<n>``, and beside them the report
+files that it took. Readers keep, for every file, the rows of the last batch that had it. So a file that
+arrives again replaces its earlier rows, changed or not, and a batch that is replayed after a failure
+rewrites its own folder. Stopping and restarting with the same checkpoint resumes where the stream stopped.
+
+Running host and risk counts are kept for each file in the same way, and summed when they are read.
 """
 
 from __future__ import annotations
@@ -25,39 +22,38 @@ from scanfold.plans.load import compliance_table, findings_table
 from scanfold.schemas import COMPLIANCE_TOOLS
 from scanfold.session import run_dir
 from scanfold.sources.tables import Landing
-from scanfold.sources.uploads import upload_quarantine
+from scanfold.sources.uploads import route, upload_quarantine
 
 UPLOADS_FILE = "uploads.parquet"
 
 
-def stream_session(spark: SparkSession, state_partitions: int | None = None) -> SparkSession:
+def stream_session(spark: SparkSession, partitions: int | None = None) -> SparkSession:
     """A session for the ingest streams, sharing the cluster but with its own SQL settings.
 
-    The state store of a stream is split into ``spark.sql.shuffle.partitions`` parts, fixed at
-    the first start of a checkpoint; here it follows the cluster's cores (or
-    ``state_partitions``), without changing the caller's session.
+    A micro-batch is small, so its shuffles have as many parts as the cluster has cores (or ``partitions``),
+    without changing the caller's session.
     """
     session = spark.newSession()
-    parts = state_partitions or max(1, spark.sparkContext.defaultParallelism)
+    parts = partitions or max(1, spark.sparkContext.defaultParallelism)
     session.conf.set("spark.sql.shuffle.partitions", str(parts))
     return session
 
 
 def upload_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The uploads of ``root`` as a stream, each report file once."""
+    """The uploads of ``root`` as a stream."""
     schema = spark.read.parquet(f"{root.rstrip('/')}/{UPLOADS_FILE}").schema
     reader = spark.readStream.schema(schema).option("pathGlobFilter", UPLOADS_FILE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(root).dropDuplicates(["source_file"])
+    return reader.parquet(root)
 
 
 def upload_stream_from(spark: SparkSession, folder: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Uploads landing as Parquet files in ``folder`` (one or more per arrival), each file once."""
+    """Uploads landing as Parquet files in ``folder`` (one or more per arrival)."""
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder).dropDuplicates(["source_file"])
+    return reader.parquet(folder)
 
 
 def _batch_writer(root: str, output: str, kind: str) -> Callable[[DataFrame, int], None]:
@@ -72,11 +68,13 @@ def _batch_writer(root: str, output: str, kind: str) -> Callable[[DataFrame, int
                 rows = compliance_table(land.with_tables(uploads=batch.where(F.col("tool").isin(COMPLIANCE_TOOLS))))
             elif kind == "gate":
                 rows = build_gate(gated_files(land), findings_table(land))
+            elif kind == "host_risk_counts":
+                rows = findings_table(land).groupBy("tool", "source_file", "host", "risk").agg(F.count(F.lit(1)).alias("findings"))
             else:
                 raise ValueError(f"unknown kind {kind!r}")
-            target = f"{output}/{kind}/batch_id={batch_id}"
-            writer = rows.write.mode("overwrite")
-            (writer.partitionBy("tool") if kind != "gate" else writer).parquet(target)
+            rows.write.mode("overwrite").parquet(f"{output}/{kind}/batch_id={batch_id}")
+            taken = gated_files(land) if kind == "gate" else route(batch).where("accepted").select("source_file", "tool").distinct()
+            taken.write.mode("overwrite").parquet(f"{output}/files_{kind}/batch_id={batch_id}")
             if kind != "compliance":
                 refused = upload_quarantine(batch, land.scan_rows, land.asset_vulns, land.policy_checks)
                 refused.write.mode("overwrite").parquet(f"{output}/quarantine_{kind}/batch_id={batch_id}")
@@ -97,7 +95,7 @@ def start_ingest(
 ) -> StreamingQuery:
     """Start normalising the upload ``stream`` into ``output/<kind>``.
 
-    ``kind`` is 'findings', 'compliance' or 'gate' (build verdicts per file). With
+    ``kind`` is 'findings', 'compliance', 'gate' (build verdicts per file) or 'host_risk_counts'. With
     ``available_now`` the query processes what has arrived and stops; otherwise it runs with the
     given ``processing_time`` trigger until stopped.
     """
@@ -110,30 +108,16 @@ def start_ingest(
 
 
 def read_output(spark: SparkSession, output: str, kind: str) -> DataFrame:
-    """The rows written so far by an ingest stream (without its batch column)."""
-    return spark.read.parquet(f"{output}/{kind}").drop("batch_id")
-
-
-def start_host_risk_counts(spark: SparkSession, output: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Keep per-host, per-risk counts of the findings written to ``output``, across micro-batches."""
-    findings = spark.readStream.schema("host string, risk string").option("recursiveFileLookup", "true").parquet(
-        f"{output}/findings"
-    )
-    counts = findings.groupBy("host", "risk").agg(F.count(F.lit(1)).alias("findings"))
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{output}/host_risk_counts/batch_id={batch_id}")
-
-    writer = counts.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    """What an ingest stream has written so far: for every file, the rows of the last batch that had it."""
+    key = ["source_file", "tool"]
+    last = spark.read.parquet(f"{output}/files_{kind}").groupBy(*key).agg(F.max("batch_id").alias("batch_id"))
+    rows = spark.read.parquet(f"{output}/{kind}")
+    return rows.join(last, [*key, "batch_id"], "left_semi").drop("batch_id")
 
 
 def read_host_risk_counts(spark: SparkSession, output: str) -> DataFrame:
-    """Current counts: per (host, risk), the value of the latest micro-batch that changed it."""
-    written = spark.read.parquet(f"{output}/host_risk_counts")
-    return written.groupBy("host", "risk").agg(F.max_by("findings", "batch_id").alias("findings"))
+    """Current findings of each host and risk."""
+    return read_output(spark, output, "host_risk_counts").groupBy("host", "risk").agg(F.sum("findings").alias("findings"))
 
 
 def _run(spark: SparkSession, root: str, kind: str) -> str:
@@ -167,9 +151,5 @@ def stream_build_gate(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_host_risk_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Findings per host and risk, kept current by a stateful stream over the ingested findings."""
-    out = _run(spark, root, "findings")
-    base = out.rsplit("/", 1)[0]
-    q = start_host_risk_counts(stream_session(spark), out, f"{base}/checkpoint/host_risk_counts")
-    q.awaitTermination()
-    return read_host_risk_counts(spark, out)
+    """Findings per host and risk, kept current by a stream over the arriving uploads."""
+    return read_host_risk_counts(spark, _run(spark, root, "host_risk_counts"))

@@ -31,10 +31,10 @@ def test_stream_equals_batch_after_restart(spark):
     base = tempfile.mkdtemp(prefix="stream-")
     arrivals, out = f"{base}/arrivals", f"{base}/out"
     schema = land_uploads(spark, root, arrivals, 4, [0, 1])
-    for kind in ("findings", "compliance", "gate"):
+    for kind in ("findings", "compliance", "gate", "host_risk_counts"):
         run(spark, root, arrivals, schema, out, f"{base}/ck-{kind}", kind)
     land_uploads(spark, root, arrivals, 4, [2, 3])
-    for kind in ("findings", "compliance", "gate"):
+    for kind in ("findings", "compliance", "gate", "host_risk_counts"):
         run(spark, root, arrivals, schema, out, f"{base}/ck-{kind}", kind)
     cols = load.findings_load(spark, root).columns
     assert_same_bag(ingest.read_output(spark, out, "findings").select(cols).collect(), load.findings_load(spark, root).collect())
@@ -42,7 +42,6 @@ def test_stream_equals_batch_after_restart(spark):
     assert_same_bag(ingest.read_output(spark, out, "compliance").select(ccols).collect(), load.compliance_load(spark, root).collect())
     gate = history.upload_build_gate(spark, root)
     assert_same_bag(ingest.read_output(spark, out, "gate").select(gate.columns).collect(), gate.collect())
-    ingest.start_host_risk_counts(spark, out, f"{base}/ck-counts").awaitTermination()
     assert_same_bag(ingest.read_host_risk_counts(spark, out).collect(), reports.host_risk_counts(spark, root).collect())
 
 
@@ -50,3 +49,23 @@ def test_registered_stream_jobs(spark):
     root = data_root("sf0.001")
     assert_same_bag(ingest.findings_stream_load(spark, root).collect(), load.findings_load(spark, root).collect())
     assert_same_bag(ingest.stream_host_risk_counts(spark, root).collect(), reports.host_risk_counts(spark, root).collect())
+
+
+def test_changed_file_replaces_its_rows_and_a_replay_adds_nothing(spark):
+    """Reports made up for the test: one is sent again with another result, then with none."""
+    root = data_root("sf0.001")
+    base = tempfile.mkdtemp(prefix="stream-")
+    schema = spark.read.parquet(f"{root}/uploads.parquet").schema
+    report = '{"Results": [{"Target": "%s", "Vulnerabilities": [{"VulnerabilityID": "CVE-1", "Severity": "HIGH", "PkgName": "p"}]}]}'
+    sent = [("a.json", report % "old"), ("b.json", report % "other"), ("a.json", report % "new"), ("b.json", '{"Results": []}')]
+    for number, (name, content) in enumerate(sent):
+        values = {"upload_id": number, "source_file": name, "tool": "trivy", "file_type": "json", "content": content}
+        row = [tuple(values.get(field) for field in schema.names)]
+        spark.createDataFrame(row, schema).coalesce(1).write.parquet(f"{base}/arrivals/part={number}")
+        for kind in ("findings", "host_risk_counts"):
+            run(spark, root, f"{base}/arrivals", schema, f"{base}/out", f"{base}/ck-{kind}", kind)
+    batch = spark.read.schema(schema).parquet(f"{base}/arrivals")
+    for kind in ("findings", "host_risk_counts"):  # the last batch once more, as after a failure
+        ingest._batch_writer(root, f"{base}/out", kind)(batch.where("upload_id = 3"), 3)
+    assert [(r.source_file, r.host) for r in ingest.read_output(spark, f"{base}/out", "findings").collect()] == [("a.json", "new")]
+    assert [tuple(r) for r in ingest.read_host_risk_counts(spark, f"{base}/out").collect()] == [("new", "HIGH", 1)]
