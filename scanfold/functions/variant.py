@@ -1,7 +1,7 @@
 """Access to parsed JSON documents held as VARIANT values.
 
-A JSON document is parsed once with ``try_parse_json``; malformed text and objects with a repeated
-key parse to null. Paths are case-sensitive. An absent key and an explicit JSON null are told apart
+A JSON document is parsed once with ``try_parse_json``; malformed text, text after the end of the value
+and objects with a repeated key parse to null. Paths are case-sensitive. An absent key and an explicit JSON null are told apart
 as a Python ``dict.get(key, default)`` does.
 """
 
@@ -13,9 +13,15 @@ from pyspark.sql import functions as F
 from scanfold.functions.text import col_of
 
 
+#: Stands after the value while it is parsed, as Spark's parser stops at the end of the first value.
+END = "end of the document"
+
+
 def parse_json(c: str | Column) -> Column:
-    """Parse JSON text to a variant; null for null, '', malformed text or duplicate keys."""
-    return F.try_parse_json(col_of(c))
+    """Parse JSON text to a variant; null for null, '', malformed text, duplicate keys or more than one value."""
+    pair = F.try_parse_json(F.concat(F.lit("["), col_of(c), F.lit(f', "{END}"]')))
+    ended = lambda p: F.try_variant_get(p, "$[1]", "string") == F.lit(END)
+    return F.get(F.transform(F.array(pair), lambda p: F.when(ended(p), F.try_variant_get(p, "$[0]", "variant"))), 0)
 
 
 def path(key: str) -> str:

@@ -45,8 +45,11 @@ _VALIDITY_ONLY = T.StructType([T.StructField(CORRUPT, T.StringType())])
 
 
 def parse_xml(content: Column, schema: T.StructType = ISSUES_DOCUMENT) -> Column:
-    """Parse a whole XML document with ``schema``; malformed text sets ``_corrupt_record``."""
-    return F.from_xml(content, schema, XML_OPTIONS)
+    """Parse a whole XML document with ``schema``; malformed text sets ``_corrupt_record``.
+
+    Text after the last tag, which Spark's parser does not reach, gives null.
+    """
+    return F.from_xml(F.when(F.regexp_like(content, F.lit(r">\s*$")), content), schema, XML_OPTIONS)
 
 
 def xml_is_malformed(content: Column) -> Column:

@@ -104,6 +104,13 @@ def test_quarantine_reasons(spark):
             (8, "h.csv", "nessus", "text/csv", None),
             (9, "i.json", "semgrep", "json", '{"results": []}'),
             (10, "j.xml", "burp", "xml", "<issues/>"),
+            (11, "k.json", "semgrep", "json", '{"results": []} more'),
+            (12, "l.json", "semgrep", "json", '{"results": []}{"results": []}'),
+            (13, "m.json", "semgrep", "json", '{"results": []}, {"results": []}'),
+            (14, "n.json", "semgrep", "json", '{"results": []}] more'),
+            (15, "o.json", "semgrep", "json", ' {"results": []}\n'),
+            (16, "p.xml", "burp", "xml", "<issues/>more"),
+            (17, "q.xml", "burp", "xml", "<issues></issues>\n"),
         ],
         "upload_id long, source_file string, tool string, file_type string, content string",
     )
@@ -112,9 +119,16 @@ def test_quarantine_reasons(spark):
     assert got == {
         1: "malformed", 2: "malformed", 3: "unknown layout", 4: "unsupported file type",
         5: "unknown tool", 6: "empty file", 7: "malformed", 8: "empty file",
+        11: "malformed", 12: "malformed", 13: "malformed", 14: "malformed", 16: "malformed",
     }
 
 
+def test_documents_with_text_after_their_end_give_no_rows(spark):
+    result, issue = '{"results":[{"check_id":"x"}]}', "<issues><issue><severity>High</severity></issue></issues>"
+    assert [r.source_file for r in D.semgrep(docs(spark, result, result + " more", result * 2)).collect()] == ["f0"]
+    assert [r.source_file for r in D.burp(docs(spark, issue, issue + "more")).collect()] == ["f0"]
+
+
 @pytest.mark.parametrize("adapter,marker", [(D.trivy, "parseJson("), (D.semgrep, "parseJson("), (D.burp, "from_xml(")])
 def test_each_document_parsed_once(spark, adapter, marker):
     plan = adapter(docs(spark, "{}"))._jdf.queryExecution().executedPlan().toString()
