@@ -88,8 +88,8 @@ def risk_rank(c: str | Column) -> Column:
 
 
 def level_of_rank(c: str | Column) -> Column:
-    """The risk level of a rank from ``risk_rank``."""
-    return F.element_at(F.array(*[F.lit(x) for x in RISK_LEVELS]), col_of(c))
+    """The risk level of a rank from ``risk_rank``; null for null."""
+    return F.get(F.array(*[F.lit(x) for x in RISK_LEVELS]), col_of(c) - 1)
 
 
 def max_risk(c: str | Column) -> Column:

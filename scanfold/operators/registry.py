@@ -24,6 +24,7 @@ class CustomAdapter:
     reader: str  # 'csv', 'json' or 'xml'
     adapter: Adapter
     row_table: str | None = None
+    columns: tuple[str, ...] = ()
 
 
 _ADAPTERS: dict[str, CustomAdapter] = {}
@@ -37,19 +38,21 @@ def register(
     reader: str = "json",
     row_table: str | None = None,
     case_insensitive: bool = False,
+    columns: Iterable[str] = (),
 ) -> CustomAdapter:
     """Register ``fn`` as the adapter of ``tool``.
 
     For a document reader the adapter receives ``(source_file, content)`` rows of the tool's
     accepted uploads; for a CSV reader it receives the rows of ``row_table`` whose file has an
-    accepted upload. It must return ``source_file`` plus the contract columns it can fill.
+    accepted upload. Of whole CSV files (``scanfold.plans.files``) it receives the ``columns``, named as in
+    the files' headers. It must return ``source_file`` plus the contract columns it can fill.
     """
     if kind not in ("findings", "compliance"):
         raise ValueError("kind must be 'findings' or 'compliance'")
     U.register_route(tool, reader, file_types, case_insensitive)
     if row_table:
         U.ROW_TABLES[tool] = row_table
-    entry = CustomAdapter(tool, kind, reader, fn, row_table)
+    entry = CustomAdapter(tool, kind, reader, fn, row_table, tuple(columns))
     _ADAPTERS[tool] = entry
     return entry
 

@@ -16,7 +16,8 @@ from scanfold.functions.levels import level_of_rank, risk_rank, status_of_severi
 from scanfold.plans.load import compliance_table, findings_table
 from scanfold.plans.reports import count_if, with_cve_items
 from scanfold.schemas import VULNERABILITY_TOOLS
-from scanfold.session import shared_dir
+from scanfold.session import run_dir, shared_dir
+from scanfold.sinks import read_stored, store
 from scanfold.sources.tables import Landing
 from scanfold.sources.uploads import route, upload_quarantine
 
@@ -57,16 +58,42 @@ def latest_files(rows: DataFrame, keys: list[str]) -> DataFrame:
     return best.select(*keys, F.col("best.source_file").alias("source_file"))
 
 
+def current_rows(rows: DataFrame) -> DataFrame:
+    """The findings or checks (with ``scanned_at``) of each host's latest file per tool."""
+    return rows.join(latest_files(rows, ["tool", "host"]), ["tool", "host", "source_file"])
+
+
 def latest_findings_per_host(spark: SparkSession, root: str) -> DataFrame:
     """Each host's current findings per tool: those of the most recent file that covers the host."""
     land = Landing(spark, root)
-    rows = with_scan_time(findings_table(land), land.uploads)
-    latest = latest_files(rows, ["tool", "host"])
-    return rows.join(latest, ["tool", "host", "source_file"]).select(
+    return current_rows(with_scan_time(findings_table(land), land.uploads)).select(
         "tool", "host", "source_file", "scanned_at", "cve", "risk", "port", "name"
     )
 
 
+def host_overview_of(findings: DataFrame, checks: DataFrame) -> DataFrame:
+    """Each host's current findings by risk and current checks by status, with its last scan.
+
+    Both tables have ``scanned_at``, the scan time of each row's file.
+    """
+    levels = ["CRITICAL", "HIGH", "MEDIUM", "LOW", "PASSED", "FAILED", "WARNING"]
+    current = current_rows(findings).select("host", F.col("risk").alias("level")).unionByName(
+        current_rows(checks).select("host", F.col("status").alias("level"))
+    )
+    counts = current.groupBy("host").agg(*[count_if(F.col("level") == level).alias(level.lower()) for level in levels])
+    seen = findings.select("host", "scanned_at").unionByName(checks.select("host", "scanned_at"))
+    return counts.join(seen.groupBy("host").agg(F.max("scanned_at").alias("last_scan")), "host")
+
+
+def host_overview(spark: SparkSession, root: str) -> DataFrame:
+    """Store the findings and checks of a landing folder, and give the overview of every host from there."""
+    land = Landing(spark, root)
+    folder = run_dir(spark, "host-overview")
+    store(with_scan_time(findings_table(land), land.uploads), f"{folder}/findings")
+    store(with_scan_time(compliance_table(land), land.uploads), f"{folder}/checks")
+    return host_overview_of(read_stored(spark, f"{folder}/findings"), read_stored(spark, f"{folder}/checks"))
+
+
 def previous_in_sequence(files: DataFrame, keys: list[str], carry: list[str]) -> DataFrame:
     """Each row of ``files`` with the ``carry`` values of the previous row in (scan time, file) order.
 
@@ -113,6 +140,41 @@ def finding_changes_between_scans(spark: SparkSession, root: str) -> DataFrame:
     return new.select(*cols).unionByName(resolved.select(*cols))
 
 
+def fix_times_of(rows: DataFrame) -> DataFrame:
+    """Per tool and risk, how many findings were fixed or are open, and the days until they were fixed.
+
+    ``rows`` are findings with ``scanned_at``. A finding (tool, host, CVE, name, port) is open from a file that
+    reports it, where the file before did not, until the next file for the host that lacks it. If it returns, it
+    counts anew. Its risk is the highest in the file that opens it.
+    """
+    keys, ident = ["tool", "host"], ["cve", "name", "port"]
+    shared_dir(rows.sparkSession)
+    found = rows.groupBy(*keys, "source_file", "scanned_at", *ident).agg(F.min(risk_rank("risk")).alias("rank")).checkpoint()
+    sequence = file_sequence(found, keys)
+    following = sequence.where("previous_file IS NOT NULL").select(
+        *keys, F.col("previous_file").alias("source_file"), F.col("source_file").alias("next_file"), F.col("scanned_at").alias("next_at")
+    )
+    files = sequence.drop("scanned_at").join(following, [*keys, "source_file"], "left")
+    by_file = Window.partitionBy(*keys, *ident).orderBy("scanned_at", "source_file")
+    marked = found.join(files, [*keys, "source_file"]).withColumns({
+        "opens": ~F.lag("source_file").over(by_file).eqNullSafe(F.col("previous_file")) | F.col("previous_file").isNull(),
+        "fixed_at": F.when(~F.lead("source_file").over(by_file).eqNullSafe(F.col("next_file")), F.col("next_at")),
+    })
+    end = F.first("fixed_at", ignorenulls=True).over(by_file.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    periods = marked.withColumn("end", end).where("opens")
+    days = (F.unix_micros("end") - F.unix_micros("scanned_at")) / F.lit(float(MICROS_PER_DAY))
+    return periods.groupBy("tool", level_of_rank("rank").alias("risk")).agg(
+        F.count("end").alias("fixed"), count_if(F.col("end").isNull()).alias("open"),
+        F.avg(days).alias("mean_days"), F.max(days).alias("max_days"),
+    )
+
+
+def fix_time_by_risk(spark: SparkSession, root: str) -> DataFrame:
+    """How long findings stay open until a later scan no longer reports them, per tool and risk."""
+    land = Landing(spark, root)
+    return fix_times_of(with_scan_time(findings_table(land), land.uploads))
+
+
 # ---------------------------------------------------------------- deadlines and gates
 
 # Days allowed to fix a finding by risk level; LOW waits for regular maintenance (no date).

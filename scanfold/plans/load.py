@@ -115,7 +115,7 @@ def compliance_adapter_outputs(land: Landing) -> dict[str, DataFrame]:
     }
 
 
-def _tagged_union(outputs: dict[str, DataFrame], columns: list[str]) -> DataFrame:
+def tagged_union(outputs: dict[str, DataFrame], columns: list[str]) -> DataFrame:
     # Adapters differ in the port's type (text for some scanners); the union carries it as text
     # and the conforming step turns it into the contract's integer.
     exprs = [f"CAST(port AS STRING) AS port" if c == "port" else sql_name(c) for c in columns]
@@ -130,13 +130,13 @@ def findings_table(land: Landing) -> DataFrame:
     """All accepted vulnerability reports in the nine-column contract, with tool and file lineage."""
     outputs = adapter_outputs(land)
     outputs.update(custom_outputs(land, "findings"))
-    return conform_findings(_tagged_union(outputs, FINDINGS_COLUMNS), keep=("tool", "source_file"))
+    return conform_findings(tagged_union(outputs, FINDINGS_COLUMNS), keep=("tool", "source_file"))
 
 
 def compliance_table(land: Landing) -> DataFrame:
     """All accepted compliance audits in the eight-column contract, with tool and file lineage."""
     outputs = compliance_adapter_outputs(land) | custom_outputs(land, "compliance")
-    return conform_compliance(_tagged_union(outputs, COMPLIANCE_COLUMNS), keep=("tool", "source_file"))
+    return conform_compliance(tagged_union(outputs, COMPLIANCE_COLUMNS), keep=("tool", "source_file"))
 
 
 def findings_load(spark: SparkSession, root: str) -> DataFrame:

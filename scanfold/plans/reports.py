@@ -1,6 +1,7 @@
 """Summaries of the loaded findings and compliance tables.
 
-Every report is a grouped aggregation with map-side partial aggregation, so only one row per
+Each ``..._of`` takes a findings or checks table, such as a stored one; the function without the suffix makes it
+from a landing folder. Every report is a grouped aggregation with map-side partial aggregation, so only one row per
 group and task crosses the shuffle; none collects a group's rows in one place.
 """
 
@@ -11,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from scanfold.functions.levels import map_severity, map_status, max_risk, risk_rank
+from scanfold.functions.levels import level_of_rank, map_severity, map_status, max_risk, risk_rank
 from scanfold.functions.text import regex_group
 from scanfold.functions.urls import url_host, url_port
 from scanfold.operators.conform import conditional_field, default_compliance_risk, union_reports
@@ -50,18 +51,23 @@ def host_risk_counts(spark: SparkSession, root: str) -> DataFrame:
     return host_risk_counts_of(findings_table(Landing(spark, root)))
 
 
-def tool_risk_counts(spark: SparkSession, root: str) -> DataFrame:
+def tool_risk_counts_of(findings: DataFrame) -> DataFrame:
     """Findings, distinct hosts and distinct files per tool and risk level."""
-    return findings_table(Landing(spark, root)).groupBy("tool", "risk").agg(
+    return findings.groupBy("tool", "risk").agg(
         F.count(F.lit(1)).alias("findings"),
         F.countDistinct("host").alias("hosts"),
         F.countDistinct("source_file").alias("files"),
     )
 
 
-def cve_host_spread(spark: SparkSession, root: str) -> DataFrame:
+def tool_risk_counts(spark: SparkSession, root: str) -> DataFrame:
+    """The same over the reports of a landing folder."""
+    return tool_risk_counts_of(findings_table(Landing(spark, root)))
+
+
+def cve_host_spread_of(findings: DataFrame) -> DataFrame:
     """Per CVE identifier: findings carrying it, distinct hosts and tools, and the highest risk."""
-    items = with_cve_items(findings_table(Landing(spark, root)))
+    items = with_cve_items(findings)
     return items.groupBy(F.col("item").alias("cve")).agg(
         F.count(F.lit(1)).alias("findings"),
         F.countDistinct("host").alias("hosts"),
@@ -70,15 +76,25 @@ def cve_host_spread(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def distinct_findings(spark: SparkSession, root: str) -> DataFrame:
+def cve_host_spread(spark: SparkSession, root: str) -> DataFrame:
+    """The same over the reports of a landing folder."""
+    return cve_host_spread_of(findings_table(Landing(spark, root)))
+
+
+def distinct_findings_of(findings: DataFrame) -> DataFrame:
     """Repeated findings collapsed per tool, host, port, CVE and name, with occurrences and files."""
-    return findings_table(Landing(spark, root)).groupBy("tool", "host", "port", "cve", "name").agg(
+    return findings.groupBy("tool", "host", "port", "cve", "name").agg(
         F.count(F.lit(1)).alias("occurrences"),
         F.countDistinct("source_file").alias("files"),
         max_risk("risk").alias("max_risk"),
     )
 
 
+def distinct_findings(spark: SparkSession, root: str) -> DataFrame:
+    """The same over the reports of a landing folder."""
+    return distinct_findings_of(findings_table(Landing(spark, root)))
+
+
 def findings_filter_of(
     findings: DataFrame,
     hosts: Sequence[str],
@@ -145,6 +161,35 @@ def package_exposure(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+FIX = "Upgrade to version "
+
+
+def version_key(version: Column) -> Column:
+    """Orders versions by their runs of digits as whole numbers of any length, then by their text."""
+    runs = F.transform(F.regexp_extract_all(version, F.lit("[0-9]+"), F.lit(0)), lambda run: F.regexp_replace(run, "^0+", ""))
+    return F.struct(F.transform(runs, lambda run: F.struct(F.length(run), run)), version)
+
+
+def upgrade_plan_of(rows: DataFrame) -> DataFrame:
+    """Per scanned target and package, the highest version that fixes one of its vulnerabilities.
+
+    ``rows`` are container and dependency findings, whose remediation names the fixed version.
+    """
+    version = F.when(F.col("remediation") != "No fix available", F.regexp_replace("remediation", rf"\A{FIX}", ""))
+    fixable = F.col("version").isNotNull()
+    return rows.withColumn("version", version).groupBy("host", "name").agg(
+        F.max_by("version", F.when(fixable, version_key(F.col("version")))).alias("target_version"),
+        count_if(fixable).alias("fixable"),
+        count_if(~fixable).alias("unfixable"),
+        level_of_rank(F.min(F.when(fixable, risk_rank("risk")))).alias("max_risk"),
+    )
+
+
+def upgrade_plan(spark: SparkSession, root: str) -> DataFrame:
+    """The version to upgrade every vulnerable package of every scanned target to."""
+    return upgrade_plan_of(D.trivy(_docs(Landing(spark, root), "trivy")))
+
+
 def code_hotspot_files(spark: SparkSession, root: str) -> DataFrame:
     """Source files with the most code-scan findings, from the location in the evidence."""
     land = Landing(spark, root)
@@ -203,10 +248,10 @@ def status_word_mapping(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- compliance summaries
 
 
-def compliance_pass_rate(spark: SparkSession, root: str) -> DataFrame:
+def compliance_pass_rate_of(checks: DataFrame) -> DataFrame:
     """Passed, failed and warning checks and the pass rate per audited host and tool."""
     s = F.col("status")
-    agg = compliance_table(Landing(spark, root)).groupBy("tool", "host").agg(
+    agg = checks.groupBy("tool", "host").agg(
         count_if(s == "PASSED").alias("passed"),
         count_if(s == "FAILED").alias("failed"),
         count_if(s == "WARNING").alias("warning"),
@@ -215,9 +260,14 @@ def compliance_pass_rate(spark: SparkSession, root: str) -> DataFrame:
     return agg.withColumn("pass_rate", (F.col("passed") / total).cast("double"))
 
 
-def failed_controls_ranking(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
+def compliance_pass_rate(spark: SparkSession, root: str) -> DataFrame:
+    """The same over the reports of a landing folder."""
+    return compliance_pass_rate_of(compliance_table(Landing(spark, root)))
+
+
+def failed_controls_ranking_of(checks: DataFrame, k: int = 20) -> DataFrame:
     """The k controls that fail most often across all audited hosts."""
-    failed = compliance_table(Landing(spark, root)).where(F.col("status") == "FAILED")
+    failed = checks.where(F.col("status") == "FAILED")
     counts = failed.groupBy("name").agg(
         F.count(F.lit(1)).alias("failed"), F.countDistinct("host").alias("hosts")
     )
@@ -228,6 +278,11 @@ def failed_controls_ranking(spark: SparkSession, root: str, k: int = 20) -> Data
     )
 
 
+def failed_controls_ranking(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
+    """The same over the reports of a landing folder."""
+    return failed_controls_ranking_of(compliance_table(Landing(spark, root)), k)
+
+
 def compliance_default_risk(spark: SparkSession, root: str) -> DataFrame:
     """Compliance checks with a missing risk given MEDIUM, as the platform does on import."""
     return default_compliance_risk(compliance_table(Landing(spark, root)))

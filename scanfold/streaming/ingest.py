@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from scanfold.plans.history import build_gate, gated_files
 from scanfold.plans.load import compliance_table, findings_table
+from scanfold.plans.reports import compliance_pass_rate_of
 from scanfold.schemas import COMPLIANCE_TOOLS
 from scanfold.session import run_dir
 from scanfold.sources.tables import Landing
@@ -153,3 +154,8 @@ def stream_build_gate(spark: SparkSession, root: str) -> DataFrame:
 def stream_host_risk_counts(spark: SparkSession, root: str) -> DataFrame:
     """Findings per host and risk, kept current by a stream over the arriving uploads."""
     return read_host_risk_counts(spark, _run(spark, root, "host_risk_counts"))
+
+
+def stream_compliance_pass_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Pass rates per audited host and tool, kept current by a stream over the arriving audits."""
+    return compliance_pass_rate_of(read_output(spark, _run(spark, root, "compliance"), "compliance"))
