@@ -98,11 +98,6 @@ def trim_whitespace(c: str | Column) -> Column:
     return F.regexp_replace(col_of(c), r"(?U)\A\s+|\s+\z", "")
 
 
-def trim_spaces(c: str | Column) -> Column:
-    """Remove leading and trailing spaces only."""
-    return F.trim(col_of(c))
-
-
 # Patterns of an audit text: a title line, a blank line, the body and an "Actual Value:" block.
 # Lines are split at LF only; CR is an ordinary character.
 AUDIT_NAME = r"\A([^\n]*): \[[^\n]*\]"

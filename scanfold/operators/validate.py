@@ -130,13 +130,6 @@ def require_columns(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     return df
 
 
-def require_rows(df: DataFrame) -> DataFrame:
-    """Fail on an empty result (one cheap probe of the first row)."""
-    if df.isEmpty():
-        raise ValueError("no rows")
-    return df
-
-
 def record_counts(df: DataFrame, by: str | Sequence[str]) -> DataFrame:
     """Rows per value of ``by`` (for example per program or file), plus a total row with ``by`` null."""
     keys = [by] if isinstance(by, str) else list(by)

@@ -75,10 +75,6 @@ def csv_lines(
     return lines.join(files, "source_file").select("source_file", "row_no", "tool", *cells)
 
 
-def lines_of(lines: DataFrame, tool: str) -> DataFrame:
-    return lines.where(F.col("tool") == F.lit(tool)).drop("tool")
-
-
 def mapped_rows(uploads: DataFrame, rows: DataFrame, tool: str) -> DataFrame:
     """Rows of a mapped tool's export whose file has an accepted upload; repeated rows stay repeated."""
     return rows.join(accepted_file_names(uploads, [tool]), "source_file", "left_semi")

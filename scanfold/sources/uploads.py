@@ -73,18 +73,6 @@ def reader_sql(tool: str = "tool") -> str:
     return f"CASE {arms} END"
 
 
-def accepted_expr(tool: str = "tool", file_type: str = "file_type") -> Column:
-    return F.expr(accepted_sql(tool, file_type))
-
-
-def known_tool(tool: str = "tool") -> Column:
-    return F.expr(known_tool_sql(tool))
-
-
-def reader_expr(tool: str = "tool") -> Column:
-    return F.expr(reader_sql(tool))
-
-
 def route(uploads: DataFrame) -> DataFrame:
     """Add ``accepted``, ``reason`` and ``reader`` to every upload row."""
     accepted = accepted_sql()
