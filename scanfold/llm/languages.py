@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scanfold.llm.columns import Memo, append_columns, fold, hashed_share
+from scanfold.llm.columns import Memo, append_columns, fold
 
 #: First and last code points of scripts.
 SCRIPTS = {
@@ -31,6 +31,8 @@ BUCKETS = 1 << 16
 WORST, SWITCH = 4.0, 10.0
 WORDS = re.compile(r"[^\W\d_]+")
 UNKNOWN = "und"
+#: The hash that chooses texts to learn from has so many values.
+DRAWS = 1 << 48
 
 
 #: The bucket of a group of letters.
@@ -137,13 +139,15 @@ class LanguageModel:
         return self.languages[main], float(min(1.0, certainty)), spans
 
 
-def learn_languages(labelled: DataFrame, rows: int = 6000, key: str = "doc_id", text: str = "text", lang: str = "lang") -> LanguageModel:
-    """Learn from about ``rows`` of the labelled texts, chosen by a hash of ``key``; all, if there are fewer.
+def learn_languages(labelled: DataFrame, rows: int = 1500, key: str = "doc_id", text: str = "text", lang: str = "lang") -> LanguageModel:
+    """Learn from about ``rows`` labelled texts of each language, chosen by a hash of ``key``; all, where there are fewer.
 
-    Rows without text or language teach nothing.
+    So every labelled language is known, however rare it is. Rows without text or language teach nothing.
     """
-    usable = labelled.where(F.col(text).isNotNull() & F.col(lang).isNotNull())
-    sample = usable.where(hashed_share(key, min(1.0, rows / max(1, usable.count())), "languages"))
+    usable = labelled.where(F.col(text).isNotNull() & F.col(lang).isNotNull()).select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(lang).alias("lang"))
+    limits = usable.groupBy("lang").agg(F.ceil(DRAWS * F.least(F.lit(1.0), rows / F.count("*"))).alias("limit"))
+    drawn = F.pmod(F.xxhash64("key", F.lit("languages")), F.lit(DRAWS)) < F.col("limit")
+    sample = usable.join(F.broadcast(limits), "lang").where(drawn)
 
     def run(batches):
         counts: dict[tuple[str, str], Counter] = {}
@@ -156,7 +160,7 @@ def learn_languages(labelled: DataFrame, rows: int = 6000, key: str = "doc_id",
         for (language, script), seen in counts.items():
             yield pa.record_batch([[language] * len(seen), [script] * len(seen), pa.array(list(seen), pa.int64()), pa.array(list(seen.values()), pa.int64())], names=["lang", "script", "feature", "n"])
 
-    found = sample.select(lang, text).mapInArrow(run, "lang string, script string, feature long, n long")
+    found = sample.select("lang", "text").mapInArrow(run, "lang string, script string, feature long, n long")
     table = found.groupBy("lang", "script", "feature").agg(F.sum("n").alias("n")).toPandas()
     languages = sorted(table["lang"].unique())
     counts = np.zeros((BUCKETS, len(languages)))

@@ -60,6 +60,14 @@ def test_languages(docs):
     assert [s["lang"] for s in spans] == ["xx", "yy"] and abs(spans[0]["end"] - len(parts[0])) < 8
 
 
+def test_rare_languages_are_learned(spark, docs):
+    rare = spark.createDataFrame([(1000 + i, "γη νερο φως αερας", 0, "ww") for i in range(3)], SCHEMA)  # made-up texts
+    model = languages.learn_languages(docs.union(rare), rows=20)
+    assert model.languages == ["ww", *TONGUES]
+    assert model.identify("φως νερο γη")[:2] == ("ww", pytest.approx(1, abs=0.01))
+    assert languages.learn_languages(docs.limit(0)).languages == []
+
+
 @pytest.mark.parametrize("seed", [1, 2])
 def test_top_products(spark, monkeypatch, seed):
     monkeypatch.setattr(vector_search, "BLOCK", 50)
