@@ -15,7 +15,7 @@ common, the ``size - o + m`` rarest of each hold at least ``m`` common ones. The
    whole sets are compared. A block reports links that connect what it found, not every pair.
 4. Links are followed to the smallest document of each component.
 
-Documents with equal sets act as one. Sets are compared by 64-bit hashes of their shingles.
+Documents with equal sets act as one, and different texts of one document are sets of their own. Sets are compared by 64-bit hashes of their shingles.
 """
 
 from __future__ import annotations
@@ -120,7 +120,7 @@ def _content(value: pa.Scalar) -> bytes:
 
 
 def summarise(docs: DataFrame, words: int) -> DataFrame:
-    """A row for each document with its set's size and fingerprint, and one for each task with its two sketches."""
+    """A row for each document with its set's size and fingerprint and its text's hash, and one for each task with its two sketches."""
 
     def run(batches):
         counts = np.zeros(2 << SKETCH_BITS, np.int64)
@@ -129,12 +129,12 @@ def summarise(docs: DataFrame, words: int) -> DataFrame:
             for buckets in added:
                 np.add.at(counts, buckets, 1)
             yield pa.record_batch(
-                [batch.column(0), pa.array(list(map(len, sets)), pa.int64()), pa.array([fingerprint(s) if len(s) else None for s in sets], pa.int64()), pa.nulls(len(sets), pa.binary())],
-                names=["doc", "size", "node", "counts"],
+                [batch.column(0), pa.array(list(map(len, sets)), pa.int64()), pa.array([fingerprint(s) if len(s) else None for s in sets], pa.int64()), batch.column(2), pa.nulls(len(sets), pa.binary())],
+                names=["doc", "size", "node", "content", "counts"],
             )
-        yield pa.record_batch([pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()), pa.array([counts.tobytes()])], names=["doc", "size", "node", "counts"])
+        yield pa.record_batch([*[pa.nulls(1, pa.int64())] * 4, pa.array([counts.tobytes()])], names=["doc", "size", "node", "content", "counts"])
 
-    return docs.mapInArrow(run, "doc long, size long, node long, counts binary")
+    return docs.select("doc", "text", F.xxhash64("text")).mapInArrow(run, "doc long, size long, node long, content long, counts binary")
 
 
 def total_counts(summary: DataFrame) -> np.ndarray:
@@ -221,7 +221,7 @@ def with_partners(members: DataFrame, percent: int) -> DataFrame:
 
 
 def compared_blocks(docs: DataFrame, groups: DataFrame, nodes: DataFrame, rarity: Rarity, words: int, percent: int) -> DataFrame:
-    """``pivot, i, j, side, doc, found``: every set of a group in each pair of blocks that has it, rarest shingle first.
+    """``pivot, i, j, side, doc, node, found``: every set of a group in each pair of blocks that has it, rarest shingle first.
 
     ``nodes`` has the smallest document (``doc``) and the ``size`` of every fingerprint (``node``).
     """
@@ -243,15 +243,15 @@ def compared_blocks(docs: DataFrame, groups: DataFrame, nodes: DataFrame, rarity
                 found = shared.value.rarest_first(_content(text), words)
                 if len(found) and fingerprint(found) == node.as_py():
                     for place in places.as_py():
-                        rows.append(place | {"doc": doc.as_py(), "found": found.tobytes()})
+                        rows.append(place | {"doc": doc.as_py(), "node": node.as_py(), "found": found.tobytes()})
                         held += found.nbytes
                         if held >= 1 << 23:
                             yield pa.RecordBatch.from_pylist(rows, schema)
                             rows, held = [], 0
         yield pa.RecordBatch.from_pylist(rows, schema)
 
-    schema = pa.schema([("pivot", pa.int64()), ("i", pa.int32()), ("j", pa.int32()), ("side", pa.int32()), ("doc", pa.int64()), ("found", pa.binary())])
-    return docs.join(places, "doc").select("text", "doc", "node", "places").mapInArrow(run, "pivot long, i int, j int, side int, doc long, found binary")
+    schema = pa.schema([("pivot", pa.int64()), ("i", pa.int32()), ("j", pa.int32()), ("side", pa.int32()), ("doc", pa.int64()), ("node", pa.int64()), ("found", pa.binary())])
+    return docs.join(places, "doc").select("text", "doc", "node", "places").mapInArrow(run, "pivot long, i int, j int, side int, doc long, node long, found binary")
 
 
 def overlaps(sets: list[np.ndarray]) -> np.ndarray:
@@ -305,37 +305,34 @@ def linked(sets: list[np.ndarray], sides: np.ndarray, percent: int) -> np.ndarra
 
 
 def links(blocks: DataFrame, percent: int) -> DataFrame:
-    """``host, item``: documents that belong together have an ``item`` in common."""
+    """``host, item``: sets that belong together have an ``item`` in common. A host is a set's smallest document and its fingerprint."""
 
     def compare(rows):
-        docs, sides, found = zip(*{row[0]: row for row in rows}.values())
+        docs, nodes, sides, found = zip(*{row[1]: row for row in rows}.values())
         label = linked([np.frombuffer(f, np.uint64) for f in found], np.array(sides), percent)
         together = np.bincount(label, minlength=len(docs))[label] > 1
-        return pa.record_batch({"host": np.array(docs, np.int64)[together], "item": np.array(docs, np.int64)[label[together]]})
+        docs, nodes = np.array(docs, np.int64), np.array(nodes, np.int64)
+        hosts = pa.StructArray.from_arrays([pa.array(docs[together]), pa.array(nodes[together])], ["doc", "node"])
+        return pa.record_batch({"host": hosts, "item": nodes[label[together]]})
 
     def run(batches: Iterator[pa.RecordBatch]):
         current, rows = None, []
         for batch in batches:
-            for *key, side, doc, found in zip(*(column.to_pylist() for column in batch.columns)):
+            for *key, side, doc, node, found in zip(*(column.to_pylist() for column in batch.columns)):
                 if key != current:
                     if len(rows) > 1:
                         yield compare(rows)
                     current, rows = key, []
-                rows.append((doc, side, found))
+                rows.append((doc, node, side, found))
         if len(rows) > 1:
             yield compare(rows)
 
     key = ["pivot", "i", "j"]
-    return blocks.repartition(*key).sortWithinPartitions(*key, "doc").mapInArrow(run, "host long, item long").distinct()
+    return blocks.repartition(*key).sortWithinPartitions(*key, "doc", "node").mapInArrow(run, "host struct<doc:long,node:long>, item long").distinct()
 
 
-def near_copies(docs: DataFrame, words: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Group documents whose sets of ``words``-word shingles have a Jaccard similarity of ``percent`` % or more.
-
-    Returns ``key, n_shingles, component_id`` for every row of ``docs``: the set's size and the smallest
-    key that can be reached by links. A text without words has no shingles and no links. A row without
-    a key takes no part and has no component. Rows with the same key and text stay as many rows.
-    """
+def _grouped(docs: DataFrame, words: int, percent: int, key: str, text: str) -> DataFrame:
+    """``doc, size, node, content`` of every row, the smallest ``component`` document, and whether the row stands for it (``first``)."""
     spark = docs.sparkSession
     docs = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).cast("binary").alias("text"))
     path = run_dir(spark, "near-copies")
@@ -343,30 +340,43 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80, key: str = "
     summary = spark.read.parquet(path)
     counts = total_counts(summary)
     sets = summary.where("counts is null").drop("counts")
-    nodes = sets.where("doc is not null and node is not null").groupBy("node").agg(F.min("doc").alias("doc"), F.max("size").alias("size"))
+    least = F.min(F.struct("doc", "content"))
+    nodes = sets.where("doc is not null and node is not null").groupBy("node").agg(least.alias("least"), F.max("size").alias("size"))
     named = docs.where("doc is not null")
     rarity = Rarity.of(counts)
     owners = int(counts[: 1 << SKETCH_BITS].sum()) * (101 - percent) // 100 // OWNED + 1
     groups = pivot_groups(named, rarity, owners, words, percent).checkpoint()
-    edges = links(compared_blocks(named, groups, nodes, rarity, words, percent), percent)
-    labels = connected_components(edges, spark).withColumnRenamed("host", "doc")
-    components = nodes.join(labels, "doc", "left").select("node", F.coalesce("label", "doc").alias("component"))
+    edges = links(compared_blocks(named, groups, nodes.select("node", "least.doc", "size"), rarity, words, percent), percent)
+    labels = connected_components(edges, spark).select("host.node", "label")
+    components = nodes.drop("size").join(labels, "node", "left")
+    first = (F.struct("doc", "content") == F.col("least")) & (F.coalesce("label.node", "node") == F.col("node"))
     return sets.join(components, "node", "left").select(
-        F.col("doc").alias(key),
-        F.col("size").alias("n_shingles"),
-        F.when(F.col("doc").isNotNull(), F.coalesce("component", "doc")).alias("component_id"),
+        "doc", "size", "node", "content", F.when(F.col("doc").isNotNull(), F.coalesce("label.doc", "least.doc", "doc")).alias("component"), first.alias("first")
     )
 
 
+def near_copies(docs: DataFrame, words: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """Group documents whose sets of ``words``-word shingles have a Jaccard similarity of ``percent`` % or more.
+
+    Returns ``key, n_shingles, component_id`` for every row of ``docs``: the set's size and the smallest
+    key that can be reached by links. A text without words has no shingles and no links. A row without
+    a key takes no part and has no component. Rows with the same key and text stay as many rows, and
+    different texts with the same key are not linked by it.
+    """
+    return _grouped(docs, words, percent, key, text).select(F.col("doc").alias(key), F.col("size").alias("n_shingles"), F.col("component").alias("component_id"))
+
+
 def without_near_copies(docs: DataFrame, words: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with the document of the smallest key of each group of near copies, once if it is repeated.
 
-    Documents without words stay, and so do rows without a key, once for each text.
+    Documents without words stay, and so do rows without a key, once for each text. Where a key has several
+    texts, each stays or goes by its own group.
     """
-    found = near_copies(docs, words, percent, key, text)
-    copies = found.where(F.col("component_id") != F.col(key)).select(key).distinct()
-    same = Window.partitionBy(key, F.xxhash64(text)).orderBy(F.lit(1))
-    kept = docs.join(copies, key, "left_anti").select(*(docs[c] for c in docs.columns))
+    found = _grouped(docs, words, percent, key, text)
+    copies = found.where("doc is not null and node is not null and not first").select("doc", "content").distinct()
+    content = F.xxhash64(docs[text].cast("binary"))
+    kept = docs.join(copies, (docs[key].cast("long") == copies["doc"]) & (content == copies["content"]), "left_anti")
+    same = Window.partitionBy(key, F.xxhash64(F.col(text).cast("binary"))).orderBy(F.lit(1))
     return kept.withColumn("repeat of the row", F.row_number().over(same)).where("`repeat of the row` = 1").drop("repeat of the row")
 
 
