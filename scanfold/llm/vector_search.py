@@ -85,6 +85,11 @@ class Best:
         self.worst[rows] = np.maximum(self.worst[rows], self.scores[rows, -1])
 
 
+def margin(size):
+    """What rounding can take from a bound, at most, whose terms add up to no more than ``size`` without their signs."""
+    return size * 1e-9 + 1e-6
+
+
 def search(queries: np.ndarray, query_tree: Node, vectors: np.ndarray, ids: np.ndarray, tree: Node, best: Best) -> None:
     """Walk both trees and collect each query's best scores in ``best``."""
     sizes, lengths = np.sqrt((queries**2).sum(1)), np.sqrt((vectors**2).sum(1))
@@ -92,7 +97,7 @@ def search(queries: np.ndarray, query_tree: Node, vectors: np.ndarray, ids: np.n
     while waiting:
         a, b = waiting.pop()
         bound = queries[a.centre] @ vectors[b.centre] + sizes[a.centre] * b.radius + lengths[b.centre] * a.radius + a.radius * b.radius
-        if bound * (1 + 1e-9) + 1e-6 < best.worst[a.rows].min():
+        if bound + margin((sizes[a.centre] + a.radius) * (lengths[b.centre] + b.radius)) < best.worst[a.rows].min():
             continue
         if not a.children and not b.children:
             best.add(a.rows, ids[b.rows], queries[a.rows] @ vectors[b.rows].T)
@@ -153,8 +158,10 @@ def top_products(vectors: DataFrame, is_query: F.Column, k: int = 5, key: str =
             best = Best(own, np.full(len(own), -np.inf), k)
             for start in range(0, len(ids), 1024):
                 best.add(np.arange(len(own)), ids[start : start + 1024], queries @ points[start : start + 1024].T)
-            reach = queries @ middle[names].T + np.sqrt((queries**2).sum(1))[:, None] * radii
-            rows, columns = np.nonzero(reach * (1 + 1e-9) + 1e-6 >= best.worst[:, None])
+            sizes = np.sqrt((queries**2).sum(1))[:, None]
+            reach = queries @ middle[names].T + sizes * radii
+            reach += margin(sizes * (np.sqrt((middle[names] ** 2).sum(1)) + radii))
+            rows, columns = np.nonzero(reach >= best.worst[:, None])
             copies = blocks[columns]
             rows, columns = np.repeat(rows, copies), np.repeat(columns, copies)
             block = np.arange(len(rows)) - np.repeat(np.cumsum(copies) - copies, copies)

@@ -83,3 +83,10 @@ def test_top_products(spark, monkeypatch, seed):
         expected += [(query, rank, i, scores[i]) for rank, i in enumerate(best, 1)]
     assert sorted(map(tuple, got)) == expected
     assert vector_search.top_products(table.limit(0), F.lit(True)).count() == 0
+
+
+def test_top_products_below_zero(spark):
+    points = [[100], [-10], [-20], [-40], [-60], [-80]]
+    table = spark.createDataFrame(list(enumerate(points)), "vec_id long, vector array<long>")
+    got = vector_search.top_products(table, F.col("vec_id") == 0).orderBy("rank").collect()
+    assert [(r["vec_id"], r["score"]) for r in got] == [(1, -1000), (2, -2000), (3, -4000), (4, -6000), (5, -8000)]
