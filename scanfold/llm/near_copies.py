@@ -154,7 +154,10 @@ def total_counts(summary: DataFrame) -> np.ndarray:
 
 
 def pivot_groups(docs: DataFrame, rarity: Rarity, owners: int, words: int, percent: int) -> DataFrame:
-    """``pivot, node, shared``: sets that share so many of their rarest shingles with others, by the first set that has them."""
+    """``pivot, node, shared``: sets that share so many of their rarest shingles with others, by the first set that has them.
+
+    Packed rows meet in sorted order, so a task that runs again finds the same pivots, in whatever order its input arrives.
+    """
     parts = max(docs.sparkSession.sparkContext.defaultParallelism, owners)
     shared = docs.sparkSession.sparkContext.broadcast(rarity)
 
@@ -204,7 +207,8 @@ def pivot_groups(docs: DataFrame, rarity: Rarity, owners: int, words: int, perce
                 yield pa.record_batch({"pivot": pairs[0], "node": pairs[1], "shared": shared})
 
     packed = docs.mapInArrow(send, "part long, tokens binary, nodes binary")
-    return packed.repartition(parts, "part").select("tokens", "nodes").mapInArrow(meet, "pivot long, node long, shared long").groupBy("pivot", "node").agg(F.sum("shared").alias("shared"))
+    sent = packed.repartition(parts, "part").select("tokens", "nodes").sortWithinPartitions("nodes", "tokens")
+    return sent.mapInArrow(meet, "pivot long, node long, shared long").groupBy("pivot", "node").agg(F.sum("shared").alias("shared"))
 
 
 def with_partners(members: DataFrame, percent: int) -> DataFrame:
