@@ -24,6 +24,8 @@ from scanfold.llm.columns import append_columns
 WIDTH = 10
 #: Characters of benchmark text in one block.
 BLOCK_CHARS = 1 << 21
+#: A short item's words tell nothing if they would meet in their order so many times by chance, in all documents.
+BY_CHANCE = 0.001
 #: A-Z become a-z; ASCII characters other than letters and digits become spaces.
 WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if chr(b).isalnum() or b > 127 else 32 for b in range(256))
 
@@ -48,6 +50,12 @@ class Windows:
         self.windows = list(found)
         self.owners = [sorted(owners) for owners in found.values()]
 
+    def telling(self, counts: np.ndarray, total: int, width: int) -> Windows:
+        """Leave out short items that documents of ``total`` words may well hold by chance."""
+        kept = [len(w) >= width or total * np.prod(counts[list(w)] / max(1, total)) < BY_CHANCE for w in self.windows]
+        self.windows, self.owners = ([x for x, keep in zip(part, kept) if keep] for part in (self.windows, self.owners))
+        return self
+
     def order(self, counts: np.ndarray) -> Windows:
         """Choose each window's rarest word, by the counts of all documents' words."""
         keys = [min(range(len(w)), key=lambda i: (counts[w[i]], i)) for w in self.windows]
@@ -81,8 +89,8 @@ class Windows:
         return starts, rows
 
 
-def word_counts(docs: DataFrame, windows: Windows, text: str) -> np.ndarray:
-    """How often the items' words occur in all documents."""
+def word_counts(docs: DataFrame, windows: Windows, text: str) -> tuple[np.ndarray, int]:
+    """How often the items' words occur in all documents, and how many words these have."""
     shared = docs.sparkSession.sparkContext.broadcast(windows.numbers)
 
     def run(batches):
@@ -92,13 +100,13 @@ def word_counts(docs: DataFrame, windows: Windows, text: str) -> np.ndarray:
             for value in batch.column(0):
                 words = words_of(value.as_py())
                 counts += np.bincount(np.fromiter((numbers.get(w, -1) for w in words), np.int64, len(words)) + 1, minlength=len(counts))
-        seen = np.flatnonzero(counts[1:])
-        yield pa.record_batch({"word": seen, "n": counts[1:][seen]})
+        seen = np.flatnonzero(counts)
+        yield pa.record_batch({"word": seen, "n": counts[seen]})
 
     sums = docs.select(F.col(text).cast("binary")).mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n")).toArrow()
-    counts = np.zeros(len(windows.numbers), np.int64)
+    counts = np.zeros(len(windows.numbers) + 1, np.int64)
     counts[sums[0].to_numpy()] = sums[1].to_numpy()
-    return counts
+    return counts[1:], int(counts.sum())
 
 
 def _blocks(benchmark: DataFrame, item: str, text: str) -> Iterator[list[tuple[str, bytes]]]:
@@ -125,18 +133,22 @@ def merged_ranges(ranges: F.Column) -> F.Column:
     return F.aggregate(F.array_sort(ranges), F.expr("cast(array() as array<struct<start:long,end:long>>)"), add)
 
 
-def mark_benchmark(docs: DataFrame, benchmark: DataFrame, width: int = WIDTH, text: str = "text", item: str = "item_id", item_text: str = "text") -> DataFrame:
+def mark_benchmark(docs: DataFrame, benchmark: DataFrame, width: int = WIDTH, text: str = "text", item: str = "item_id", item_text: str = "text", telling: bool = False) -> DataFrame:
     """``docs`` with what each text has in common with benchmark items.
 
     Adds ``n_words``; ``hits``, the sorted ranges of words (``start``, ``end`` exclusive, from 0) that lie
     in occurrences of windows; and ``items``, the sorted ids of items with such windows. Existing
     columns of these names are replaced. A null or empty text has no words, and an item without id,
-    text or words has no windows.
+    text or words has no windows. With ``telling``, items shorter than ``width`` count only if their words
+    are too rare to meet by chance.
     """
 
     def passed(docs: DataFrame, block: list[tuple[str, bytes]]) -> DataFrame:
         windows = Windows(block, width)
-        shared = docs.sparkSession.sparkContext.broadcast(windows.order(word_counts(docs, windows, text)))
+        counts, total = word_counts(docs, windows, text)
+        if telling:
+            windows.telling(counts, total, width)
+        shared = docs.sparkSession.sparkContext.broadcast(windows.order(counts))
 
         def make():
             index = shared.value
@@ -171,8 +183,11 @@ def mark_benchmark(docs: DataFrame, benchmark: DataFrame, width: int = WIDTH, te
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
-    """The documents that hold no window of any benchmark item, with their own columns."""
-    found = mark_benchmark(docs.select(F.struct("*").alias("row"), F.col(text).alias("text")), benchmark)
+    """The documents that hold no window of any benchmark item, with their own columns.
+
+    A short item of common words is no sign of a benchmark, so it removes nothing.
+    """
+    found = mark_benchmark(docs.select(F.struct("*").alias("row"), F.col(text).alias("text")), benchmark, telling=True)
     return found.where(F.size("hits") == 0).select("row.*")
 
 
