@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -42,8 +43,36 @@ def append_columns(
 
 
 def hashed_share(column: str, share: float, seed: str) -> F.Column:
-    """True for about ``share`` of the values of ``column``, the same ones in every run."""
-    return F.pmod(F.xxhash64(F.col(column), F.lit(seed)), F.lit(1_000_000)) < int(share * 1_000_000)
+    """True for about ``share`` of the values of ``column``, the same ones in every run; shares down to 1e-15 count."""
+    return F.shiftrightunsigned(F.xxhash64(F.col(column), F.lit(seed)), 11) < int(share * 2**53)
+
+
+def some_rows(df: DataFrame, rows: int, total: int) -> DataFrame:
+    """``rows`` rows of the ``total`` ones in ``df``, drawn evenly, or all if there are fewer."""
+    return df.where(F.rand(7) < 2 * rows / max(1, total)).orderBy(F.rand(8)).limit(rows)
+
+
+def matrix(column: pa.Array) -> np.ndarray:
+    """A list column whose lists have one length, as rows of a matrix."""
+    return column.flatten().to_numpy(zero_copy_only=False).astype(float).reshape(len(column), -1)
+
+
+def lists(rows: np.ndarray) -> pa.Array:
+    """The rows of a matrix as a list column."""
+    return pa.ListArray.from_arrays(np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1], rows.reshape(-1))
+
+
+def finite(vector: str) -> F.Column:
+    """True if the array neither is null or empty nor holds a null, NaN or infinite number."""
+    return (F.size(vector) > 0) & ~F.exists(vector, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
+
+
+def usable_vectors(table: DataFrame, vector: str) -> tuple[DataFrame, int, int]:
+    """The rows of ``table`` whose ``vector`` is ``finite`` and has the most common length, that length, and their number."""
+    whole = table.where(finite(vector))
+    widths = whole.groupBy(F.size(vector).alias("width")).count().orderBy(F.desc("count"), "width").limit(1).collect()
+    width, total = widths[0] if widths else (0, 0)
+    return whole.where(F.size(vector) == width), width, total
 
 
 def fold(key: str, folds: int) -> F.Column:

@@ -1,115 +1,46 @@
 """Exact search for the largest inner products, with cover trees over queries and vectors.
 
-Vectors are grouped by their nearest of a few sampled centres, and large groups are cut into blocks of
-bounded size. A query goes to a block only if the group's covering radius lets some vector there reach the
-query's worst score so far, which starts with its best scores in the sample. In a block, one cover tree
-indexes the vectors and one the queries. Both are walked together: for nodes with centres ``q`` and ``x``
-and covering radii ``r`` and ``s`` no pair scores above ``q.x + |q| s + |x| r + r s``, so the pair of nodes
-is dropped if every query below has ``k`` better scores.
+A query goes to a block of vectors only if the covering radius of the block's group lets some vector there
+reach the query's worst score so far, which starts with its best scores in a sample. In a block, one cover
+tree indexes the vectors and one the queries. Both are walked together: for nodes with centres ``q`` and
+``x`` and covering radii ``r`` and ``s`` no pair scores above ``q.x + |q| s + |x| r + r s``, so the pair of
+nodes is dropped if every query below has ``k`` better scores.
 
 All scores are inner products of whole numbers, which are exact up to 2 ** 53.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from scanfold.llm.columns import hashed_share
-
-CENTRES, SAMPLE, BLOCK, LEAF, QUERIES = 64, 4096, 8192, 64, 2048
-
-
-@dataclass
-class Node:
-    """A cover-tree node: all ``rows`` lie within ``radius`` of the row ``centre``."""
-
-    centre: int
-    rows: np.ndarray
-    radius: float
-    children: list[Node] = field(default_factory=list)
+from scanfold.llm.columns import finite, lists, matrix, some_rows, usable_vectors
+from scanfold.llm.cover_trees import SAMPLE, Best, Node, cover_tree, margin, place, search_blocks
 
 
-def cover_tree(vectors: np.ndarray) -> Node:
-    """A tree in which the centres of a node's children are over half its radius apart and cover all its rows."""
-
-    def node(centre: int, rows: np.ndarray, distances: np.ndarray) -> Node:
-        return Node(centre, rows, float(distances.max()) * (1 + 1e-12))
-
-    def distance(rows: np.ndarray, centre: int) -> np.ndarray:
-        return np.sqrt(((vectors[rows] - vectors[centre]) ** 2).sum(1))
-
-    everything = np.arange(len(vectors))
-    root = node(0, everything, distance(everything, 0))
-    waiting = [root]
-    while waiting:
-        parent = waiting.pop()
-        if len(parent.rows) <= LEAF or not parent.radius:
-            continue
-        rest = parent.rows
-        centre = parent.centre
-        while len(rest):
-            distances = distance(rest, centre)
-            near = distances <= parent.radius / 2
-            parent.children.append(node(centre, rest[near], distances[near]))
-            rest = rest[~near]
-            centre = rest[0] if len(rest) else -1
-        waiting += parent.children
-    return root
-
-
-class Best:
-    """The ``k`` best scores of some queries, ties to the smaller id; a query's own vector does not count."""
-
-    def __init__(self, queries: np.ndarray, worst: np.ndarray, k: int):
-        self.queries, self.worst, self.k = queries, worst, k
-        self.scores = np.full((len(queries), k), -np.inf)
-        self.ids = np.full((len(queries), k), np.iinfo(np.int64).max)
-
-    def add(self, rows: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
-        """Take in ``scores`` of the queries ``rows`` with the vectors ``ids``."""
-        scores = np.where(self.queries[rows, None] == ids, -np.inf, scores)
-        hopeful = (scores >= self.worst[rows, None]).any(1) & (scores > -np.inf).any(1)
-        if not hopeful.any():
-            return
-        rows, scores = rows[hopeful], scores[hopeful]
-        all_scores = np.hstack([self.scores[rows], scores])
-        all_ids = np.hstack([self.ids[rows], np.broadcast_to(ids, scores.shape)])
-        order = np.lexsort((all_ids, -all_scores))[:, : self.k]
-        self.scores[rows] = np.take_along_axis(all_scores, order, 1)
-        self.ids[rows] = np.take_along_axis(all_ids, order, 1)
-        self.worst[rows] = np.maximum(self.worst[rows], self.scores[rows, -1])
-
-
-def margin(size):
-    """What rounding can take from a bound, at most, whose terms add up to no more than ``size`` without their signs."""
-    return size * 1e-9 + 1e-6
-
-
-def search(queries: np.ndarray, query_tree: Node, vectors: np.ndarray, ids: np.ndarray, tree: Node, best: Best) -> None:
-    """Walk both trees and collect each query's best scores in ``best``."""
+def search(queries: np.ndarray, names: np.ndarray, least: np.ndarray, vectors: np.ndarray, ids: np.ndarray, tree: Node, k: int) -> Best:
+    """Each query's ``k`` best scores among the vectors that reach its ``least``; the id in ``names`` is its own and does not count."""
+    best = Best(len(queries), k)
     sizes, lengths = np.sqrt((queries**2).sum(1)), np.sqrt((vectors**2).sum(1))
-    waiting = [(query_tree, tree)]
+    waiting = [(cover_tree(queries), tree)]
     while waiting:
         a, b = waiting.pop()
         bound = queries[a.centre] @ vectors[b.centre] + sizes[a.centre] * b.radius + lengths[b.centre] * a.radius + a.radius * b.radius
-        if bound + margin((sizes[a.centre] + a.radius) * (lengths[b.centre] + b.radius)) < best.worst[a.rows].min():
+        bound += margin((sizes[a.centre] + a.radius) * (lengths[b.centre] + b.radius))
+        if bound < np.maximum(least[a.rows], best.worst[a.rows]).min():
             continue
         if not a.children and not b.children:
-            best.add(a.rows, ids[b.rows], queries[a.rows] @ vectors[b.rows].T)
+            scores = queries[a.rows] @ vectors[b.rows].T
+            scores[(scores < least[a.rows, None]) | (names[a.rows, None] == ids[b.rows])] = -np.inf
+            best.add(a.rows, ids[b.rows], scores)
         elif b.children and (not a.children or b.radius >= a.radius):
             likely = sorted(b.children, key=lambda child: queries[a.centre] @ vectors[child.centre])
             waiting += [(a, child) for child in likely]
         else:
             waiting += [(child, b) for child in a.children]
-
-
-def _matrix(column: pa.Array) -> np.ndarray:
-    return column.flatten().to_numpy(zero_copy_only=False).astype(float).reshape(len(column), -1)
+    return best
 
 
 def top_products(vectors: DataFrame, is_query: F.Column, k: int = 5, key: str = "vec_id", vector: str = "vector") -> DataFrame:
@@ -121,98 +52,52 @@ def top_products(vectors: DataFrame, is_query: F.Column, k: int = 5, key: str =
     and at most one query, to which none of them is a candidate.
     """
     spark = vectors.sparkSession
-    usable = vectors.select(F.col(key).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("vector"), F.coalesce(is_query, F.lit(False)).alias("query"))
-    usable = usable.where(F.col("id").isNotNull() & F.col("vector").isNotNull() & ~F.exists("vector", lambda x: x.isNull()))
-    widths = usable.groupBy(F.size("vector").alias("width")).count().orderBy(F.desc("count"), "width").collect()
-    width, total = (widths[0][0], widths[0][1]) if widths else (0, 0)
-    usable = usable.where(F.size("vector") == width)
-    sample = usable.where(hashed_share("id", min(1.0, SAMPLE / max(1, total)), "centres")).orderBy("id").select("id", "vector").toArrow().combine_chunks()
-    if not total or not len(sample):
+    named = vectors.select(F.col(key).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("vector"), F.coalesce(is_query, F.lit(False)).alias("query"))
+    usable, _, total = usable_vectors(named.where("id is not null"), "vector")
+    if not total:
         return spark.createDataFrame([], f"query_id long, rank int, `{key}` long, score long")
-    known, known_ids = _matrix(sample["vector"].combine_chunks()), sample["id"].to_numpy()
-    centres = known[:1]
-    nearest = ((known - centres[0]) ** 2).sum(1)
-    while len(centres) < CENTRES and nearest.max() > 0:
-        centres = np.vstack([centres, known[nearest.argmax()]])
-        nearest = np.minimum(nearest, ((known - centres[-1]) ** 2).sum(1))
-    fixed = spark.sparkContext.broadcast((centres, known, known_ids))
-
-    def group(batches):
-        for batch in batches:
-            points, middle = _matrix(batch.column(1)), fixed.value[0]
-            squares = np.maximum((points**2).sum(1)[:, None] - 2 * points @ middle.T + (middle**2).sum(1), 0)
-            found = squares.argmin(1)
-            yield pa.record_batch([*batch.columns, pa.array(found), pa.array(np.sqrt(squares[np.arange(len(found)), found]))], names=["id", "vector", "query", "group", "distance"])
-
-    grouped = usable.mapInArrow(group, "id long, vector array<double>, query boolean, group long, distance double")
-    groups = {r["group"]: (r["count"], r["radius"]) for r in grouped.groupBy("group").agg(F.count("*").alias("count"), F.max("distance").alias("radius")).collect()}
-    placed = grouped.withColumn("block", F.pmod(F.xxhash64("id"), F.element_at(F.create_map(*[F.lit(x) for g, (n, _) in groups.items() for x in (g, n // BLOCK + 1)]), F.col("group"))))
+    sample = some_rows(usable.select("id", "vector"), SAMPLE, total).toArrow().sort_by("id").combine_chunks()
+    known, known_ids = matrix(sample["vector"].combine_chunks()), sample["id"].to_numpy()
+    placed, level = place(usable.select("id", "vector"), known, total)
 
     def send(batches):
-        middle, points, ids = fixed.value
-        names = np.array(sorted(groups))
-        radii = np.array([groups[g][1] for g in names])
-        blocks = np.array([groups[g][0] // BLOCK + 1 for g in names])
+        lengths = np.sqrt((level.centres**2).sum(1))
         for batch in batches:
-            queries, own = _matrix(batch.column(1)), batch.column(0).to_numpy()
-            best = Best(own, np.full(len(own), -np.inf), k)
-            for start in range(0, len(ids), 1024):
-                best.add(np.arange(len(own)), ids[start : start + 1024], queries @ points[start : start + 1024].T)
-            sizes = np.sqrt((queries**2).sum(1))[:, None]
-            reach = queries @ middle[names].T + sizes * radii
-            reach += margin(sizes * (np.sqrt((middle[names] ** 2).sum(1)) + radii))
-            rows, columns = np.nonzero(reach >= best.worst[:, None])
-            copies = blocks[columns]
-            rows, columns = np.repeat(rows, copies), np.repeat(columns, copies)
-            block = np.arange(len(rows)) - np.repeat(np.cumsum(copies) - copies, copies)
-            yield pa.record_batch([pa.array(names[columns]), pa.array(block), batch.column(0).take(pa.array(rows)), batch.column(1).take(pa.array(rows)), pa.array(best.worst[rows])], names=["group", "block", "id", "vector", "worst"])
-
-    asked = usable.where("query").dropDuplicates(["id"]).select("id", "vector").mapInArrow(send, "group long, block long, id long, vector array<double>, worst double")
-    rows = placed.select("group", "block", "id", "vector", F.lit(None).cast("double").alias("worst")).union(asked)
-
-    def answer(batches):
-        block, held, questions, tree = None, [], [], None
-
-        def found():
-            ids, points, worst = (np.concatenate(part) for part in zip(*questions))
-            best = Best(ids, worst, k)
-            search(points, cover_tree(points), tree[0], tree[1], tree[2], best)
-            row, place = np.nonzero(best.scores > -np.inf)
-            return pa.record_batch({"query_id": ids[row], "id": best.ids[row, place], "score": best.scores[row, place].astype(np.int64)})
-
-        for batch in batches:
-            places = np.stack([batch.column(0).to_numpy(), batch.column(1).to_numpy()], 1)
-            asks = ~np.isnan(batch.column(4).to_numpy(zero_copy_only=False).astype(float))
-            changes = np.flatnonzero((np.diff(places, axis=0) != 0).any(1) | (np.diff(asks.astype(int)) != 0)) + 1
-            for start, end in zip([0, *changes], [*changes, len(places)]):
-                if tuple(places[start]) != block:
-                    if questions and tree:
-                        yield found()
-                    block, held, questions, tree = tuple(places[start]), [], [], None
-                part = batch.slice(start, end - start)
-                ids, points = part.column(2).to_numpy(), _matrix(part.column(3))
-                if not asks[start]:
-                    held.append((ids, points))
-                    continue
-                if tree is None and held:
-                    everything = [np.concatenate(part) for part in zip(*held)]
-                    tree = everything[1], everything[0], cover_tree(everything[1])
-                questions.append((ids, points, part.column(4).to_numpy()))
-                if tree and sum(len(q[0]) for q in questions) >= QUERIES:
-                    yield found()
-                    questions = []
-        if questions and tree:
-            yield found()
-
-    parts = max(spark.sparkContext.defaultParallelism, sum(n // BLOCK + 1 for n, _ in groups.values()) // 4)
-    scored = rows.repartition(parts, "group", "block").sortWithinPartitions("group", "block", F.col("worst").isNotNull(), "id").mapInArrow(answer, "query_id long, id long, score long")
+            for start in range(0, batch.num_rows, 1024):
+                part = batch.slice(start, 1024)
+                names, queries = part.column(0).to_numpy(), matrix(part.column(1))
+                scores = queries @ known.T
+                scores[names[:, None] == known_ids] = -np.inf
+                best = Best(len(queries), k)
+                best.add(np.arange(len(queries)), known_ids, scores)
+                sizes = np.sqrt((queries**2).sum(1))[:, None]
+                reach = queries @ level.centres.T + sizes * level.radii + margin(sizes * (lengths + level.radii))
+                rows, blocks = level.visits(reach >= best.worst[:, None])
+                yield pa.record_batch({"block": blocks, "id": names[rows], "vector": lists(queries[rows]), "least": best.worst[rows]})
+
+    asked = usable.where("query").dropDuplicates(["id"]).select("id", "vector").mapInArrow(send, "block long, id long, vector array<double>, least double")
+
+    def build(table):
+        points = matrix(table["vector"].combine_chunks())
+        return points, table["id"].to_numpy(), cover_tree(points)
+
+    def answer(index, table):
+        names = table["id"].to_numpy()
+        best = search(matrix(table["vector"].combine_chunks()), names, table["least"].to_numpy(), *index, k)
+        row, place = np.nonzero(best.scores > -np.inf)
+        return pa.table({"query_id": names[row], "id": best.ids[row, place], "score": best.scores[row, place].astype(np.int64)})
+
+    scored = search_blocks(placed, asked, int(level.blocks.sum()), build, answer, "query_id long, id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", F.col("id").alias(key), "score")
 
 
+def in_steps(vector: str, steps: int) -> F.Column:
+    """Every number in whole steps, of which one has ``steps``, rounded down."""
+    return F.transform(vector, lambda x: F.floor(x.cast("double") * steps))
+
+
 def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """The five largest inner products of every fiftieth embedding with all others, in steps of 1/256."""
-    table = spark.read.parquet(f"{root}/embeddings.parquet")
-    finite = ~F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
-    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
-    return top_products(table.where(finite).select("vec_id", whole.alias("vector")), F.col("vec_id") % 50 == 0)
+    table = spark.read.parquet(f"{root}/embeddings.parquet").where(finite("embedding"))
+    return top_products(table.select("vec_id", in_steps("embedding", 256).alias("vector")), F.col("vec_id") % 50 == 0)

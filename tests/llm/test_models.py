@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from scanfold.llm import languages, quality, toxic_spans, vector_search
+from scanfold.llm import cover_trees, languages, quality, toxic_spans, vector_search
 
 SCHEMA = "doc_id long, text string, label int, lang string"
 TONGUES = {"xx": "ka lo mi tuna seko rila", "yy": "grof schnit blark wuzz dremp plonk", "zz": "дом река мир лес"}
@@ -70,7 +70,7 @@ def test_rare_languages_are_learned(spark, docs):
 
 @pytest.mark.parametrize("seed", [1, 2])
 def test_top_products(spark, monkeypatch, seed):
-    monkeypatch.setattr(vector_search, "BLOCK", 50)
+    monkeypatch.setattr(cover_trees, "BLOCK", 50)
     chance = np.random.default_rng(seed)
     points = np.vstack([chance.integers(-40, 40, (300, 6)), np.tile(chance.integers(-40, 40, (1, 6)), (150, 1))])
     table = spark.createDataFrame([(i, [int(x) for x in p], i) for i, p in enumerate(points)], "vec_id long, vector array<long>, rank long")
