@@ -20,7 +20,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scanfold.llm.columns import Memo, append_columns
+from scanfold.llm.columns import Memo, append_columns, take_over
 
 #: How the vocabularies' texts are cut into pieces before encoding.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -90,6 +90,11 @@ class PrefixEncoder:
     def encode(self, text: str) -> np.ndarray:
         return np.frombuffer(b"".join(map(self.pieces.__getitem__, self.pattern.findall(text))), np.int32)
 
+    def forget(self) -> None:
+        """Drop what was worked out for single pieces and prefixes."""
+        for known in (self.pieces, self.last, self.apart):
+            known.clear()
+
     def decode(self, ids: list[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
 
@@ -136,6 +141,7 @@ def encode_texts(docs: DataFrame, ranks: str | None = None, text: str = "text",
 
     def make():
         encode = encoder(content.value).encode
+        take_over(encoder(content.value).forget)
 
         def compute(texts):
             rows = [encode(t or "") for t in texts.to_pylist()]

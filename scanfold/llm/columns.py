@@ -80,6 +80,17 @@ def fold(key: str, folds: int) -> F.Column:
     return F.crc32(F.col(key).cast("string").cast("binary")) % folds
 
 
+_forget: Callable[[], None] | None = None
+
+
+def take_over(forget: Callable[[], None]) -> None:
+    """Call ``forget`` when another step starts in this worker process, so that its tables make room for the next one's."""
+    global _forget
+    if _forget is not None and _forget != forget:
+        _forget()
+    _forget = forget
+
+
 class Memo(dict):
     """A dictionary of computed values that starts anew when it holds ``limit`` entries."""
 

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scanfold.llm.columns import Memo, append_columns, fold
+from scanfold.llm.columns import Memo, append_columns, fold, take_over
 
 #: First and last code points of scripts.
 SCRIPTS = {
@@ -80,6 +80,11 @@ class LanguageModel:
         total[[not any(map(str.isalpha, word)) for word in words]] = np.nan
         return total
 
+    def forget(self) -> None:
+        """Drop what was worked out for single words."""
+        self.numbers.clear()
+        self.scores = self.scores[:1024].copy()
+
     def numbered(self, words: list[str]) -> np.ndarray:
         """Rows of ``scores`` for the words."""
         if len(self.numbers) > 1 << 19:
@@ -184,7 +189,8 @@ def mark_languages(docs: DataFrame, model: LanguageModel, text: str = "text") ->
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def make():
-        identify = shared.value.identify  # one model, with the words it knows, for the life of a worker
+        identify = shared.value.identify  # one model for the life of a worker, which knows more and more words
+        take_over(shared.value.forget)
         span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("lang", pa.string())]))
 
         def compute(texts):

@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from scanfold.llm.columns import Memo
+from scanfold.llm.columns import Memo, take_over
 from scanfold.plans.graph import connected_components
 from scanfold.session import run_dir
 
@@ -44,7 +44,7 @@ MOST_SHARED = 8
 CHANCE = 14
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
-_words = Memo(lambda word: int.from_bytes(hashlib.blake2b(word, digest_size=8).digest(), "little"))
+_words = Memo(lambda word: int.from_bytes(hashlib.blake2b(word, digest_size=8).digest(), "little"), 1 << 17)
 
 
 def _runs(text: bytes, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -123,6 +123,7 @@ def summarise(docs: DataFrame, words: int) -> DataFrame:
     """A row for each document with its set's size and fingerprint and its text's hash, and one for each task with its two sketches."""
 
     def run(batches):
+        take_over(_words.clear)
         counts = np.zeros(2 << SKETCH_BITS, np.int64)
         for batch in batches:
             sets, added = zip(*(_counted(_content(text), words) for text in batch.column(1))) if batch.num_rows else ((), ())

@@ -28,59 +28,54 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scanfold.llm.columns import append_columns
+from scanfold.llm.columns import Memo, append_columns, take_over
 from scanfold.session import run_dir
 
 STEP = 64
 BLOCK_IDS = 1 << 16
 LIMIT = 18
-#: Words that a worker remembers.
-KNOWN = 3 << 18
-
 
 class WordTokenizer:
-    """Encodes texts with a vocabulary whose pieces never hold white space, one distinct word at a time."""
+    """Encodes texts with a vocabulary whose pieces never hold white space, one distinct word at a time.
+
+    Most words are letters with some closing marks, which form pieces of their own. The letters go straight
+    to the tokenizer's merges, and the rest takes all of its steps.
+    """
 
-    #: A word's closing marks form pieces of their own when a letter stands before them.
-    CLOSED = re.compile(r"([^\n]*[A-Za-z])([!-/:-@\[-`{-~]+)")
+    MARKS = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
+    #: Characters that are the same in every normal form and have one lower-case letter at most.
+    LATIN = re.compile("[\0-\u012f\u0131-\u024f]*")
 
     def __init__(self, content: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(content)
         self.tokenizer.encode_special_tokens = True
-        pieces = sorted(self.tokenizer.get_vocab(with_added_tokens=False).items(), key=lambda piece: piece[1])
-        self.ends = np.array([piece.endswith("</w>") for piece, _ in pieces])
-        self.known: dict[str, bytes] = {}
-        self.words: dict[str, bytes] = {}
-
-    def _learn(self, words: set[str]) -> None:
-        """Encode new words; those of letters alone go through the tokenizer together."""
-        parts = {}
-        for word in words:
-            closed = self.CLOSED.fullmatch(word) if word.isascii() else None
-            found = (closed[1], closed[2]) if closed else (word,)
-            parts[word] = [part.lower() if part.isascii() else part for part in found]
-        new = {part for found in parts.values() for part in found}.difference(self.known)
-        plain = [part for part in new if part.isascii() and part.isalpha()]
-        ids = np.array(self.tokenizer.encode(" ".join(plain), add_special_tokens=False).ids, "<u4")
-        cuts = np.flatnonzero(self.ends[ids]) + 1
-        self.known.update((part, ids[a:b].tobytes()) for part, a, b in zip(plain, [0, *cuts], cuts, strict=False))
-        for part in new.difference(plain):
-            self.known[part] = np.array(self.tokenizer.encode(part, add_special_tokens=False).ids, "<u4").tobytes()
-        self.words.update((word, b"".join(map(self.known.__getitem__, found))) for word, found in parts.items())
+        self.merges = self.tokenizer.model
+        # Merges know bytes by a character each: printable ones stand for themselves, the others follow from U+0100.
+        plain = {*range(33, 127), *range(161, 173), *range(174, 256)}
+        others = [byte for byte in range(256) if byte not in plain]
+        self.names = {byte: 256 + i for i, byte in enumerate(others)}
+        self.marks = Memo(self._all_steps, 1 << 12)
+        self.words = Memo(self._word)
+
+    def _all_steps(self, part: str) -> bytes:
+        return np.array(self.tokenizer.encode(part, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def _word(self, word: str) -> bytes:
+        letters = word.rstrip(self.MARKS)
+        if not letters.isalpha() or not self.LATIN.fullmatch(letters):
+            return self._all_steps(word)
+        named = letters.lower() if letters.isascii() else letters.lower().encode().decode("latin-1").translate(self.names)
+        ids = np.array([token.id for token in self.merges.tokenize(named)], "<u4").tobytes()
+        return ids + self.marks[word[len(letters) :]] if len(letters) < len(word) else ids
 
     def encode(self, text: str) -> bytes:
         """Ids as little-endian unsigned 32-bit integers."""
-        for known in (self.known, self.words):
-            if len(known) > KNOWN:
-                known.clear()
-        words = text.replace("\n", " ").split(" ")
-        found = list(map(self.words.get, words))
-        if None in found:
-            self._learn({word for word, ids in zip(words, found) if ids is None})
-            found = map(self.words.__getitem__, words)
-        return b"".join(found)
+        return b"".join(map(self.words.__getitem__, text.replace("\n", " ").split(" ")))
+
+    def forget(self) -> None:
+        self.words.clear()
 
 
 @lru_cache(maxsize=2)
@@ -88,19 +83,22 @@ def word_tokenizer(content: str) -> WordTokenizer:
     return WordTokenizer(content)
 
 
-def tokenize(docs: DataFrame, tokenizer: str | None = None, end: int = 1, text: str = "text", ids: str = "ids") -> DataFrame:
+def tokenize(docs: DataFrame, tokenizer: str | None = None, end: int = 1, text: str = "text", ids: str = "ids", planes: bool = False) -> DataFrame:
     """``docs`` with the ids of every whole text and the id ``end`` after them, as binary column ``ids``.
 
     ``tokenizer`` is a tokenizer file, by default the lower-case one in the folder TOKENIZER_DIR. A
-    null or empty text has the end id alone. A column already called ``ids`` is replaced.
+    null or empty text has the end id alone. A column already called ``ids`` is replaced. With ``planes``
+    the ids' bytes stand in the order that :func:`to_planes` gives them.
     """
     with open(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
         content = docs.sparkSession.sparkContext.broadcast(file.read())
     last = np.array([end], "<u4").tobytes()
 
     def make():
-        encode = word_tokenizer(content.value).encode
-        return lambda texts: [pa.array([(encode(t) if t else b"") + last for t in texts.to_pylist()], pa.binary())]
+        words = word_tokenizer(content.value)
+        take_over(words.forget)
+        order = to_planes if planes else bytes
+        return lambda texts: [pa.array([order((words.encode(t) if t else b"") + last) for t in texts.to_pylist()], pa.binary())]
 
     return append_columns(docs, text, f"`{ids}` binary", make)
 
@@ -210,15 +208,20 @@ def count_ids(df: DataFrame, planes: str = "planes") -> dict[int, int]:
     return {row["id"]: row["n"] for row in sums}
 
 
-def write_token_files(df: DataFrame, path: str, key: str = "doc_id", ids: str = "ids", limit: int = LIMIT) -> None:
+def write_token_files(df: DataFrame, path: str, key: str = "doc_id", ids: str = "ids", limit: int = LIMIT, planes: bool = False) -> None:
     """Write the rows' ids (binary, unsigned 32-bit) in ascending order of ``key`` to the new folder ``path``.
 
+    ``planes`` says that the ids come as :func:`to_planes` orders their bytes.
+
     Repeated keys stay, in the order of their contents; null keys come first; null ids count as none.
     """
     spark = df.sparkSession
     staged = run_dir(spark, "token-ids")
-    make = lambda: lambda rows: [pa.array([to_planes(row) for row in rows.to_pylist()], pa.binary())]
-    append_columns(df.select(F.col(key).cast("long").alias("key"), ids), ids, "planes binary", make).select("key", "planes").write.parquet(staged, compression="zstd")
+    rows = df.select(F.col(key).cast("long").alias("key"), F.col(ids).alias("planes"))
+    if not planes:
+        make = lambda: lambda rows: [pa.array([to_planes(row) for row in rows.to_pylist()], pa.binary())]
+        rows = append_columns(rows.withColumnRenamed("planes", "ids"), "ids", "planes binary", make).select("key", "planes")
+    rows.write.parquet(staged, compression="zstd")
     rows = spark.read.parquet(staged)
     counts = count_ids(rows)
     lengths = code_lengths(counts, limit)
@@ -285,7 +288,8 @@ def read_token_files(spark: SparkSession, path: str, key: str = "doc_id") -> Dat
 def stored_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document's place, number of ids and checksum, read back from the token files of the whole corpus."""
     path = run_dir(spark, "token-files")
-    write_token_files(tokenize(spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")), path)
+    docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
+    write_token_files(tokenize(docs, planes=True).drop("text"), path, planes=True)
     return read_token_files(spark, path).select(
         "doc_id", "start", F.expr("octet_length(ids) div 4").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
     )
