@@ -24,8 +24,9 @@ LEAST_CERTAIN = 0.3
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents without letters or without a main language, by a model of the labelled ones."""
     model = learn_languages(docs)
-    marked = mark_languages(docs.select(F.struct("*").alias("row"), "text"), model)
-    return marked.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_CERTAIN)).select("row.*")
+    named = docs.toDF(*(f"docs {name}" for name in docs.columns))
+    marked = mark_languages(named, model, "docs text").where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_CERTAIN))
+    return marked.select(*(F.col(f"`{name}`") for name in named.columns)).toDF(*docs.columns)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -41,6 +42,8 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, root: str) ->
 def hide_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Replace secrets in the texts by a mark, and count the characters anew."""
     clean = without_secrets(docs)
+    if "n_chars" not in docs.columns:
+        return clean
     return clean.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
 
 
