@@ -84,8 +84,12 @@ _forget: Callable[[], None] | None = None
 
 
 def take_over(forget: Callable[[], None]) -> None:
-    """Call ``forget`` when another step starts in this worker process, so that its tables make room for the next one's."""
+    """Call ``forget`` when another step starts in this worker process, so that its tables make room for the next one's.
+
+    Memory that Arrow holds from earlier tasks is given back as well.
+    """
     global _forget
+    pa.default_memory_pool().release_unused()
     if _forget is not None and _forget != forget:
         _forget()
     _forget = forget

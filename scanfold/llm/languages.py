@@ -31,6 +31,8 @@ BUCKETS = 1 << 16
 WORST, SWITCH = 4.0, 10.0
 WORDS = re.compile(r"[^\W\d_]+")
 UNKNOWN = "und"
+#: Words whose scores a worker remembers.
+KNOWN = 1 << 18
 #: The hash that chooses texts to learn from has so many values.
 DRAWS = 1 << 48
 
@@ -87,7 +89,7 @@ class LanguageModel:
 
     def numbered(self, words: list[str]) -> np.ndarray:
         """Rows of ``scores`` for the words."""
-        if len(self.numbers) > 1 << 19:
+        if len(self.numbers) > KNOWN:
             self.numbers.clear()
         found = np.fromiter(map(self.numbers.get, words, repeat(-1)), np.int64, len(words))
         if (found < 0).any():

@@ -20,6 +20,7 @@ from __future__ import annotations
 import heapq
 import os
 import re
+import struct
 from functools import lru_cache
 
 import numpy as np
@@ -28,7 +29,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scanfold.llm.columns import Memo, append_columns, take_over
+from scanfold.llm.columns import ROWS, Memo, append_columns, take_over
 from scanfold.session import run_dir
 
 STEP = 64
@@ -67,7 +68,8 @@ class WordTokenizer:
         if not letters.isalpha() or not self.LATIN.fullmatch(letters):
             return self._all_steps(word)
         named = letters.lower() if letters.isascii() else letters.lower().encode().decode("latin-1").translate(self.names)
-        ids = np.array([token.id for token in self.merges.tokenize(named)], "<u4").tobytes()
+        found = [token.id for token in self.merges.tokenize(named)]
+        ids = struct.pack(f"<{len(found)}I", *found)
         return ids + self.marks[word[len(letters) :]] if len(letters) < len(word) else ids
 
     def encode(self, text: str) -> bytes:
@@ -196,11 +198,11 @@ def count_ids(df: DataFrame, planes: str = "planes") -> dict[int, int]:
 
     def run(batches):
         counts = np.zeros(0, np.int64)
-        for batch in batches:
-            for row in batch.column(0):
-                found = np.bincount(from_planes(row.as_py()), minlength=len(counts))
-                found[: len(counts)] += counts
-                counts = found
+        for part in (batch.slice(start, ROWS) for batch in batches for start in range(0, batch.num_rows, ROWS)):
+            ids = np.concatenate([from_planes(row) for row in part.column(0).to_pylist()])
+            found = np.bincount(ids, minlength=len(counts))
+            found[: len(counts)] += counts
+            counts = found
         seen = np.flatnonzero(counts)
         yield pa.record_batch({"id": seen.astype(np.int64), "n": counts[seen]})
 
