@@ -7,7 +7,7 @@ from itertools import chain
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from scanfold.functions.text import col_of
+from scanfold.functions.text import col_of, trim_whitespace
 from scanfold.schemas import RISK_LEVELS, STATUS_LEVELS
 
 # Bug-bounty criticality words (lower case) and the risk level each gives.
@@ -49,7 +49,7 @@ def is_status(c: str | Column) -> Column:
 
 def map_criticality(c: str | Column) -> Column:
     """Trim and lower-case, then look the word up; unknown words and null give null."""
-    return _lookup(CRITICALITY_WORDS, F.lower(F.trim(col_of(c))))
+    return _lookup(CRITICALITY_WORDS, F.lower(trim_whitespace(c)))
 
 
 def map_severity_strict(c: str | Column) -> Column:

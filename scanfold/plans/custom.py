@@ -51,7 +51,7 @@ def custom_ingest(land: Landing, entry: CustomAdapter, accepted_types: tuple[str
     uploads = land.uploads
     ok = F.col("tool") == F.lit(entry.tool)
     ok = ok & F.coalesce(F.col("file_type").isin(list(accepted_types)), F.lit(False))
-    docs = uploads.where(ok).select("source_file", "content").distinct()
+    docs = uploads.where(ok).groupBy("source_file").agg(F.max_by("content", "upload_id").alias("content"))
     out = add_missing_columns(docs.transform(entry.adapter), FINDINGS_COLUMNS).withColumn("tool", F.lit(entry.tool))
     return conform_findings(out, keep=("tool", "source_file"))
 

@@ -25,7 +25,7 @@ def publish_tables(spark: SparkSession, root: str, out: str, include_bounty: boo
         exported = bounty_findings_load(spark, root)
         findings = findings.unionByName(exported)
         files = files.union(exported.select("source_file"))
-    store(findings, paths["findings"], files)
-    store(compliance_table(land), paths["compliance"], files)
+    store(findings, paths["findings"], files, parted=True)
+    store(compliance_table(land), paths["compliance"], files, parted=True)
     store(upload_quarantine(land.uploads, land.scan_rows, land.asset_vulns, land.policy_checks), paths["quarantine"], files)
     return paths

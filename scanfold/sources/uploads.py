@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scanfold.functions import variant as V
@@ -104,10 +104,14 @@ def accepted_files(uploads: DataFrame, tools: Iterable[str]) -> DataFrame:
 def accepted_documents(uploads: DataFrame, tools: Iterable[str]) -> DataFrame:
     """``(source_file, tool, content)`` of accepted document uploads, one row per file.
 
-    A file that was sent again counts as it was sent last (by ``upload_id``).
+    A file that was sent again counts as it was sent last (by ``upload_id``, which is unique). The few
+    uploads that this leaves out are found without their content, so that documents stay where they were read.
     """
     accepted = accepted_uploads(uploads.select("upload_id", "source_file", "tool", "file_type", "content"), tools)
-    return accepted.groupBy("source_file", "tool").agg(F.max_by("content", "upload_id").alias("content"))
+    later = Window.partitionBy("source_file", "tool").orderBy(F.desc("upload_id"))
+    narrow = accepted_uploads(uploads.select("upload_id", "source_file", "tool", "file_type"), tools)
+    replaced = narrow.withColumn("place", F.row_number().over(later)).where("place > 1").select("upload_id")
+    return accepted.join(replaced, "upload_id", "left_anti").select("source_file", "tool", "content")
 
 
 def trivy_layout(doc: Column) -> Column:
