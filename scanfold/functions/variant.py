@@ -68,14 +68,14 @@ def size_of(v: Column, key: str | None = None) -> Column:
     return F.size(items(v, key))
 
 
-def with_parsed(df, source: str, name: str):
+def with_parsed(df, source: str, name: str, parse=parse_json):
     """Add ``name``, the variant parse of the JSON text column ``source``, computed once per row.
 
     The value comes out of a one-element generator. Filters and projections that use it cannot
     be pushed below a generator's output, so Catalyst cannot copy the parse into every field
     and filter that reads the document.
     """
-    return df.select("*", F.explode(F.array(parse_json(F.col(source)))).alias(name))
+    return df.select("*", F.explode(F.array(parse(F.col(source)))).alias(name))
 
 
 def flatten_nested(df, col: str, array_path: str, fields: dict, keep=("source_file",)):

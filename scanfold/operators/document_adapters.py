@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scanfold.functions import variant as V
+from scanfold.functions.large_json import code_scan_pieces, container_scan_pieces, small_documents
 from scanfold.functions.levels import is_risk, uppercase_level
 from scanfold.functions.text import breaks
 from scanfold.schemas import FINDINGS_COLUMNS
@@ -80,7 +81,7 @@ def trivy_vulnerabilities(docs: DataFrame) -> DataFrame:
     once and exploded once. Absent keys read as '', explicit nulls stay null; A -> B picks the
     first value that is neither null nor ''.
     """
-    parsed = docs.select("source_file", V.parse_json("content").alias("doc"))
+    parsed = small_documents(docs, container_scan_pieces).select("source_file", V.parse_json("content").alias("doc"))
     is_obj = V.sql_is_object("doc")
     legacy = f"transform(coalesce(try_variant_get(doc, '$.vulnerabilities', 'array<variant>'), array()), v -> {_legacy_sql('v')})"
     modern = (
@@ -141,7 +142,7 @@ def semgrep(docs: DataFrame) -> DataFrame:
     A key that is absent gives its default, an explicit null stays null (and prints as None in the
     evidence). No row is filtered.
     """
-    parsed = docs.select("source_file", V.parse_json("content").alias("doc"))
+    parsed = small_documents(docs, code_scan_pieces).select("source_file", V.parse_json("content").alias("doc"))
     results = parsed.select(
         "source_file",
         F.explode(F.when(V.is_object(F.col("doc")), V.items(F.col("doc"), "results"))).alias("r"),

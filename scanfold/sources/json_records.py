@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from scanfold.functions import variant as V
+from scanfold.functions.large_json import array_items
 
 
 def records_from_documents(
@@ -27,8 +28,7 @@ def records_from_documents(
         lines = docs.select("source_file", F.posexplode(F.split(F.col("content"), "\n")).alias("position", "line"))
         recs = lines.where(F.trim("line") != "").select("source_file", "position", V.parse_json(F.col("line")).alias("r"))
     else:
-        doc = V.parse_json(F.col("content"))
-        arr = V.items(doc, key) if layout == "key" else V.items(doc)
+        arr = array_items(F.col("content"), key if layout == "key" else None)
         recs = docs.select("source_file", F.posexplode(arr).alias("position", "r"))
     fields = [F.try_variant_get(F.col("r"), V.path(f.name), f.dataType.simpleString()).alias(f.name) for f in schema.fields]
     return recs.select("source_file", F.col("position").cast("bigint").alias("position"), *fields)

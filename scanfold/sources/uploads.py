@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scanfold.functions import variant as V
+from scanfold.functions.large_json import parse_outline
 from scanfold.sources.xml_reports import xml_is_malformed
 
 # Accepted file types per tool: (reader, accepted types, case-insensitive match).
@@ -152,7 +153,7 @@ def upload_quarantine(
     """
     with_rows = csv_files_with_rows(scan_rows, asset_vulns, policy_checks).withColumn("has_rows", F.lit(True))
     routed = route(uploads).withColumn("row_table", F.when(F.col("reader") == "csv", row_table_expr()))
-    joined = V.with_parsed(routed.join(with_rows, ["row_table", "source_file"], "left"), "content", "doc")
+    joined = V.with_parsed(routed.join(with_rows, ["row_table", "source_file"], "left"), "content", "doc", parse_outline)
     content = F.col("content")
     reader = F.col("reader")
     no_content = content.isNull() | (content == F.lit(""))

@@ -4,9 +4,12 @@ import json
 
 import duckdb
 import pytest
+from pyspark.sql import types as T
 
+from scanfold.functions import large_json
 from scanfold.operators import document_adapters as D
 from scanfold.plans.load import docs_of, documents
+from scanfold.sources.json_records import records_from_documents
 from scanfold.sources.tables import Landing
 from scanfold.sources.uploads import upload_quarantine
 
@@ -134,3 +137,29 @@ def test_each_document_parsed_once(spark, adapter, marker):
     plan = adapter(docs(spark, "{}"))._jdf.queryExecution().executedPlan().toString()
     assert plan.count(marker) == 1
     assert "Python" not in plan
+
+
+def test_large_documents_give_the_rows_of_small_ones(spark, monkeypatch):
+    vulnerability = {"VulnerabilityID": "CVE-1", "Severity": "HIGH", "PkgName": 'a "b"\n', "Title": "é", "FixedVersion": None}
+    documents = [  # made-up reports, some damaged on purpose
+        json.dumps({"Results": [{"Target": "x", "Vulnerabilities": [vulnerability] * 4}, {"Target": None, "Vulnerabilities": [vulnerability] * 3}, {"Vulnerabilities": None}, None]}),
+        json.dumps({"Results": [{"Class": "os", "Vulnerabilities": [vulnerability, None, {}, 7]}]}), json.dumps({"Results": None, "filler": "." * 99}),
+        json.dumps({"vulnerabilities": [{"id": "CVE-2", "severity": "low", "location": {"image": "i"}}] * 3, "Results": [{"Vulnerabilities": [vulnerability]}]}),
+        json.dumps({"results": [{"check_id": "c", "path": None, "start": {"line": 3}, "extra": {"message": "m\nn"}}, {}, None] * 3}),
+        json.dumps({"results": [{"check_id": "c" * 90}]}) + " {}", json.dumps({"results": [{"check_id": "c" * 90}]})[:-1], json.dumps([vulnerability, {"a": 1}]),
+        '{"results": [{"check_id": "one"}, {"check_id": "two", "path": "a", "path": "b"}]}', '{"Results": [], "Results": [{"Target": "a", "Vulnerabilities": [{}]}]}',
+        '{"Results": [{"Target": "a", "Target": "b", "Vulnerabilities": [{"Severity": "HIGH", "PkgName": "repeated key"}]}]}', "[" * 60, '{"other": "%s"}' % ("." * 90),
+    ]
+    docs = spark.createDataFrame([(str(i), text) for i, text in enumerate(documents)], "source_file string, content string")
+    uploads = docs.selectExpr("cast(source_file AS long) AS upload_id", "source_file", "explode(array('trivy', 'semgrep')) AS tool", "'json' AS file_type", "content")
+    no_rows = spark.createDataFrame([], "source_file string")
+    schema = T.StructType([T.StructField("check_id", T.StringType()), T.StructField("a", T.LongType())])
+
+    def everything():
+        reads = [D.trivy(docs), D.semgrep(docs), upload_quarantine(uploads, no_rows, no_rows, no_rows)]
+        reads += [records_from_documents(docs, schema, "key", "results"), records_from_documents(docs, schema)]
+        return [sorted(map(repr, read.collect())) for read in reads]
+
+    expected = everything()
+    monkeypatch.setattr(large_json, "LARGE", 60)
+    assert everything() == expected and min(map(len, expected)) > 1
