@@ -15,7 +15,7 @@ from scanfold.functions.large_json import code_scan_pieces, container_scan_piece
 from scanfold.functions.levels import is_risk, uppercase_level
 from scanfold.functions.text import breaks
 from scanfold.schemas import FINDINGS_COLUMNS
-from scanfold.sources.xml_reports import parse_xml
+from scanfold.sources.xml_reports import BLANK, parse_xml
 
 OUTPUT = ["source_file", *FINDINGS_COLUMNS]
 
@@ -202,7 +202,7 @@ def burp(docs: DataFrame) -> DataFrame:
         "source_file",
         "'' AS cve",
         "upper(coalesce(get(i.severity, 0), '')) AS risk",
-        "coalesce(nullif(get(i.host, 0)._VALUE, ''), nullif(get(i.host, 0)._ip, ''), '') AS host",
+        f"coalesce(nullif(replace(get(i.host, 0)._VALUE, '{BLANK}', ''), ''), nullif(get(i.host, 0)._ip, ''), '') AS host",
         "0L AS port",
         "coalesce(get(i.name, 0), '') AS name",
         f"{_breaks_sql(first_of('issueBackground', 'issueDetail'))} AS description",

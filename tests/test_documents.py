@@ -4,6 +4,7 @@ import json
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from scanfold.functions import large_json
@@ -12,6 +13,7 @@ from scanfold.plans.load import docs_of, documents
 from scanfold.sources.json_records import records_from_documents
 from scanfold.sources.tables import Landing
 from scanfold.sources.uploads import upload_quarantine
+from scanfold.sources.xml_reports import xml_is_malformed
 
 from tests import brute
 from tests.conftest import assert_same_bag, data_root
@@ -163,3 +165,17 @@ def test_large_documents_give_the_rows_of_small_ones(spark, monkeypatch):
     expected = everything()
     monkeypatch.setattr(large_json, "LARGE", 60)
     assert everything() == expected and min(map(len, expected)) > 1
+
+
+def test_xml_is_read_as_written(spark):
+    issue = lambda host, severity="High": f'<issue note="a>b"><severity>{severity}</severity>{host}<issueDetail><![CDATA[<Issue> <host ip="x"> </host>]]></issueDetail></issue>'
+    texts = [
+        f"<issues>{issue('<host ip=\"1\"> </host>')}</issues>", f"<issues>{issue('<host ip=\"1\"></host>')}<Issue><severity>High</severity></Issue></issues> <!-- end -->",
+        f"<?xml version='1.0'?><issues><issues/>{issue('<Host>h</Host>')}</issues>\n", f"<issues>{issue('<host>h</host>', '<![CDATA[High]]>')}</issues>",
+        *(f"<issues>{issue('')}</issues>{more}" for more in ("<issues></issues>", "<other/>", "<other></other><issues/>", "x")), "<issues/>", "<issues",
+    ]
+    found = D.burp(docs(spark, *texts)).select("source_file", "host", "description").collect()
+    detail = '<Issue> <host ip="x"> </host>'
+    assert sorted(map(tuple, found)) == [("f0", " ", detail), ("f1", "1", detail), ("f2", "", detail), ("f3", "h", detail)]
+    malformed = docs(spark, *texts).where(xml_is_malformed(F.col("content")))
+    assert sorted(r[0] for r in malformed.select("source_file").collect()) == ["f4", "f5", "f6", "f7", "f9"]
