@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from scanfold.functions.levels import level_of_rank, risk_rank, status_of_severity, status_severity
 from scanfold.plans.load import compliance_table, findings_table
 from scanfold.plans.reports import count_if, with_cve_items
-from scanfold.schemas import VULNERABILITY_TOOLS
+from scanfold.schemas import RISK_LEVELS, VULNERABILITY_TOOLS
 from scanfold.session import run_dir, shared_dir
 from scanfold.sinks import read_stored, store
 from scanfold.sources.tables import Landing
@@ -140,16 +140,21 @@ def finding_changes_between_scans(spark: SparkSession, root: str) -> DataFrame:
     return new.select(*cols).unionByName(resolved.select(*cols))
 
 
-def fix_times_of(rows: DataFrame) -> DataFrame:
-    """Per tool and risk, how many findings were fixed or are open, and the days until they were fixed.
+def findings_in_files(rows: DataFrame) -> DataFrame:
+    """Each finding (tool, host, CVE, name, port) once for each file, with its highest ``rank`` there; checkpointed, as it is read often."""
+    shared_dir(rows.sparkSession)
+    keys = ["tool", "host", "source_file", "scanned_at", "cve", "name", "port"]
+    return rows.groupBy(*keys).agg(F.min(risk_rank("risk")).alias("rank")).checkpoint()
+
 
-    ``rows`` are findings with ``scanned_at``. A finding (tool, host, CVE, name, port) is open from a file that
-    reports it, where the file before did not, until the next file for the host that lacks it. If it returns, it
-    counts anew. Its risk is the highest in the file that opens it.
+def finding_periods(found: DataFrame) -> DataFrame:
+    """``tool, rank, opened_at, fixed_at`` of every period in which a finding was open; ``fixed_at`` is null if it still is.
+
+    ``found`` is what ``findings_in_files`` gives. A finding is open from a file that reports it, where the file before
+    did not, until the next file for the host that lacks it. If it returns, it counts anew. Its rank is that of the file
+    that opens it.
     """
     keys, ident = ["tool", "host"], ["cve", "name", "port"]
-    shared_dir(rows.sparkSession)
-    found = rows.groupBy(*keys, "source_file", "scanned_at", *ident).agg(F.min(risk_rank("risk")).alias("rank")).checkpoint()
     sequence = file_sequence(found, keys)
     following = sequence.where("previous_file IS NOT NULL").select(
         *keys, F.col("previous_file").alias("source_file"), F.col("source_file").alias("next_file"), F.col("scanned_at").alias("next_at")
@@ -161,10 +166,17 @@ def fix_times_of(rows: DataFrame) -> DataFrame:
         "fixed_at": F.when(~F.lead("source_file").over(by_file).eqNullSafe(F.col("next_file")), F.col("next_at")),
     })
     end = F.first("fixed_at", ignorenulls=True).over(by_file.rowsBetween(Window.currentRow, Window.unboundedFollowing))
-    periods = marked.withColumn("end", end).where("opens")
-    days = (F.unix_micros("end") - F.unix_micros("scanned_at")) / F.lit(float(MICROS_PER_DAY))
-    return periods.groupBy("tool", level_of_rank("rank").alias("risk")).agg(
-        F.count("end").alias("fixed"), count_if(F.col("end").isNull()).alias("open"),
+    return marked.withColumn("end", end).where("opens").select("tool", "rank", F.col("scanned_at").alias("opened_at"), F.col("end").alias("fixed_at"))
+
+
+def fix_times_of(rows: DataFrame) -> DataFrame:
+    """Per tool and risk, how many findings were fixed or are open, and the days until they were fixed; see ``finding_periods``.
+
+    ``rows`` are findings with ``scanned_at``.
+    """
+    days = (F.unix_micros("fixed_at") - F.unix_micros("opened_at")) / F.lit(float(MICROS_PER_DAY))
+    return finding_periods(findings_in_files(rows)).groupBy("tool", level_of_rank("rank").alias("risk")).agg(
+        F.count("fixed_at").alias("fixed"), count_if(F.col("fixed_at").isNull()).alias("open"),
         F.avg(days).alias("mean_days"), F.max(days).alias("max_days"),
     )
 
@@ -189,6 +201,43 @@ def due_date(risk: Column, found_at: Column) -> Column:
     return out
 
 
+def backlog_of(rows: DataFrame) -> DataFrame:
+    """Findings opened and fixed on every UTC day, and those open and overdue at its end, for every risk.
+
+    ``rows`` are findings with ``scanned_at``; the days go from the first scan to the last. Each period of
+    ``finding_periods`` adds to the day on which it opens, is due or is fixed, and sums over the days give the rest.
+    """
+    found = findings_in_files(rows)
+    periods = finding_periods(found).withColumn("risk", level_of_rank("rank")).withColumns({
+        "opened_on": utc_date(F.col("opened_at")), "fixed_on": utc_date(F.col("fixed_at")),
+        "due_on": utc_date(due_date(F.col("risk"), F.col("opened_at"))),
+    })
+    # A finding fixed on the day when it was due is not overdue at the day's end.
+    late = F.col("due_on").isNotNull() & F.coalesce(F.col("due_on") < F.col("fixed_on"), F.lit(True))
+    kinds = {"opened": F.col("opened_on"), "fixed": F.col("fixed_on"), "late": F.when(late, F.col("due_on")), "late_fixed": F.when(late, F.col("fixed_on"))}
+    events = F.explode(F.array(*[F.struct(F.lit(kind).alias("kind"), day.alias("day")) for kind, day in kinds.items()]))
+    counts = periods.select("risk", events.alias("e")).where("e.day IS NOT NULL").groupBy("e.day", "risk").agg(
+        *[count_if(F.col("e.kind") == kind).alias(kind) for kind in kinds]
+    )
+    span = found.agg(F.min("scanned_at").alias("first"), F.max("scanned_at").alias("last")).where("first IS NOT NULL")
+    days = span.select(F.explode(F.sequence(utc_date(F.col("first")), utc_date(F.col("last")))).alias("day"))
+    every = days.select("day", F.explode(F.array(*map(F.lit, RISK_LEVELS))).alias("risk"))
+    # One row a day and risk is left, so each risk's days fit one task.
+    so_far = Window.partitionBy("risk").orderBy("day")
+    filled = every.join(counts, ["day", "risk"], "left").fillna(0, list(kinds))
+    return filled.select(
+        "day", "risk", "opened", "fixed",
+        F.sum(F.col("opened") - F.col("fixed")).over(so_far).alias("open"),
+        F.sum(F.col("late") - F.col("late_fixed")).over(so_far).alias("overdue"),
+    )
+
+
+def open_findings_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """The backlog of open and overdue findings at the end of every day, per risk."""
+    land = Landing(spark, root)
+    return backlog_of(with_scan_time(findings_table(land), land.uploads))
+
+
 def remediation_due_dates(spark: SparkSession, root: str) -> DataFrame:
     """Fix deadline of every finding from its risk, and whether it had passed by the last upload."""
     land = Landing(spark, root)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scanfold.functions.text import normalize_header
@@ -77,3 +77,22 @@ def write_export_csv(df: DataFrame, path: str, header: Iterable[str], mode: str
         .csv(path)
     )
     return True
+
+
+def csv_line(cells: Iterable[Column]) -> Column:
+    """The text of one record. Cells are quoted only where they must be; null gives an empty cell."""
+
+    def written(cell: Column) -> Column:
+        quoted = F.concat(F.lit('"'), F.replace(cell, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.coalesce(F.when(F.regexp_like(cell, F.lit('[",\\r\\n]')), quoted).otherwise(cell), F.lit(""))
+
+    return F.concat_ws(",", *[written(cell) for cell in cells])
+
+
+def write_files_by(records: DataFrame, key: str, order: str, path: str) -> None:
+    """Write the ``record`` texts as one UTF-8 file for each ``key``, in ``order``, each ended by CRLF.
+
+    ``path`` is a new folder. A file is written by one task, which sorts its records on disk where they need it.
+    """
+    placed = records.repartition(key).sortWithinPartitions(key, order).select(key, "record")
+    placed.write.partitionBy(key).options(lineSep="\r\n", maxRecordsPerFile=0).text(path)

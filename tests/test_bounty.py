@@ -1,5 +1,7 @@
 """The bug-bounty export on hand-built responses and on the landed test tables."""
 
+import csv
+import io
 import json
 import tempfile
 
@@ -11,7 +13,7 @@ from scanfold.plans import bounty as jobs
 from scanfold.plans.bounty import export_as_read_back
 from scanfold.operators.csv_adapters import yeswehack_csv
 from scanfold.schemas import INTERCHANGE_HEADER
-from scanfold.sources.csv_reports import read_csv_reports, write_export_csv
+from scanfold.sources.csv_reports import csv_line, read_csv_reports, write_export_csv
 
 from tests import brute
 from tests.conftest import assert_same_bag, data_root
@@ -114,6 +116,30 @@ def test_export_csv_round_trip(spark):
     assert_same_bag(from_file.select(cols).collect(), in_memory.select(cols).collect())
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_one_csv_file_for_each_program(spark, folder, monkeypatch, tmp_path):
+    monkeypatch.setattr(jobs, "run_dir", lambda spark, name: str(tmp_path))
+    got = jobs.bounty_csv_export(spark, data_root(folder)).collect()
+    rows = jobs.bounty_export(spark, data_root(folder)).orderBy("program", "offset", "position").collect()
+    programs = {row.program for row in rows}
+    assert {path.name for path in (tmp_path / "files").glob("program=*")} == {f"program={name}" for name in programs}
+    for name in programs:
+        (file,) = (tmp_path / "files" / f"program={name}").glob("part-*")
+        text = file.read_bytes().decode("utf-8")
+        want = io.StringIO(newline="")
+        csv.writer(want).writerows([INTERCHANGE_HEADER, *[row[3:] for row in rows if row.program == name]])
+        assert text == want.getvalue()
+        records = sorted((row.record_no, row.record) for row in got if row.program == name)
+        assert "".join(f"{record}\r\n" for _, record in records) == text
+        assert [number for number, _ in records] == list(range(len(records)))
+
+
+def test_csv_line(spark):
+    cells = ["plain", 'say "x"', "a,b", "a\nb", "a\rb", "", None, " s "]
+    row = spark.createDataFrame([cells], ", ".join(f"c{i} string" for i in range(8)))
+    assert row.select(csv_line([F.col(c) for c in row.columns])).first()[0] == 'plain,"say ""x""","a,b","a\nb","a\rb",,, s '
+
+
 def test_empty_export_writes_nothing(spark):
     empty = spark.createDataFrame([], ", ".join(f"c{i} string" for i in range(9)))
     assert write_export_csv(empty, tempfile.mkdtemp(prefix="export-") + "/out", INTERCHANGE_HEADER) is False

@@ -149,9 +149,9 @@ def test_host_overview(spark, tables):
     assert_same_bag(history.host_overview(spark, root).collect(), want)
 
 
-def test_fix_time_by_risk(spark, tables):
-    root, findings, _, times = tables
-    fixed, still_open = defaultdict(list), Counter()
+def periods_of(findings, times):
+    """``tool, risk, opened, fixed`` of every period in which a finding was open, host by host and file by file."""
+    periods = []
     for (tool, _), g in grouped(findings, "tool", "host").items():
         files = sorted({(times[r.source_file], r.source_file) for r in g})
         contents = {name: defaultdict(list) for _, name in files}
@@ -161,10 +161,40 @@ def test_fix_time_by_risk(spark, tables):
         for time, name in files:
             for finding in [f for f in opened if f not in contents[name]]:
                 since, risk = opened.pop(finding)
-                fixed[tool, risk].append((time - since) / dt.timedelta(days=1))
+                periods.append((tool, risk, since, time))
             for finding, risks in contents[name].items():
                 opened.setdefault(finding, (time, worst(risks)))
-        still_open.update((tool, risk) for _, risk in opened.values())
+        periods += [(tool, risk, since, None) for since, risk in opened.values()]
+    return periods
+
+
+def test_open_findings_by_day(spark, tables):
+    root, findings, _, times = tables
+    periods = periods_of(findings, times)
+    allowed = {"CRITICAL": 0, "HIGH": 7, "MEDIUM": 30, "LOW": 10**5}
+    scans = [times[row.source_file] for row in findings]
+    day, last, want = min(scans).date(), max(scans).date(), []
+    while day <= last:
+        end = dt.datetime.combine(day + dt.timedelta(days=1), dt.time(), min(scans).tzinfo)
+        for risk in allowed:
+            own = [(since, fixed) for _, level, since, fixed in periods if level == risk]
+            open_then = [since for since, fixed in own if since < end and (fixed is None or fixed >= end)]
+            late = sum(since + dt.timedelta(days=allowed[risk]) < end for since in open_then)
+            changes = [sum(time is not None and time.date() == day for time in side) for side in ([o for o, _ in own], [f for _, f in own])]
+            want.append((day, risk, *changes, len(open_then), late))
+        day += dt.timedelta(days=1)
+    assert_same_bag(history.open_findings_by_day(spark, root).collect(), want)
+    assert any(row[-1] for row in want)
+
+
+def test_fix_time_by_risk(spark, tables):
+    root, findings, _, times = tables
+    fixed, still_open = defaultdict(list), Counter()
+    for tool, risk, since, end in periods_of(findings, times):
+        if end:
+            fixed[tool, risk].append((end - since) / dt.timedelta(days=1))
+        else:
+            still_open[tool, risk] += 1
     want = []
     for key in {*fixed, *still_open}:
         days = fixed[key]
