@@ -11,8 +11,10 @@ from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from scanfold.sources import uploads as U
+from scanfold.sources.json_records import json_records, record_layout
 
 Adapter = Callable[[DataFrame], DataFrame]
 
@@ -21,7 +23,7 @@ Adapter = Callable[[DataFrame], DataFrame]
 class CustomAdapter:
     tool: str
     kind: str  # 'findings' or 'compliance'
-    reader: str  # 'csv', 'json' or 'xml'
+    reader: str  # 'csv', 'json', 'records' or 'xml'
     adapter: Adapter
     row_table: str | None = None
     columns: tuple[str, ...] = ()
@@ -45,7 +47,8 @@ def register(
     For a document reader the adapter receives ``(source_file, content)`` rows of the tool's
     accepted uploads; for a CSV reader it receives the rows of ``row_table`` whose file has an
     accepted upload. Of whole CSV files (``scanfold.plans.files``) it receives the ``columns``, named as in
-    the files' headers. It must return ``source_file`` plus the contract columns it can fill.
+    the files' headers. The reader 'records' takes JSON files whose objects stand in an array, under ``records`` or
+    one on a line, and gives the adapter a row for each, with its ``columns`` as text. It must return ``source_file`` plus the contract columns it can fill.
     """
     if kind not in ("findings", "compliance"):
         raise ValueError("kind must be 'findings' or 'compliance'")
@@ -67,12 +70,20 @@ def registered(kind: str | None = None) -> list[CustomAdapter]:
     return [a for a in _ADAPTERS.values() if kind is None or a.kind == kind]
 
 
+def document_rows(docs: DataFrame, entry: CustomAdapter) -> DataFrame:
+    """What the adapter gets of its tool's documents (``source_file, content``)."""
+    docs = docs.select("source_file", "content")
+    if entry.reader != "records":
+        return docs
+    return json_records(docs.withColumn("layout", record_layout(F.col("content"))).where("layout IS NOT NULL"), entry.columns)
+
+
 def adapter_input(land, entry: CustomAdapter) -> DataFrame:
     if entry.reader == "csv":
         rows = land.table(entry.row_table or U.DEFAULT_ROW_TABLE)
         files = U.accepted_files(land.uploads, [entry.tool]).select("source_file")
         return rows.join(files, "source_file", "left_semi")
-    return U.accepted_documents(land.uploads, [entry.tool]).select("source_file", "content")
+    return document_rows(U.accepted_documents(land.uploads, [entry.tool]), entry)
 
 
 def run_adapter(land, tool: str) -> DataFrame:

@@ -22,22 +22,23 @@ FINDINGS_TOOLS = [*(tool for tool in CSV_TOOLS if tool != "nessus_compliance"),
 FIRST_DAY = "1970-01-01"
 
 
-def daily_versions(land: Landing) -> DataFrame:
-    """``upload_id, source_file, load`` of the uploads that the daily loads take; ``load`` is the day's number."""
+def readable_uploads(land: Landing) -> DataFrame:
+    """``upload_id, source_file, uploaded_at`` of every upload that is accepted and readable and has findings."""
     uploads = land.uploads
     refused = upload_quarantine(uploads, land.scan_rows, land.asset_vulns, land.policy_checks).select("upload_id")
     taken = accepted_uploads(uploads.select("upload_id", "source_file", "uploaded_at", "tool", "file_type"), FINDINGS_TOOLS)
+    return taken.join(refused, "upload_id", "left_anti").select("upload_id", "source_file", "uploaded_at")
+
+
+def daily_versions(land: Landing) -> DataFrame:
+    """``upload_id, source_file, load`` of the uploads that the daily loads take; ``load`` is the day's number."""
     day = F.floor(F.unix_seconds("uploaded_at") / (24 * 3600)).alias("load")
     last = F.max(F.struct("uploaded_at", "upload_id"))["upload_id"].alias("upload_id")
-    return taken.join(refused, "upload_id", "left_anti").groupBy("source_file", day).agg(last).select("upload_id", "source_file", "load")
+    return readable_uploads(land).groupBy("source_file", day).agg(last).select("upload_id", "source_file", "load")
 
 
-def store_daily_loads(land: Landing, path: str) -> None:
-    """Normalise all uploads of ``land``, each as a version of its file, and store them as one load a day."""
-    spark = land.spark
-    versions_path = run_dir(spark, "versions")
-    daily_versions(land).write.parquet(versions_path)
-    versions = spark.read.parquet(versions_path)
+def findings_of_uploads(land: Landing, versions: DataFrame) -> DataFrame:
+    """The findings of each upload in ``versions`` (``upload_id, source_file``) on its own, with ``upload_id`` in place of the file."""
     # The adapters take every version for a file of its own, named by its upload.
     name = F.col("upload_id").cast("string").alias("version")
     names = versions.select("source_file", name)
@@ -47,8 +48,16 @@ def store_daily_loads(land: Landing, path: str) -> None:
 
     uploads = land.uploads.join(versions.select("upload_id"), "upload_id", "left_semi").withColumn("source_file", name)
     named = land.with_tables(uploads=uploads, scan_rows=lines(land.scan_rows), asset_vulns=lines(land.asset_vulns))
-    found = findings_table(named).withColumnRenamed("source_file", "version")
-    rows = found.join(versions.select(name, "source_file", "load"), "version").drop("version")
+    return findings_table(named).withColumn("upload_id", F.col("source_file").cast("bigint")).drop("source_file")
+
+
+def store_daily_loads(land: Landing, path: str) -> None:
+    """Normalise all uploads of ``land``, each as a version of its file, and store them as one load a day."""
+    spark = land.spark
+    versions_path = run_dir(spark, "versions")
+    daily_versions(land).write.parquet(versions_path)
+    versions = spark.read.parquet(versions_path)
+    rows = findings_of_uploads(land, versions).join(versions, "upload_id").drop("upload_id")
     store_loads(rows, path, versions, parted=True)
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from scanfold.functions import variant as V
 from scanfold.functions.large_json import parse_outline
+from scanfold.sources.json_records import record_layout
 from scanfold.sources.xml_reports import xml_is_malformed
 
 # Accepted file types per tool: (reader, accepted types, case-insensitive match).
@@ -41,7 +42,7 @@ UNKNOWN_LAYOUT = "unknown layout"
 
 
 def register_route(tool: str, reader: str, file_types: Iterable[str], case_insensitive: bool = False) -> None:
-    """Accept ``file_types`` for a new ``tool``, read with ``reader`` ('csv', 'json' or 'xml')."""
+    """Accept ``file_types`` for a new ``tool``, read with ``reader`` ('csv', 'json', 'records' or 'xml')."""
     ROUTES[tool] = (reader, tuple(file_types), case_insensitive)
 
 
@@ -160,9 +161,10 @@ def upload_quarantine(
     doc = F.col("doc")
     reason = F.coalesce(
         F.col("reason"),
-        F.when(reader.isin("json", "xml") & no_content, F.lit(EMPTY_FILE)),
+        F.when(reader.isin("json", "records", "xml") & no_content, F.lit(EMPTY_FILE)),
         F.when((reader == "csv") & F.col("has_rows").isNull(), F.lit(EMPTY_FILE)),
         F.when((reader == "json") & doc.isNull(), F.lit(MALFORMED)),
+        F.when((reader == "records") & record_layout(content).isNull(), F.lit(MALFORMED)),
         F.when((reader == "xml") & xml_is_malformed(content), F.lit(MALFORMED)),
         F.when((F.col("tool") == "trivy") & trivy_layout(doc).isNull(), F.lit(UNKNOWN_LAYOUT)),
     )

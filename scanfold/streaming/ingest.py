@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from scanfold.plans.daily import findings_of_uploads, readable_uploads
 from scanfold.plans.history import build_gate, gated_files
 from scanfold.plans.load import compliance_table, findings_table
 from scanfold.plans.reports import compliance_pass_rate_of
@@ -85,6 +86,45 @@ def _batch_writer(root: str, output: str, kind: str) -> Callable[[DataFrame, int
     return write
 
 
+#: What identifies a finding, whichever upload reports it.
+FINDING = ["tool", "host", "cve", "name", "port"]
+ALERTED = "tool string, host string, cve string, name string, port long"
+
+
+def _alert_writer(root: str, output: str) -> Callable[[DataFrame, int], None]:
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch = batch.persist()
+        try:
+            land = Landing(spark, root).with_tables(uploads=batch)
+            uploads = readable_uploads(land).persist()
+            critical = findings_of_uploads(land, uploads).where("risk = 'CRITICAL'")
+            alerts = critical.groupBy(*FINDING).agg(F.min("upload_id").alias("upload_id"))
+            if batch_id:  # a batch that is replayed looks at the batches before it only
+                earlier = spark.read.schema(f"{ALERTED}, batch_id long").parquet(f"{output}/alerts").where(F.col("batch_id") < batch_id)
+                alerts = alerts.join(earlier, FINDING, "left_anti")
+            alerts.join(uploads, "upload_id").write.mode("overwrite").parquet(f"{output}/alerts/batch_id={batch_id}")
+            uploads.unpersist()
+        finally:
+            batch.unpersist()
+
+    return write
+
+
+def start_alerts(stream: DataFrame, root: str, output: str, checkpoint: str) -> StreamingQuery:
+    """Start writing an alert for every critical finding to ``output/alerts``, when the first upload that reports it arrives.
+
+    Processes what has arrived, in order of arrival, and stops. Started again with the same checkpoint, it goes on
+    from there. A finding gives one alert, however often and late it is reported again.
+    """
+    writer = stream.writeStream.foreachBatch(_alert_writer(root, output)).option("checkpointLocation", checkpoint)
+    return writer.trigger(availableNow=True).start()
+
+
+def read_alerts(spark: SparkSession, output: str) -> DataFrame:
+    return spark.read.parquet(f"{output}/alerts").select(*FINDING, "upload_id", "source_file", "uploaded_at")
+
+
 def start_ingest(
     stream: DataFrame,
     root: str,
@@ -159,3 +199,10 @@ def stream_host_risk_counts(spark: SparkSession, root: str) -> DataFrame:
 def stream_compliance_pass_rate(spark: SparkSession, root: str) -> DataFrame:
     """Pass rates per audited host and tool, kept current by a stream over the arriving audits."""
     return compliance_pass_rate_of(read_output(spark, _run(spark, root, "compliance"), "compliance"))
+
+
+def stream_critical_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """One alert for every critical finding, written when the first upload that reports it arrives."""
+    base = run_dir(spark, "alerts-stream")
+    start_alerts(upload_stream(stream_session(spark), root), root, base, f"{base}/checkpoint").awaitTermination()
+    return read_alerts(spark, base)

@@ -1,11 +1,14 @@
 """The ingest streams equal the batch jobs, also when stopped and restarted midway."""
 
+import datetime as dt
 import tempfile
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from scanfold.plans import history, load, reports
+from scanfold.sources.tables import Landing
+from scanfold.sources.uploads import upload_quarantine
 from scanfold.streaming import ingest
 
 from tests.conftest import assert_same_bag, data_root
@@ -69,3 +72,47 @@ def test_changed_file_replaces_its_rows_and_a_replay_adds_nothing(spark):
         ingest._batch_writer(root, f"{base}/out", kind)(batch.where("upload_id = 3"), 3)
     assert [(r.source_file, r.host) for r in ingest.read_output(spark, f"{base}/out", "findings").collect()] == [("a.json", "new")]
     assert [tuple(r) for r in ingest.read_host_risk_counts(spark, f"{base}/out").collect()] == [("new", "HIGH", 1)]
+
+
+def expected_alerts(spark, root):
+    """For every critical finding, the first readable upload of any file that has it; files sent again have not changed here."""
+    tables = Landing(spark, root)
+    refused = {r.upload_id for r in upload_quarantine(tables.uploads, tables.scan_rows, tables.asset_vulns, tables.policy_checks).collect()}
+    uploads = {}
+    for row in tables.uploads.drop("content").orderBy(F.desc("upload_id")).collect():
+        if row.upload_id not in refused:
+            uploads[row.source_file] = row
+    found = {}
+    for row in load.findings_load(spark, root).where("risk = 'CRITICAL'").collect():
+        first = uploads[row.source_file]
+        key = (row.tool, row.host, row.cve, row.name, row.port)
+        found[key] = min(found.get(key, first), first, key=lambda upload: upload.upload_id)
+    return [(*key, row.upload_id, row.source_file, row.uploaded_at) for key, row in found.items()]
+
+
+def test_one_alert_for_each_critical_finding(spark):
+    root = data_root("sf0.01")
+    base = tempfile.mkdtemp(prefix="alerts-")
+    want = expected_alerts(spark, root)
+    for parts in ([0], [1, 2]):  # stopped after the first arrivals
+        schema = land_uploads(spark, root, f"{base}/arrivals", 3, parts)
+        stream = ingest.upload_stream_from(spark, f"{base}/arrivals", schema, max_files_per_trigger=1)
+        ingest.start_alerts(stream, root, f"{base}/out", f"{base}/checkpoint").awaitTermination()
+    assert_same_bag(ingest.read_alerts(spark, f"{base}/out").collect(), want)
+    last = spark.read.schema(schema).parquet(f"{base}/arrivals/part=2")
+    ingest._alert_writer(root, f"{base}/out")(last, 2)  # the last batch once more, as after a failure
+    assert_same_bag(ingest.read_alerts(spark, f"{base}/out").collect(), want)
+    assert_same_bag(ingest.stream_critical_alerts(spark, root).collect(), want)
+
+
+def test_an_alert_comes_when_a_finding_turns_critical(spark):
+    """A report made up for the test, sent three times with a rising and falling level."""
+    root = data_root("sf0.001")
+    base = tempfile.mkdtemp(prefix="alerts-")
+    schema = spark.read.parquet(f"{root}/uploads.parquet").schema
+    report = '{"Results": [{"Target": "t", "Vulnerabilities": [{"VulnerabilityID": "CVE-1", "Severity": "%s", "PkgName": "p"}]}]}'
+    values = [{"upload_id": n, "source_file": "a.json", "tool": "trivy", "file_type": "json", "content": report % level,
+               "uploaded_at": dt.datetime(2026, 1, n + 1)} for n, level in enumerate(["HIGH", "CRITICAL", "LOW", "CRITICAL"])]
+    uploads = spark.createDataFrame([tuple(row.get(field) for field in schema.names) for row in values], schema)
+    ingest._alert_writer(root, base)(uploads, 0)
+    assert [(row.cve, row.upload_id) for row in ingest.read_alerts(spark, base).collect()] == [("CVE-1", 1)]
