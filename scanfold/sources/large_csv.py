@@ -88,7 +88,7 @@ def csv_records(lines: DataFrame, blocks: DataFrame) -> DataFrame:
     place = F.col("home") + F.sum(F.length("text") + 1).over(so_far) - F.length("text")
     begun = effects.withColumns({"_begins": begins, "_place": place})
     record = F.last(F.when(F.col("_begins"), F.col("_place")), ignorenulls=True).over(so_far)
-    parts = F.array_sort(F.collect_list(F.struct("block", "line", "text")))
+    parts = F.sort_array(F.collect_list(F.struct("block", "line", "text")))
     texts = begun.withColumn("record", record).groupBy("source_file", "home", "record").agg(F.array_join(parts["text"], "\n").alias("text"))
     # Blank lines go here, and lines that end with CR alone come apart.
     found = texts.select("source_file", F.col("record").alias("place"), F.posexplode(F.regexp_extract_all("text", F.lit(RECORD), F.lit(0))).alias("n", "record"))
