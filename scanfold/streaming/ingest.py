@@ -42,12 +42,11 @@ def stream_session(spark: SparkSession, partitions: int | None = None) -> SparkS
 
 
 def upload_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The uploads of ``root`` as a stream."""
-    schema = spark.read.parquet(f"{root.rstrip('/')}/{UPLOADS_FILE}").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", UPLOADS_FILE)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(root)
+    """The uploads of ``root`` as a stream, whether the table is one file or a folder of files."""
+    folder = root.rstrip("/")
+    schema = spark.read.parquet(f"{folder}/{UPLOADS_FILE}").schema
+    # A stream takes a plain path as a folder; a pattern also finds a single file.
+    return upload_stream_from(spark, f"{folder}/{{{UPLOADS_FILE}}}", schema, max_files_per_trigger)
 
 
 def upload_stream_from(spark: SparkSession, folder: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:

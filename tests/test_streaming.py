@@ -3,6 +3,7 @@
 import datetime as dt
 import tempfile
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -54,6 +55,44 @@ def test_registered_stream_jobs(spark):
     assert_same_bag(ingest.stream_host_risk_counts(spark, root).collect(), reports.host_risk_counts(spark, root).collect())
 
 
+@pytest.fixture(scope="module")
+def landed_in_parts(spark):
+    """A landing folder of reports made up for the test, whose uploads table is a folder of several files."""
+    folder = tempfile.mkdtemp(prefix="landing-")
+    report = '{"Results": [{"Target": "%s", "Vulnerabilities": [{"VulnerabilityID": "CVE-1", "Severity": "%s", "PkgName": "p"}]}]}'
+    rows = {
+        "uploads": [
+            {"upload_id": 1, "source_file": "a.json", "tool": "trivy", "file_type": "json", "content": report % ("one", "HIGH")},
+            {"upload_id": 2, "source_file": "b.json", "tool": "trivy", "file_type": "json", "content": report % ("two", "CRITICAL")},
+            {"upload_id": 3, "source_file": "a.json", "tool": "trivy", "file_type": "json", "content": report % ("one", "LOW")},
+            {"upload_id": 4, "source_file": "c.csv", "tool": "policyaudit", "file_type": "csv"},
+        ],
+        "policy_checks": [
+            {"source_file": "c.csv", "CheckID": "1", "System": "host", "PolicyName": "p", "PolicyDescription": "d", "Status": status, "Severity": "Low"}
+            for status in ("Pass", "Fail")
+        ],
+        "scan_rows": [],
+        "asset_vulns": [],
+    }
+    for name, values in rows.items():
+        schema = spark.read.parquet(f"{data_root('sf0.001')}/{name}.parquet").schema
+        table = spark.createDataFrame([tuple(row.get(field) for field in schema.names) for row in values], schema)
+        table.repartition(max(1, len(values))).write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+@pytest.mark.parametrize(
+    "streamed, batch",
+    [
+        (ingest.compliance_stream_load, load.compliance_load),
+    ],
+)
+def test_uploads_may_be_a_folder_of_files(spark, landed_in_parts, streamed, batch):
+    want = batch(spark, landed_in_parts)
+    assert want.count()
+    assert_same_bag(streamed(spark, landed_in_parts).select(want.columns).collect(), want.collect())
+
+
 def test_changed_file_replaces_its_rows_and_a_replay_adds_nothing(spark):
     """Reports made up for the test: one is sent again with another result, then with none."""
     root = data_root("sf0.001")
