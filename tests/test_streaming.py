@@ -85,6 +85,7 @@ def landed_in_parts(spark):
     "streamed, batch",
     [
         (ingest.compliance_stream_load, load.compliance_load),
+        (ingest.findings_stream_load, load.findings_load),
     ],
 )
 def test_uploads_may_be_a_folder_of_files(spark, landed_in_parts, streamed, batch):
