@@ -87,6 +87,7 @@ def landed_in_parts(spark):
         (ingest.compliance_stream_load, load.compliance_load),
         (ingest.findings_stream_load, load.findings_load),
         (ingest.stream_build_gate, history.upload_build_gate),
+        (ingest.stream_compliance_pass_rate, reports.compliance_pass_rate),
     ],
 )
 def test_uploads_may_be_a_folder_of_files(spark, landed_in_parts, streamed, batch):
