@@ -81,6 +81,10 @@ def landed_in_parts(spark):
     return folder
 
 
+def critical_findings(spark, root):
+    return load.findings_load(spark, root).where("risk = 'CRITICAL'").select(*ingest.FINDING).distinct()
+
+
 @pytest.mark.parametrize(
     "streamed, batch",
     [
@@ -88,6 +92,7 @@ def landed_in_parts(spark):
         (ingest.findings_stream_load, load.findings_load),
         (ingest.stream_build_gate, history.upload_build_gate),
         (ingest.stream_compliance_pass_rate, reports.compliance_pass_rate),
+        (ingest.stream_critical_alerts, critical_findings),
     ],
 )
 def test_uploads_may_be_a_folder_of_files(spark, landed_in_parts, streamed, batch):
