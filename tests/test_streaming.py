@@ -93,6 +93,7 @@ def critical_findings(spark, root):
         (ingest.stream_build_gate, history.upload_build_gate),
         (ingest.stream_compliance_pass_rate, reports.compliance_pass_rate),
         (ingest.stream_critical_alerts, critical_findings),
+        (ingest.stream_host_risk_counts, reports.host_risk_counts),
     ],
 )
 def test_uploads_may_be_a_folder_of_files(spark, landed_in_parts, streamed, batch):
