@@ -109,15 +109,17 @@ class LanguageModel:
         lowest = np.minimum.accumulate(np.concatenate([np.zeros((1, gain.shape[1])), gain[:-1]]), 0)
         if (gain - lowest).max() <= SWITCH:  # no run of words gains more elsewhere than a change costs
             return np.full(len(scores), main)
-        best, came = scores[0].astype(float), np.empty(scores.shape, np.int64)
-        stay = np.arange(scores.shape[1])
-        for i in range(1, len(scores)):
-            top = int(best.argmax())
-            came[i] = np.where(best >= best[top] - SWITCH, stay, top)
-            best = np.maximum(best, best[top] - SWITCH) + scores[i]
-        found = [int(best.argmax())]
-        for i in range(len(scores) - 1, 0, -1):
-            found.append(int(came[i][found[-1]]))
+        # Plain lists: a step over a few numbers costs an array operation far more than the sums themselves.
+        best, *rest = scores.tolist()
+        before = []
+        for row in rest:
+            least = max(best) - SWITCH
+            before.append((best, least))
+            best = [(score if score > least else least) + own for score, own in zip(best, row)]
+        found = [best.index(max(best))]
+        for best, least in reversed(before):
+            at = found[-1]
+            found.append(at if best[at] >= least else best.index(max(best)))
         return np.array(found[::-1])
 
     def identify(self, text: str | None) -> tuple[str, float, list[dict]]:

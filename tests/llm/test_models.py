@@ -1,5 +1,6 @@
 """Classifiers by held-out accuracy on made-up texts, and vector search against brute force."""
 
+import itertools
 import random
 
 import numpy as np
@@ -60,6 +61,20 @@ def test_languages(docs):
     assert [s["lang"] for s in spans] == ["xx", "yy"] and abs(spans[0]["end"] - len(parts[0])) < 8
 
 
+def test_the_path_of_languages_is_the_best_one():
+    """Against all paths through made-up scores."""
+    model = languages.LanguageModel(["xx", "yy", "zz"], np.zeros((1, 3), np.float32), {})
+    chance = np.random.default_rng(5)
+    changed = 0
+    for _ in range(20):
+        scores = np.repeat(-12 * chance.random((4, 3)), 2, 0).astype(np.float32)
+        value = lambda path: scores[np.arange(8), list(path)].sum(dtype=float) - languages.SWITCH * np.count_nonzero(np.diff(path))
+        found = model.path(scores)
+        changed += len(set(found)) > 1
+        assert value(found) == pytest.approx(max(map(value, itertools.product(range(3), repeat=8))))
+    assert changed
+
+
 def test_rare_languages_are_learned(spark, docs):
     rare = spark.createDataFrame([(1000 + i, "γη νερο φως αερας", 0, "ww") for i in range(3)], SCHEMA)  # made-up texts
     model = languages.learn_languages(docs.union(rare), rows=20)
