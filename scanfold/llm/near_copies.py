@@ -154,12 +154,11 @@ def total_counts(summary: DataFrame) -> np.ndarray:
     return counts
 
 
-def pivot_groups(docs: DataFrame, rarity: Rarity, owners: int, words: int, percent: int) -> DataFrame:
-    """``pivot, node, shared``: sets that share so many of their rarest shingles with others, by the first set that has them.
+def dealt_shingles(docs: DataFrame, rarity: Rarity, parts: int, words: int, percent: int) -> DataFrame:
+    """``tokens, nodes``: packed arrays of every set's rarest shingles and the sets that have them.
 
-    Packed rows meet in sorted order, so a task that runs again finds the same pivots, in whatever order its input arrives.
+    Each of the ``parts`` partitions owns an equal share of all shingles and gets these alone.
     """
-    parts = max(docs.sparkSession.sparkContext.defaultParallelism, owners)
     shared = docs.sparkSession.sparkContext.broadcast(rarity)
 
     def pack(tokens, nodes, sizes):
@@ -169,7 +168,7 @@ def pivot_groups(docs: DataFrame, rarity: Rarity, owners: int, words: int, perce
         order = np.argsort(part, kind="stable")
         seen, starts = np.unique(part[order], return_index=True)
         owned, holders = np.split(owned[order], starts[1:]), np.split(holders[order], starts[1:])
-        return pa.record_batch([pa.array(seen), pa.array([o.tobytes() for o in owned]), pa.array([h.tobytes() for h in holders])], names=["part", "tokens", "nodes"])
+        return pa.record_batch([pa.array(seen, pa.int32()), pa.array([o.tobytes() for o in owned]), pa.array([h.tobytes() for h in holders])], names=["part", "tokens", "nodes"])
 
     def send(batches):
         take_over(_words.clear)
@@ -189,6 +188,17 @@ def pivot_groups(docs: DataFrame, rarity: Rarity, owners: int, words: int, perce
         if nodes:
             yield pack(tokens, nodes, sizes)
 
+    packed = docs.mapInArrow(send, "part int, tokens binary, nodes binary")
+    return packed.repartitionById(parts, "part").select("tokens", "nodes")
+
+
+def pivot_groups(docs: DataFrame, rarity: Rarity, owners: int, words: int, percent: int) -> DataFrame:
+    """``pivot, node, shared``: sets that share so many of their rarest shingles with others, by the first set that has them.
+
+    Packed rows meet in sorted order, so a task that runs again finds the same pivots, in whatever order its input arrives.
+    """
+    parts = max(docs.sparkSession.sparkContext.defaultParallelism, owners)
+
     def meet(batches):
         known, pivots, met = np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, bool)
         for batch in batches:
@@ -208,8 +218,7 @@ def pivot_groups(docs: DataFrame, rarity: Rarity, owners: int, words: int, perce
                 pairs, shared = np.unique(pairs, axis=1, return_counts=True)
                 yield pa.record_batch({"pivot": pairs[0], "node": pairs[1], "shared": shared})
 
-    packed = docs.mapInArrow(send, "part long, tokens binary, nodes binary")
-    sent = packed.repartition(parts, "part").select("tokens", "nodes").sortWithinPartitions("nodes", "tokens")
+    sent = dealt_shingles(docs, rarity, parts, words, percent).sortWithinPartitions("nodes", "tokens")
     return sent.mapInArrow(meet, "pivot long, node long, shared long").groupBy("pivot", "node").agg(F.sum("shared").alias("shared"))
 
 
