@@ -17,6 +17,8 @@ from scanfold.llm.near_copies import without_near_copies
 from scanfold.llm.secret_scan import without_secrets
 from scanfold.session import run_dir
 
+#: Tasks remember so many pieces of texts and their ids; executors still hold memory from the steps before.
+REMEMBERED_PIECES = 1 << 17
 #: Texts whose main language is less certain than this have none.
 LEAST_CERTAIN = 0.3
 
@@ -49,7 +51,7 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def encode_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Token ids of every document, with where it comes from."""
-    return encode_texts(docs).select("doc_id", "lang", "source", F.size("ids").alias("n_tokens"), "ids")
+    return encode_texts(docs, remembered=REMEMBERED_PIECES).select("doc_id", "lang", "source", F.size("ids").alias("n_tokens"), "ids")
 
 
 STAGES = [

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import base64
 import os
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -28,12 +29,14 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 REACH = 2
 #: Prefixes up to this length are remembered across pieces.
 SHARED_BYTES = 32
+#: So many pieces and prefixes are remembered each.
+REMEMBERED = 1 << 19
 
 
 class PrefixEncoder:
     """Encodes pieces and texts with the ranks of one vocabulary (bytes to id)."""
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT):
+    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT, remembered: int = REMEMBERED):
         self.ranks = ranks
         self.tokens = [b""] * (max(ranks.values(), default=-1) + 1)
         for token, rank in ranks.items():
@@ -41,8 +44,8 @@ class PrefixEncoder:
         self.longest = max(map(len, ranks), default=1)
         self.pattern = regex.compile(pattern)
         self.apart = Memo(self._stay_apart, 1 << 18)
-        self.last = Memo(self._last_token)
-        self.pieces = Memo(lambda piece: np.array(self.encode_piece(piece.encode("utf-8", "replace")), np.int32).tobytes())
+        self.last = Memo(self._last_token, remembered)
+        self.pieces = Memo(lambda piece: array("i", self.encode_piece(piece.encode("utf-8", "replace"))).tobytes(), remembered)
 
     def _stay_apart(self, pair: tuple[bytes, bytes]) -> bool:
         """Whether merging the joined bytes by rank gives the two tokens back."""
@@ -60,21 +63,25 @@ class PrefixEncoder:
         return parts == [*pair]
 
     def _last_token(self, prefix: bytes) -> bytes:
-        """The token that ends the encoding of ``prefix``."""
+        """The token that ends the encoding of ``prefix``, as the vocabulary's own object, so that no copies are kept."""
+        ranks = self.ranks
         for begin in range(max(0, len(prefix) - self.longest), len(prefix)):
-            token = prefix[begin:]
-            if token in self.ranks and (not begin or self.apart[self.last[prefix[:begin]], token]):
-                return token
+            if prefix[begin:] in ranks:
+                token = self.tokens[ranks[prefix[begin:]]]
+                if not begin or self.apart[self.last[prefix[:begin]], token]:
+                    return token
         raise ValueError("the vocabulary lacks a byte")
 
     def extend(self, piece: bytes, last: list[bytes]) -> list[bytes]:
         """Add to ``last``, the last tokens of the prefixes of ``piece`` known so far, those of all longer ones."""
+        ranks = self.ranks
         for end in range(len(last), len(piece) + 1):
             for begin in range(max(0, end - self.longest), end):
-                token = piece[begin:end]
-                if token in self.ranks and (not begin or self.apart[last[begin], token]):
-                    last.append(token)
-                    break
+                if piece[begin:end] in ranks:
+                    token = self.tokens[ranks[piece[begin:end]]]
+                    if not begin or self.apart[last[begin], token]:
+                        last.append(token)
+                        break
         return last
 
     def encode_piece(self, piece: bytes) -> tuple[int, ...]:
@@ -119,10 +126,10 @@ class PrefixEncoder:
 
 
 @lru_cache(maxsize=2)
-def encoder(content: bytes) -> PrefixEncoder:
+def encoder(content: bytes, remembered: int = REMEMBERED) -> PrefixEncoder:
     """The encoder of a rank file's content; one is kept for the life of a worker process."""
     lines = (line.split() for line in content.splitlines() if line.strip())
-    return PrefixEncoder({base64.b64decode(token): int(rank) for token, rank in lines})
+    return PrefixEncoder({base64.b64decode(token): int(rank) for token, rank in lines}, remembered=remembered)
 
 
 def rank_file(path: str | None = None) -> bytes:
@@ -131,17 +138,18 @@ def rank_file(path: str | None = None) -> bytes:
         return file.read()
 
 
-def encode_texts(docs: DataFrame, ranks: str | None = None, text: str = "text", ids: str = "ids") -> DataFrame:
+def encode_texts(docs: DataFrame, ranks: str | None = None, text: str = "text", ids: str = "ids", remembered: int = REMEMBERED) -> DataFrame:
     """``docs`` with the token ids of every whole text as ``ids`` (array of int).
 
     A null or empty text has no ids. Special tokens' strings are ordinary text. A column that is
-    already called ``ids`` is replaced.
+    already called ``ids`` is replaced. With fewer pieces ``remembered``, tasks need less memory and more time.
     """
     content = docs.sparkSession.sparkContext.broadcast(rank_file(ranks))
 
     def make():
-        encode = encoder(content.value).encode
-        take_over(encoder(content.value).forget)
+        known = encoder(content.value, remembered)
+        encode = known.encode
+        take_over(known.forget)
 
         def compute(texts):
             rows = [encode(t or "") for t in texts.to_pylist()]

@@ -96,13 +96,23 @@ def take_over(forget: Callable[[], None]) -> None:
 
 
 class Memo(dict):
-    """A dictionary of computed values that starts anew when it holds ``limit`` entries."""
+    """A dictionary of computed values that holds ``limit`` entries at most.
+
+    When half of them are new, the values that were not asked for since the last time are dropped, so
+    common keys stay.
+    """
 
     def __init__(self, compute: Callable, limit: int = 1 << 19):
-        self.compute, self.limit = compute, limit
+        self.compute, self.limit, self.earlier = compute, limit, {}
 
     def __missing__(self, key):
-        if len(self) >= self.limit:
-            self.clear()
-        value = self[key] = self.compute(key)
+        value = self.earlier[key] if key in self.earlier else self.compute(key)
+        if len(self) >= self.limit // 2:
+            self.earlier = self.copy()
+            super().clear()
+        self[key] = value
         return value
+
+    def clear(self):
+        super().clear()
+        self.earlier = {}

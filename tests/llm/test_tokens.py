@@ -12,6 +12,7 @@ import tiktoken
 from tokenizers import Tokenizer
 
 from scanfold.llm import byte_bpe, token_files
+from scanfold.llm.columns import Memo
 
 LETTERS = "ab'sretT  \n\té漢🙂x12,.!A W̊ÄΣ<|\x1c="
 
@@ -53,6 +54,24 @@ def test_appending_extends_the_last_tokens(encoder):
     assert encoder.extend(piece, encoder.extend(piece[:9], [b""])) == encoder.extend(piece, [b""])
 
 
+def test_known_prefixes_hold_no_copies_of_tokens():
+    encoder = byte_bpe.PrefixEncoder(byte_bpe.encoder(byte_bpe.rank_file()).ranks)
+    encoder.encode("unbelievably made-up words " + "unbelievably" * 5)
+    kept = [*encoder.last.values(), *(token for pair in encoder.apart for token in pair)]
+    assert kept and all(token is encoder.tokens[encoder.ranks[token]] for token in kept)
+
+
+def test_common_values_stay_when_many_others_pass():
+    computed = []
+    squares = Memo(lambda n: computed.append(n) or n * n, 10)
+    for n in range(1, 100):
+        assert (squares[0], squares[n]) == (0, n * n)
+        assert len(squares) + len(squares.earlier) <= 10
+    assert computed == [*range(100)]
+    squares.clear()
+    assert squares[0] == 0 and computed[-1] == 0
+
+
 def test_token_files_give_back_every_document(spark, texts):
     public = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     public.encode_special_tokens = True
