@@ -25,6 +25,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,13 +38,14 @@ BLOCK_IDS = 1 << 16
 LIMIT = 18
 
 class WordTokenizer:
-    """Encodes texts with a vocabulary whose pieces never hold white space, one distinct word at a time.
+    """Encodes texts with a vocabulary whose pieces never hold white space, each distinct word of many texts once.
 
-    Most words are letters with some closing marks, which form pieces of their own. The letters go straight
-    to the tokenizer's merges, and the rest takes all of its steps.
+    Most words are letters with some closing marks, which form pieces of their own and count as other words. Letters
+    go straight to the tokenizer's merges, and the rest takes all of its steps.
     """
 
-    MARKS = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
+    #: A letter and the marks that close its word.
+    CLOSING = r"(\pL)([!-/:-@\[-`{-~]+(?: |$))"
     #: Characters that are the same in every normal form and have one lower-case letter at most.
     LATIN = re.compile("[\0-\u012f\u0131-\u024f]*")
 
@@ -57,24 +59,36 @@ class WordTokenizer:
         plain = {*range(33, 127), *range(161, 173), *range(174, 256)}
         others = [byte for byte in range(256) if byte not in plain]
         self.names = {byte: 256 + i for i, byte in enumerate(others)}
-        self.marks = Memo(self._all_steps, 1 << 12)
         self.words = Memo(self._word)
 
+    def _latin(self, text: str) -> bool:
+        return text.isascii() or self.LATIN.fullmatch(text) is not None
+
     def _all_steps(self, part: str) -> bytes:
         return np.array(self.tokenizer.encode(part, add_special_tokens=False).ids, "<u4").tobytes()
 
     def _word(self, word: str) -> bytes:
-        letters = word.rstrip(self.MARKS)
-        if not letters.isalpha() or not self.LATIN.fullmatch(letters):
+        if not word.isalpha() or not self._latin(word):
             return self._all_steps(word)
-        named = letters.lower() if letters.isascii() else letters.lower().encode().decode("latin-1").translate(self.names)
-        found = [token.id for token in self.merges.tokenize(named)]
-        ids = struct.pack(f"<{len(found)}I", *found)
-        return ids + self.marks[word[len(letters) :]] if len(letters) < len(word) else ids
-
-    def encode(self, text: str) -> bytes:
-        """Ids as little-endian unsigned 32-bit integers."""
-        return b"".join(map(self.words.__getitem__, text.replace("\n", " ").split(" ")))
+        low = word.lower()
+        found = [token.id for token in self.merges.tokenize(low if low.isascii() else low.encode().decode("latin-1").translate(self.names))]
+        return struct.pack(f"<{len(found)}I", *found)
+
+    def encode(self, texts: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts with ``end`` after each, as unsigned 32-bit integers, and where each text's ids end. A null has ``end`` alone."""
+        low = [t.lower() if self._latin(t) else t for t in texts.fill_null("").to_numpy(zero_copy_only=False)]
+        spaced = pc.replace_substring(pa.array(low, pa.string()), "\n", " ")
+        split = pc.split_pattern(pc.replace_substring_regex(spaced, self.CLOSING, r"\1 \2"), " ")
+        words = split.flatten().dictionary_encode()
+        known = [*map(self.words.__getitem__, words.dictionary.to_numpy(zero_copy_only=False)), np.array([end], "<u4").tobytes()]
+        sizes, last = np.fromiter(map(len, known), np.int64, len(known)) // 4, split.offsets.to_numpy()[1:]
+        which = np.insert(words.indices.to_numpy(), last, len(known) - 1)
+        lengths = sizes[which]
+        ends = np.cumsum(lengths)
+        # How far a word's ids in the list of distinct words stand from their place in the texts.
+        away = (np.cumsum(sizes) - sizes)[which] - ends + lengths
+        ids = np.frombuffer(b"".join(known), "<u4")[np.repeat(away, lengths) + np.arange(lengths.sum())]
+        return ids, ends[last + np.arange(len(last))]
 
     def forget(self) -> None:
         self.words.clear()
@@ -94,13 +108,17 @@ def tokenize(docs: DataFrame, tokenizer: str | None = None, end: int = 1, text:
     """
     with open(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
         content = docs.sparkSession.sparkContext.broadcast(file.read())
-    last = np.array([end], "<u4").tobytes()
 
     def make():
         words = word_tokenizer(content.value)
         take_over(words.forget)
-        order = to_planes if planes else bytes
-        return lambda texts: [pa.array([order((words.encode(t) if t else b"") + last) for t in texts.to_pylist()], pa.binary())]
+
+        def compute(texts):
+            found, ends = words.encode(texts, end)
+            rows = planes_of(found, ends) if planes else [part.tobytes() for part in np.split(found, ends[:-1])]
+            return [pa.array(rows, pa.binary())]
+
+        return compute
 
     return append_columns(docs, text, f"`{ids}` binary", make)
 
@@ -144,11 +162,12 @@ class CanonicalCode:
     """Codes in order of (length, id), for numpy arrays of ids."""
 
     def __init__(self, lengths: dict[int, int], limit: int = LIMIT):
-        order = sorted(lengths, key=lambda id_: (lengths[id_], id_))
-        bits = np.array([lengths[id_] for id_ in order], np.int64)
+        ids, bits = np.array([*lengths.items()], np.int64).reshape(-1, 2).T
+        by_length = np.lexsort((ids, bits))
+        order, bits = ids[by_length], bits[by_length]
         spans = np.left_shift(1, limit - bits)
         firsts = np.cumsum(spans) - spans
-        size = max(order, default=-1) + 1
+        size = int(order.max(initial=-1)) + 1
         self.limit = limit
         self.codes, self.lengths = np.zeros(size, np.int64), np.zeros(size, np.int64)
         self.codes[order], self.lengths[order] = firsts >> (limit - bits), bits
@@ -163,22 +182,21 @@ class CanonicalCode:
         starts = ends - lengths
         if len(ids) and ends[-1] >= 1 << 32:
             raise ValueError("a document's coded ids exceed 512 MB")
-        shifted = self.codes[ids] << (32 - lengths - (starts & 7))
         size = int(ends[-1] + 7 >> 3) + 4 if len(ids) else 4
-        stream = np.zeros(size, np.int64)
-        for byte in range(4):
-            stream += np.bincount((starts >> 3) + byte, shifted >> (24 - 8 * byte) & 255, size).astype(np.int64)
-        return stream.astype(np.uint8).tobytes(), starts[::STEP].astype("<u4").tobytes()
+        # A code of up to 31 bits lies in the 32-bit word where it starts and the next one. Codes never overlap, so sums join them.
+        shifted, word = self.codes[ids] << (63 - lengths - (starts & 31)), starts >> 5
+        stream = np.bincount(word, shifted >> 31, size // 4 + 2)
+        stream[1:] += np.bincount(word, (shifted & 0x7FFFFFFF) << 1, size // 4 + 2)[:-1]
+        return stream.astype(">u4").tobytes()[:size], starts[::STEP].astype("<u4").tobytes()
 
     def decode(self, bits: bytes, checkpoints: bytes, count: int) -> np.ndarray:
         """The ``count`` ids of a block; every checkpoint's ids are read side by side."""
         stream = np.frombuffer(bits, np.uint8).astype(np.int64)
+        windows = stream[:-3] << 24 | stream[1:-2] << 16 | stream[2:-1] << 8 | stream[3:]
         at = np.frombuffer(checkpoints, "<u4").astype(np.int64)
         ids = np.empty((STEP, len(at)), np.uint32)
         for row in range(STEP):
-            byte = np.minimum(at >> 3, len(stream) - 4)
-            window = stream[byte] << 24 | stream[byte + 1] << 16 | stream[byte + 2] << 8 | stream[byte + 3]
-            window = window >> (32 - self.limit - (at & 7)) & ((1 << self.limit) - 1)
+            window = windows[np.minimum(at >> 3, len(windows) - 1)] >> (32 - self.limit - (at & 7)) & ((1 << self.limit) - 1)
             ids[row] = self.symbols[window]
             at += self.widths[window]
         return ids.T.reshape(-1)[:count]
@@ -189,8 +207,15 @@ def to_planes(ids: bytes | None) -> bytes:
     return np.frombuffer(ids or b"", np.uint8).reshape(-1, 4).T.tobytes()
 
 
+def planes_of(ids: np.ndarray, ends: np.ndarray) -> list[bytes]:
+    """:func:`to_planes` of several rows' numbers that stand one after another up to ``ends``."""
+    planes = [(ids >> shift).astype(np.uint8).tobytes() for shift in (0, 8, 16, 24)]
+    return [b"".join([plane[a:b] for plane in planes]) for a, b in zip([0, *ends[:-1].tolist()], ends.tolist())]
+
+
 def from_planes(planes: bytes) -> np.ndarray:
-    return np.frombuffer(np.frombuffer(planes, np.uint8).reshape(4, -1).T.tobytes(), "<u4")
+    first, second, third, fourth = np.frombuffer(planes, np.uint8).reshape(4, -1).astype("<u4")
+    return first | second << 8 | third << 16 | fourth << 24
 
 
 def count_ids(df: DataFrame, planes: str = "planes") -> dict[int, int]:

@@ -5,8 +5,10 @@ import os
 import random
 import tempfile
 import zlib
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from tokenizers import Tokenizer
@@ -86,6 +88,18 @@ def test_token_files_give_back_every_document(spark, texts):
         start += len(expected) // 4
 
 
+def test_a_word_is_merged_once_for_all_cases_and_marks():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        words = token_files.WordTokenizer(file.read())
+    merged, merges = [], words.merges
+    words.merges = SimpleNamespace(tokenize=lambda word: merged.append(word) or merges.tokenize(word))
+    texts = ["River, river (river) RIVER.", None, "River!?\nriver; Été, été."]
+    ids, ends = words.encode(pa.array(texts), 1)
+    expected = [[*words.tokenizer.encode(text or "", add_special_tokens=False).ids, 1] for text in texts]
+    assert [part.tolist() for part in np.split(ids, ends[:-1])] == expected
+    assert len(merged) == 2
+
+
 @pytest.mark.parametrize("limit", [4, 6, 18])
 def test_codes_fit_their_limit(limit):
     counts = {i: 3**i for i in range(14)}
