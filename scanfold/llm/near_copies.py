@@ -24,13 +24,14 @@ import hashlib
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from scanfold.llm.columns import Memo, take_over
+from scanfold.llm.columns import ROWS, Memo, take_over
 from scanfold.plans.graph import connected_components
 from scanfold.session import run_dir
 
@@ -38,6 +39,8 @@ from scanfold.session import run_dir
 SKETCH_BITS = 18
 #: Shingles packed before they are sent, owned by one partition, and compared in one block.
 PACKED, OWNED, COMPARED = 1 << 19, 1 << 21, 1 << 18
+#: Sets of a block whose overlaps are held at once, with as many others: a block of short texts has thousands.
+TOGETHER = 512
 #: The most shared prefix shingles asked of a pair.
 MOST_SHARED = 8
 #: A set meets about one other by chance for so many shingles, at most.
@@ -125,8 +128,8 @@ def summarise(docs: DataFrame, words: int) -> DataFrame:
     def run(batches):
         take_over(_words.clear)
         counts = np.zeros(2 << SKETCH_BITS, np.int64)
-        for batch in batches:
-            sets, added = zip(*(_counted(_content(text), words) for text in batch.column(1))) if batch.num_rows else ((), ())
+        for batch in (batch.slice(start, ROWS) for batch in batches for start in range(0, batch.num_rows, ROWS)):
+            sets, added = zip(*(_counted(_content(text), words) for text in batch.column(1)))
             for buckets in added:
                 np.add.at(counts, buckets, 1)
             yield pa.record_batch(
@@ -301,21 +304,34 @@ def linked(sets: list[np.ndarray], sides: np.ndarray, percent: int) -> np.ndarra
     cost = np.add.reduceat(holders[column] - 1, starts)
     asked = np.minimum(np.minimum(1 + np.log2(1 + cost).astype(np.int64), MOST_SHARED), least)
     prefixes = [found[: size - need + m] for found, size, need, m in zip(sets, sizes, least, asked)]
-    close = 100 * np.minimum.outer(sizes, sizes) >= percent * np.maximum.outer(sizes, sizes)
-    across = sides[:, None] != sides if len(np.unique(sides)) > 1 else True
-    pairs = np.triu((overlaps(prefixes) >= np.minimum.outer(asked, asked)) & close & across, 1)
-    label = np.arange(len(sets))
-    involved = np.flatnonzero(pairs.any(0) | pairs.any(1))
-    if len(involved):
-        common = overlaps([sets[i] for i in involved])
-        union = np.add.outer(sizes[involved], sizes[involved]) - common
-        a, b = np.nonzero(pairs[np.ix_(involved, involved)] & (100 * common >= percent * union))
-        a, b = involved[a], involved[b]
-        before = None
-        while before is None or (label != before).any():
-            before = label.copy()
-            np.minimum.at(label, b, label[a])
-            np.minimum.at(label, a, label[b])
+    two_sides = len(np.unique(sides)) > 1
+    label, parts = np.arange(len(sets)), np.arange(len(sets)) // TOGETHER
+    for i, j in combinations_with_replacement(range(parts[-1] + 1), 2):
+        some = np.flatnonzero((parts == i) | (parts == j))
+        apart = label[some][:, None] != label[some]
+        if i != j:
+            apart &= parts[some][:, None] != parts[some]
+        if two_sides:
+            apart &= sides[some][:, None] != sides[some]
+        if not apart.any():
+            continue
+        size, least_shared = sizes[some], asked[some]
+        apart &= 100 * np.minimum.outer(size, size) >= percent * np.maximum.outer(size, size)
+        pairs = np.triu((overlaps([prefixes[k] for k in some]) >= np.minimum.outer(least_shared, least_shared)) & apart, 1)
+        involved = np.flatnonzero(pairs.any(0) | pairs.any(1))
+        if len(involved):
+            common = overlaps([sets[k] for k in some[involved]])
+            union = np.add.outer(size[involved], size[involved]) - common
+            a, b = np.nonzero(pairs[np.ix_(involved, involved)] & (100 * common >= percent * union))
+            label = joined(label, some[involved[a]], some[involved[b]])
+    return label
+
+
+def joined(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``label``, the first member of everyone's group, after the groups of each ``a`` and ``b`` became one."""
+    while (label[a] != label[b]).any():
+        np.minimum.at(label, np.maximum(label[a], label[b]), np.minimum(label[a], label[b]))
+        while (label != label[label]).any():
             label = label[label]
     return label
 
