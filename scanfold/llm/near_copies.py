@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from scanfold.llm.columns import ROWS, Memo, take_over
 from scanfold.plans.graph import connected_components
-from scanfold.session import run_dir
+from scanfold.session import run_dir, shuffles_dropped_after_use
 
 #: Each sketch has 2 ** SKETCH_BITS counters.
 SKETCH_BITS = 18
@@ -370,17 +370,18 @@ def _grouped(docs: DataFrame, words: int, percent: int, key: str, text: str) ->
     path = run_dir(spark, "near-copies")
     summarise(docs, words).write.parquet(path)
     summary = spark.read.parquet(path)
-    counts = total_counts(summary)
     sets = summary.where("counts is null").drop("counts")
     least = F.min(F.struct("doc", "content"))
     nodes = sets.where("doc is not null and node is not null").groupBy("node").agg(least.alias("least"), F.max("size").alias("size"))
     named = docs.where("doc is not null")
-    rarity = Rarity.of(counts)
-    owners = int(counts[: 1 << SKETCH_BITS].sum()) * (101 - percent) // 100 // OWNED + 1
-    groups = pivot_groups(named, rarity, owners, words, percent).checkpoint()
-    edges = links(compared_blocks(named, groups, nodes.select("node", "least.doc", "size"), rarity, words, percent), percent)
-    labels = connected_components(edges, spark).select("host.node", "label")
-    components = nodes.drop("size").join(labels, "node", "left")
+    with shuffles_dropped_after_use(spark):
+        counts = total_counts(summary)
+        rarity = Rarity.of(counts)
+        owners = int(counts[: 1 << SKETCH_BITS].sum()) * (101 - percent) // 100 // OWNED + 1
+        groups = pivot_groups(named, rarity, owners, words, percent).checkpoint()
+        edges = links(compared_blocks(named, groups, nodes.select("node", "least.doc", "size"), rarity, words, percent), percent)
+        labels = connected_components(edges, spark)
+    components = nodes.drop("size").join(labels.select("host.node", "label"), "node", "left")
     first = (F.struct("doc", "content") == F.col("least")) & (F.coalesce("label.node", "node") == F.col("node"))
     return sets.join(components, "node", "left").select(
         "doc", "size", "node", "content", F.when(F.col("doc").isNotNull(), F.coalesce("label.doc", "least.doc", "doc")).alias("component"), first.alias("first")
